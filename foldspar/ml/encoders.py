@@ -97,4 +97,5 @@ class ClassStatsEncoder(SimpleEstimator):
         table = summarize(cells, [self.group], picks) if picks else cells.select(self.group)
         ranges = column_ranges(table, [pick.name for pick in picks])
         constants = {name: low for name, (low, high) in ranges.items() if low == high}
-        return ClassStatsModel(self.group, [s.name for s in stats], table.drop(*constants), constants)
+        names = [stat.name for stat in stats]
+        return ClassStatsModel(self.group, names, table.drop(*constants), constants)

@@ -23,7 +23,7 @@ from foldspar import DEFAULT_SEED
 from foldspar.functions.scores import normalize_scores
 from foldspar.ml.base import SavableModel, SimpleEstimator
 from foldspar.ml.preprocessing import TREE_BINS
-from foldspar.ml.training_set import class_names
+from foldspar.ml.training_set import class_names, concurrent_fits
 from foldspar.runtime import map_concurrently
 
 # Fewer rows than this cannot tell whether a tree helps. Boosting then stops at a fixed length.
@@ -62,16 +62,15 @@ class OneVsRest(SimpleEstimator):
     """Fits a binary `classifier` per class. MLlib's own gives labels but no probabilities."""
 
     classifier: Estimator
-    parallelism: int = 6
 
     def _fit(self, df: DataFrame) -> OneVsRestModel:
         def fit_class(index: int) -> Model:
-            return self.classifier.copy().fit(df.withColumn("label", F.expr(f"double(label = {index})")))
+            is_member = F.expr(f"double(label = {index})")
+            return self.classifier.copy().fit(df.withColumn("label", is_member))
 
         count = len(class_names(df)) or int(df.agg(F.max("label")).first()[0]) + 1
-        return OneVsRestModel(
-            map_concurrently(df.sparkSession, fit_class, range(count), self.parallelism)
-        )
+        models = map_concurrently(df.sparkSession, fit_class, range(count), concurrent_fits(df))
+        return OneVsRestModel(models)
 
 
 @dataclass(eq=False)

@@ -81,11 +81,14 @@ class Scaler(SimpleEstimator):
     method: str = "standard"
 
     def _fit(self, df: DataFrame) -> ScaleModel:
-        origin, unit = {
-            "standard": ("avg(double({x}))", "stddev_pop({x})"),
-            "minmax": ("double(min({x}))", "double(max({x})) - min({x})"),
-        }[self.method]
-        found = per_column(df, self.columns, origin, unit)
+        # Sums leave rounding error behind even for equal values, so the range decides.
+        low, span = "double(min({x}))", "double(max({x})) - min({x})"
+        methods = {"standard": ("avg(double({x}))", "stddev_pop({x})"), "minmax": (low, span)}
+        origin, unit = methods[self.method]
+        varies = f"{span} > 0"
+        found = per_column(
+            df, self.columns, f"if({varies}, {origin}, {low})", f"if({varies}, {unit}, 1D)"
+        )
         return ScaleModel(
             {column: origin for column, (origin, _) in found.items()},
             {column: unit or 1.0 for column, (_, unit) in found.items()},
@@ -128,7 +131,7 @@ class OneHotModel(SavableModel):
         return indicator_array(F.expr(index), len(values))
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        return df.withColumns({f"{column}_flags": self._flags(column) for column in self.categories})
+        return df.withColumns({f"{name}_flags": self._flags(name) for name in self.categories})
 
 
 @dataclass(eq=False)
@@ -145,7 +148,8 @@ class OneHotEncoder(SimpleEstimator):
         cells = _category_cells(df, self.columns).distinct()
         found = collect_bounded(cells, "categories to one-hot encode", self.max_categories)
         categories = {column: [] for column in self.columns}
-        for at, category in sorted(found, key=lambda row: (row.category is None, row.category or "")):
+        found.sort(key=lambda row: (row.category is None, row.category or ""))
+        for at, category in found:
             categories[self.columns[at]].append(category)
         return OneHotModel(categories)
 
@@ -268,26 +272,27 @@ class TreeInput(SimpleEstimator):
         is_numeric = set(numeric_columns(df))
         numeric = [column for column in self.columns if column in is_numeric]
         categorical = [column for column in self.columns if column not in is_numeric]
-        numbers, categories = run_concurrently(
+        means, categories = run_concurrently(
             df.sparkSession,
-            lambda: self._numbers(df, numeric),
+            lambda: self._means_of_varying(df, numeric),
             lambda: self._frequent_categories(df, categorical),
         )
-        varying = {column: mean for column, (mean, varies) in numbers.items() if varies}
         # MLlib needs at least one slot, even if nothing can be learned from it.
-        return TreeInputModel(varying or dict.fromkeys(numeric[:1], 0.0), categories, self.output)
+        return TreeInputModel(means or dict.fromkeys(numeric[:1], 0.0), categories, self.output)
 
     @staticmethod
-    def _numbers(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple]:
-        # As a float, the mean does not depend on the order in which the values were added.
-        return per_column(df, columns, "double(float(avg({x})))", "min({x}) < max({x})")
+    def _means_of_varying(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+        cells = df.selectExpr(f"posexplode(CAST({double_array(columns)} AS array<double>))")
+        found = cells.groupBy("pos").agg(F.avg("col"), F.expr("min(col) < max(col)")).collect()
+        # At nine digits, a mean no longer depends on the order in which the values were added.
+        return {columns[at]: float(f"{mean:.9g}") for at, mean, varies in sorted(found) if varies}
 
     def _frequent_categories(self, df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
         categories = {column: [] for column in columns}
         if columns:
             counts = _category_cells(df, columns).dropna().groupBy("at", "category").count()
             place = "row_number() OVER (PARTITION BY at ORDER BY count DESC, category) AS place"
-            ranked = counts.selectExpr("at", "category", place)
-            for at, category, _ in sorted(ranked.where(f"place <= {self.max_categories}").collect()):
+            frequent = counts.selectExpr("*", place).where(f"place <= {self.max_categories}")
+            for at, category in sorted(frequent.select("at", "category").collect()):
                 categories[columns[at]].append(category)
         return categories

@@ -18,6 +18,7 @@ from foldspar.runtime import checkpoint, run_concurrently
 # Feature values per task. Learners pass over the rows hundreds of times, so a task must be
 # worth scheduling, yet small enough for its share of the rows to stay cached.
 _LEAST_CELLS, _MOST_CELLS = 500_000, 16_000_000
+_MOST_FITS = 12
 
 
 class TrainingSet(NamedTuple):
@@ -50,6 +51,15 @@ def pin(df: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
     return checkpoint(df.repartition(partitions, *keys).sortWithinPartitions(*keys))
 
 
+def concurrent_fits(df: DataFrame) -> int:
+    """How many fits on `df` to run at once.
+
+    A small table leaves cores idle, whereas every fit on a large one caches a large copy.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return min(max(2 * cores // max(df.rdd.getNumPartitions(), 1), 1), _MOST_FITS)
+
+
 def _partition_count(cells: int, cores: int) -> int:
     return max(min(cores, cells // _LEAST_CELLS), math.ceil(cells / _MOST_CELLS), 1)
 

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldspar.functions.names import literal, quote, require_unique
+from foldspar.functions.names import double_array, literal, quote, require_unique
 from foldspar.operators.joins import attach_features, lookup
 from foldspar.operators.quantiles import exact_quantiles
 from foldspar.runtime import METADATA_ROW_LIMIT, collect_bounded, measured
@@ -16,8 +16,16 @@ from foldspar.runtime import METADATA_ROW_LIMIT, collect_bounded, measured
 # The most rows of one group that a task may hold in memory.
 GROUP_ROW_LIMIT = 50_000
 
-# Statistics whose partial results have a fixed size. `std` is the sample's, and `skew` is the
-# adjusted Fisher-Pearson coefficient: null below three values and zero without spread.
+
+def _skew(coefficient: str, deviation: str) -> str:
+    """The adjusted Fisher-Pearson coefficient: null below three values, zero without spread."""
+    n = "double(count({x}))"
+    adjusted = f"{coefficient} * sqrt({n} * ({n} - 1)) / ({n} - 2)"
+    is_flat = f"min({{x}}) = max({{x}}) OR {deviation} < 1e-9"
+    return f"CASE WHEN {n} < 3 THEN NULL WHEN {is_flat} THEN 0D ELSE {adjusted} END"
+
+
+# Statistics whose partial results have a fixed size. `std` is the sample's.
 MERGEABLE = {
     "count": "count({x})",
     "sum": "coalesce(sum({x}), 0)",
@@ -25,14 +33,23 @@ MERGEABLE = {
     "max": "max({x})",
     "mean": "avg({x})",
     "std": "stddev_samp({x})",
-    "skew": """CASE WHEN count({x}) < 3 THEN NULL WHEN stddev_samp({x}) < 1e-9 THEN 0D
-        ELSE skewness({x}) * sqrt(count({x}) * (count({x}) - 1D)) / (count({x}) - 2) END""",
+    "skew": _skew("skewness({x})", "stddev_samp({x})"),
 }
 
-# Statistics that need all of a group's values. Of equally frequent values, `mode` is the least.
-HOLISTIC = {
-    "median": """(double(get(sort_array(collect_list({x})), int((count({x}) - 1) div 2)))
-        + get(sort_array(collect_list({x})), int(count({x}) div 2))) / 2""",
+_SORTED = "sort_array(collect_list({x}))"
+_SQUARES, _CUBES = (
+    "aggregate(collect_list({x}), 0D, (total, x) -> total + " + term + ")"
+    for term in (" * ".join(["(x - avg({x}))"] * power) for power in (2, 3))
+)
+_DEVIATION = f"if(count({{x}}) > 1, sqrt({_SQUARES} / (count({{x}}) - 1)), NULL)"
+
+# Statistics of a group that is held in memory. Of equally frequent values, `mode` is the least.
+# With the values at hand, moments are far cheaper to take from them than to update row by row.
+IN_MEMORY = MERGEABLE | {
+    "std": _DEVIATION,
+    "skew": _skew(f"sqrt(count({{x}})) * {_CUBES} / pow({_SQUARES}, 1.5)", _DEVIATION),
+    "median": f"""(double(get({_SORTED}, int((count({{x}}) - 1) div 2)))
+        + get({_SORTED}, int(count({{x}}) div 2))) / 2""",
     "nunique": "bigint(size(collect_set({x})))",
     "mode": "mode({x}, true)",
 }
@@ -119,8 +136,9 @@ def _with_default(stat: Stat) -> str:
     return name if stat.default is None else f"coalesce({name}, {literal(stat.default)}) AS {name}"
 
 
-def _aggregate(rows: DataFrame, keys: Sequence[str], stats: Sequence[Stat]) -> DataFrame:
-    sql = MERGEABLE | HOLISTIC
+def _aggregate(
+    rows: DataFrame, keys: Sequence[str], stats: Sequence[Stat], sql: Mapping[str, str] = MERGEABLE
+) -> DataFrame:
     return rows.groupBy(*keys).agg(
         *[F.expr(f"{sql[s.function].format(x=s.value)} AS {quote(s.name)}") for s in stats]
     )
@@ -139,36 +157,52 @@ def _large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame
 def _small_group_stats(rows: DataFrame, keys: Sequence[str], stats: Sequence[Stat]) -> DataFrame:
     # A small group seldom has two rows in one input split, and its partial aggregates would be
     # ten times the size of the rows themselves.
-    return _aggregate(rows.repartition(*keys), keys, stats)
+    return _aggregate(rows.repartition(*keys), keys, stats, IN_MEMORY)
 
 
 def _large_group_stats(
     rows: DataFrame, keys: Sequence[str], stats: Sequence[Stat], groups: DataFrame
 ) -> DataFrame:
-    blocks = []
-    if mergeable := [stat for stat in stats if stat.function in MERGEABLE]:
-        blocks.append(_aggregate(rows, keys, mergeable))
-    if medians := [stat for stat in stats if stat.function == "median"]:
-        found = exact_quantiles(rows, [stat.value for stat in medians], [0.5], keys)
-        picks = [
-            Stat(stat.name, "max", f"if(column_name = '{stat.value}', quantiles[0], NULL)")
-            for stat in medians
-        ]
-        blocks.append(_aggregate(found, keys, picks))
-    if counted := [stat for stat in stats if stat.function in ("nunique", "mode")]:
-        blocks.append(_frequency_stats(rows, keys, counted))
+    routes = {
+        ("count", "sum", "min", "max", "mean"): _aggregate,
+        ("std", "skew"): _moment_stats,
+        ("median",): _median_stats,
+        ("nunique", "mode"): _frequency_stats,
+    }
+    blocks = [
+        route(rows, keys, chosen)
+        for functions, route in routes.items()
+        if (chosen := [stat for stat in stats if stat.function in functions])
+    ]
     return attach_features(groups, blocks, keys)
 
 
+def _widen(cells: DataFrame, keys: Sequence[str], stats: Sequence[Stat]) -> DataFrame:
+    """One row per group, from rows of `column_name` with a column per function."""
+    picks = [
+        Stat(stat.name, "max", f"if(column_name = '{stat.value}', {stat.function}, NULL)")
+        for stat in stats
+    ]
+    return _aggregate(cells, keys, picks)
+
+
+def _moment_stats(rows: DataFrame, keys: Sequence[str], stats: Sequence[Stat]) -> DataFrame:
+    """Moments by one narrow aggregation over all cells, which unlike a wide one is compiled."""
+    values = list(dict.fromkeys(stat.value for stat in stats))
+    cells = rows.selectExpr(*map(quote, keys), f"posexplode({double_array(values)}) AS (_at, _x)")
+    moments = _aggregate(cells, [*keys, "_at"], column_stats(["_x"], ["std", "skew"], "{function}"))
+    name = F.expr(f"array({', '.join(map(literal, values))})[_at]")
+    return _widen(moments.withColumn("column_name", name), keys, stats)
+
+
+def _median_stats(rows: DataFrame, keys: Sequence[str], stats: Sequence[Stat]) -> DataFrame:
+    found = exact_quantiles(rows, [stat.value for stat in stats], [0.5], keys)
+    return _widen(found.selectExpr("*", "quantiles[0] AS median"), keys, stats)
+
+
 def _frequency_stats(rows: DataFrame, keys: Sequence[str], stats: Sequence[Stat]) -> DataFrame:
     """Distinct counts and modes from a count per group and value."""
     values = list(dict.fromkeys(stat.value for stat in stats))
     counts = rows.groupingSets([[*keys, value] for value in values], *keys, *values).count()
-    sql = {
-        "nunique": "count({x})",
-        "mode": "min(named_struct('rarity', -count, 'value', {x})) FILTER (WHERE {x} IS NOT NULL)"
-        ".value",
-    }
-    return counts.groupBy(*keys).agg(
-        *[F.expr(f"{sql[s.function].format(x=s.value)} AS {quote(s.name)}") for s in stats]
-    )
+    commonest = "(min(struct(-count, {x} AS value)) FILTER (WHERE {x} IS NOT NULL)).value"
+    return _aggregate(counts, keys, stats, {"nunique": "count({x})", "mode": commonest})

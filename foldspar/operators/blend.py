@@ -147,9 +147,10 @@ def correlations(df: DataFrame, key: str, source: str, by: Sequence[str]) -> Dat
 
     def against(index: int) -> str:
         pair = f"(_values[{index}], _value)"
+        deviations = {side: f"sqrt(regr_s{side}{side}{pair} / regr_count{pair})" for side in "xy"}
         varies = " AND ".join(
-            f"sqrt(regr_s{v}{v}{pair} / regr_count{pair}) > {_ROUNDING_ERROR} * abs(regr_avg{v}{pair})"
-            for v in "xy"
+            f"{deviation} > {_ROUNDING_ERROR} * abs(regr_avg{side}{pair})"
+            for side, deviation in deviations.items()
         )
         r = f"regr_sxy{pair} / sqrt(regr_sxx{pair} * regr_syy{pair})"
         return f"named_struct('shared', regr_count{pair}, 'correlation', if({varies}, {r}, NULL))"

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, NumericType
 
 from foldspar.functions.names import clean_name, quote, require_unique
@@ -134,7 +135,10 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def normalize_text_columns(
-    df: DataFrame, columns: Sequence[str], stop_words: Iterable[str], normalize=None
+    df: DataFrame,
+    columns: Sequence[str],
+    stop_words: Iterable[str],
+    normalize: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Remove stop words from each text column, normalise the rest and add `{column}_words`.
 
@@ -143,5 +147,5 @@ def normalize_text_columns(
     """
     stop_words = list(stop_words)
     words = df.withColumns({column: content_words(column, stop_words) for column in columns})
-    counted = words.selectExpr("*", *[f"size({quote(c)}) AS {quote(c + '_words')}" for c in columns])
+    counted = words.withColumns({f"{column}_words": F.size(quote(column)) for column in columns})
     return counted.withColumns({c: join_normalized(counted[quote(c)], normalize) for c in columns})

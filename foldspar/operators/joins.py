@@ -40,7 +40,8 @@ def lookup(
 
     Spark broadcasts a table within its size threshold. Otherwise both sides are shuffled, and
     the facts of frequent keys, null included, are salted over all partitions, each of which
-    gets a copy of those keys' rows. `probe` may offer a cheaper source of the facts' keys.
+    gets a copy of those keys' rows. Frequent keys are looked for in `probe`, which defaults
+    to `facts`; a stream needs one, such as the rows that have arrived so far.
     """
     key_types = dict(facts.dtypes)
     aliases = [f"_key{index}" for index in range(len(keys))]
@@ -52,7 +53,7 @@ def lookup(
     conditions = [f"{quote(key)} {equals} {alias}" for key, alias in zip(keys, aliases)]
 
     probe = facts if probe is None else probe
-    if not (facts.isStreaming or fits_broadcast(table) or fits_broadcast(probe)):
+    if not (probe.isStreaming or fits_broadcast(table) or fits_broadcast(probe)):
         partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         hot = ", ".join(f"{hash_}L" for hash_ in _hot_key_hashes(probe, keys, partitions))
         if hot:
@@ -65,12 +66,14 @@ def lookup(
     return facts.join(table, F.expr(" AND ".join(conditions)), how).drop(*aliases, "_salt", "_copy")
 
 
-def enrich(facts: DataFrame, dimensions: Sequence[tuple[DataFrame, str]]) -> DataFrame:
+def enrich(
+    facts: DataFrame, dimensions: Sequence[tuple[DataFrame, str]], probe: DataFrame | None = None
+) -> DataFrame:
     """Add the columns of each (dimension, key), keeping every fact exactly once."""
-    enriched = facts
+    probe = facts if probe is None else probe
     for dimension, key in dimensions:
-        enriched = lookup(enriched, dimension, [key], probe=facts)
-    return enriched
+        facts = lookup(facts, dimension, [key], probe=probe)
+    return facts
 
 
 def attach_features(
@@ -95,6 +98,12 @@ def combine_splits(train: DataFrame, test: DataFrame) -> DataFrame:
     )
 
 
+def separate_splits(df: DataFrame, targets: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Undo `combine_splits`: the train rows with their `targets`, and the test rows without."""
+    train, test = (df.where(f"split = '{name}'").drop("split") for name in ("train", "test"))
+    return train, test.drop(*targets)
+
+
 def prefer_first(first: DataFrame, second: DataFrame, key: str) -> DataFrame:
     """One row per key in `second`'s columns, taken from `first` where both have the key."""
     return first.select(*second.columns).unionByName(second.join(first, key, "left_anti"))

@@ -15,6 +15,13 @@ REGRESSION_METRICS = ("rmse", "mae", "mse", "r2", "msle", "explained_variance")
 _LEAST_PROBABILITY = 1e-15
 
 
+def _complete_pairs(
+    df: DataFrame, truth: Column | str, predicted: Column | str, by: Sequence[str]
+) -> DataFrame:
+    """The rows that have both a truth, `_y`, and a prediction, `_p`."""
+    return df.select(*by, truth, predicted).toDF(*by, "_y", "_p").dropna(subset=["_y", "_p"])
+
+
 def regression_scores(
     df: DataFrame, truth: Column | str, prediction: Column | str, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -23,7 +30,7 @@ def regression_scores(
     `r2` and `explained_variance` are null for a constant truth, and `msle` if any value is
     negative.
     """
-    pairs = df.select(*by, truth, prediction).toDF(*by, "_y", "_p").dropna(subset=["_y", "_p"])
+    pairs = _complete_pairs(df, truth, prediction, by)
     mse = "avg((double(_y) - _p) * (double(_y) - _p))"
     variance = "if(min(_y) = max(_y), NULL, var_pop(_y))"
     return pairs.groupBy(*by).agg(
@@ -41,7 +48,7 @@ def label_scores(
     df: DataFrame, truth: Column | str, label: Column | str, by: Sequence[str] = ()
 ) -> DataFrame:
     """`scored`, `accuracy`, and F1 averaged over the classes found among truths or labels."""
-    pairs = df.select(*by, truth, label).toDF(*by, "_y", "_p").dropna(subset=["_y", "_p"])
+    pairs = _complete_pairs(df, truth, label, by)
     confusion = pairs.groupBy(*by, "_y", "_p").count()
     sides = confusion.select(
         *by,
@@ -67,8 +74,10 @@ def accuracy(
     df: DataFrame, truth: Column | str, label: Column | str, by: Sequence[str] = ()
 ) -> DataFrame:
     """`scored` and `accuracy` over the rows that have both a truth and a label."""
-    pairs = df.select(*by, truth, label).toDF(*by, "_y", "_p").dropna(subset=["_y", "_p"])
-    return pairs.groupBy(*by).agg(F.expr("count(*) AS scored"), F.expr("avg(int(_y = _p)) accuracy"))
+    pairs = _complete_pairs(df, truth, label, by)
+    return pairs.groupBy(*by).agg(
+        F.expr("count(*) AS scored"), F.expr("avg(int(_y = _p)) AS accuracy")
+    )
 
 
 def _class_rows(
@@ -104,7 +113,8 @@ def binary_auc(
     """
 
     def merge(stretches: DataFrame, into: Sequence[str], order: str) -> DataFrame:
-        earlier = Window.partitionBy(*into).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy(*into).orderBy(order)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         return (
             stretches.withColumn("_below", F.sum("negatives").over(earlier))
             .groupBy(*into)

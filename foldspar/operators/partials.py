@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,6 +69,16 @@ def group_shares(
     return merged.groupBy(key).agg(*totals).selectExpr("*", *shares, *means)
 
 
+class Mergeable(Protocol):
+    """A per-key summary of raw rows, several of which combine into one."""
+
+    keys: list[str]
+
+    def of(self, df: DataFrame) -> DataFrame: ...
+
+    def combine(self, summaries: DataFrame) -> DataFrame: ...
+
+
 class DistinctSketches:
     """Per key, a summed count and a HyperLogLog sketch of the ids in an array column.
 

@@ -141,12 +141,10 @@ def anova_scores(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame
 
     `f_score` is null with fewer than two classes, or if every class is constant.
     """
-    classes = _one_row_per_column(
-        df.dropna(subset=[label]),
-        columns,
-        {"_n": "count({x})", "_mean": "avg({x})", "_variance": "var_pop({x})"},
-        by=[label],
-    )
+    # Merging partial variances leaves rounding error behind even if all values are equal.
+    variance = "if(min({x}) = max({x}), 0D, var_pop({x}))"
+    moments = {"_n": "count({x})", "_mean": "avg({x})", "_variance": variance}
+    classes = _one_row_per_column(df.dropna(subset=[label]), columns, moments, by=[label])
     column = Window.partitionBy("column_name")
     overall = F.try_divide(F.expr("sum(_n * _mean)").over(column), F.sum("_n").over(column))
     squares = (

@@ -47,6 +47,11 @@ def _true_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "car_train").select("car_id", "target_reg")
 
 
+def _errors(values: DataFrame, data_dir: str, source: Sequence[str]) -> DataFrame:
+    truth = _true_days(values.sparkSession, data_dir)
+    return blend.source_errors(values, truth, "car_id", "target_reg", source)
+
+
 def meta_feature_table(
     spark: SparkSession,
     data_dir: str,
@@ -109,11 +114,12 @@ def weighted_blend(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     work = Workspace(spark, data_dir, "weighted_blend", out_dir)
     values = blend.source_values(work.input("reg_predictions"), [*_RUN_LEARNER, "car_id"])
-    errors = blend.source_errors(values, work.input("car_train"), "car_id", "target_reg", _RUN_LEARNER)
+    errors = _errors(values, data_dir, _RUN_LEARNER)
     members = work.save("members", blend.inverse_error_weights(errors, by=["run"]))
     blended = blend.weighted_sum(values, members, _RUN_CAR, _RUN_LEARNER)
     blended = checkpoint(blended.withColumnRenamed("prediction", "target_reg"))
-    work.submissions.write(blended.select(*_RUN_CAR, "target_reg"), "reg", learner="weighted", fold=0)
+    submitted = blended.select(*_RUN_CAR, "target_reg")
+    work.submissions.write(submitted, "reg", learner="weighted", fold=0)
     return blended
 
 
@@ -131,12 +137,12 @@ def blend_subset_ranking(
 
 def best_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, learner and test car: the best fold model's value beside the mean of all folds."""
-    values = blend.source_values(read_table(spark, data_dir, "reg_predictions"), [*SOURCE, "car_id"])
-    errors = blend.source_errors(values, _true_days(spark, data_dir), "car_id", "target_reg", SOURCE)
+    predictions = read_table(spark, data_dir, "reg_predictions")
+    values = blend.source_values(predictions, [*SOURCE, "car_id"])
     # Errors are compared to twelve decimals, so that rounding error cannot break a tie.
     lowest = F.expr("min(struct(round(rmse, 12), fold, rmse)) AS best")
-    winners = errors.groupBy(*_RUN_LEARNER).agg(lowest).select(*_RUN_LEARNER, "best.fold", "best.rmse")
-    best = collect_bounded(winners, "runs and learners")
+    winners = _errors(values, data_dir, SOURCE).groupBy(*_RUN_LEARNER).agg(lowest)
+    best = collect_bounded(winners.select(*_RUN_LEARNER, "best.fold", "best.rmse"), "learners")
 
     ddl = "run bigint, learner string, best_fold int, best_rmse double"
     per_car = (

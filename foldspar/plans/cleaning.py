@@ -68,11 +68,13 @@ def all_cars(spark: SparkSession, data_dir: str) -> DataFrame:
     return prefer_first(train, test, "car_id")
 
 
-def enrich_rides(rides: DataFrame, cars: DataFrame, users: DataFrame) -> DataFrame:
+def enrich_rides(
+    rides: DataFrame, cars: DataFrame, users: DataFrame, probe: DataFrame | None = None
+) -> DataFrame:
     """Rides, batch or streaming, with uniform dates and their car's and user's columns."""
     users = users.withColumn("first_ride_date", date_text("first_ride_date"))
     users = users.fillna({"user_time_accident": NO_ACCIDENT})
-    enriched = enrich(rides, [(cars, "car_id"), (users, "user_id")])
+    enriched = enrich(rides, [(cars, "car_id"), (users, "user_id")], probe)
     return enriched.withColumn("ride_date", date_text("ride_date"))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,12 +95,14 @@ def encode_and_pad_sequences(
     """The sentences, in id order, as padded batches of word ids and decoded back to words."""
     work = Workspace(spark, data_dir, "encode_and_pad_sequences", out_dir)
     rules = {"word": sequences.DEFAULT_RULES["word"]}
+    words = _tokens(spark, data_dir)
     vocabulary, (ordered, _) = run_concurrently(
         spark,
-        lambda: work.save("vocabulary", sequences.build_vocabulary(_tokens(spark, data_dir), rules)),
+        lambda: work.save("vocabulary", sequences.build_vocabulary(words, rules)),
         lambda: with_position(work.input("tagged_sentences"), ["sent_id"]),
     )
-    tokens = sequences.flatten_tokens(sequences.assign_batches(ordered, batch_size), keep_empty=True)
+    batched = sequences.assign_batches(ordered, batch_size)
+    tokens = sequences.flatten_tokens(batched, keep_empty=True)
     encoded = sequences.encode_tokens(tokens, vocabulary, rules)
     decoded = sequences.decode_tokens(encoded, vocabulary, "word", "spelling")
     arrays = {"word_ids": "word_id", "decoded": "spelling"}
@@ -168,8 +170,10 @@ def majority_tagger(
         "size(tags) AS token_count",
         f"size(filter(tags, tag -> tag = {tag})) AS correct_count",
     )
-    totals = ["sum(token_count) scored", "try_divide(sum(correct_count), sum(token_count)) accuracy"]
-    work.save("test_accuracy", scored.where("split = 'test'").selectExpr(*totals))
+    test_accuracy = scored.where("split = 'test'").selectExpr(
+        "sum(token_count) AS scored", "try_divide(sum(correct_count), sum(token_count)) AS accuracy"
+    )
+    work.save("test_accuracy", test_accuracy)
     return scored
 
 
@@ -177,14 +181,14 @@ def context_tagger(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    penalties: Sequence[float] = (1e-5, 1e-4),
+    smoothings: Sequence[float] = (0.01, 0.1),
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Tag every token from its word and the two words on either side.
 
-    A logistic model is fitted on the training sentences per penalty. The one with the lowest
-    validation loss is saved as `tagger`, reloaded and applied. Also saves the `trials` with
-    their validation losses, and the `accuracy` per split.
+    Per smoothing, a naive Bayes model is fitted in one pass over the training sentences. The one
+    with the lowest validation loss is saved as `tagger`, reloaded and applied. Also saves the
+    `trials` with their validation losses, and the `accuracy` per split.
     """
     work = Workspace(spark, data_dir, "context_tagger", out_dir)
     sentences = random_split(work.input("tagged_sentences"), "sent_id", TRAIN_VALID_TEST, seed)
@@ -200,13 +204,12 @@ def context_tagger(
     )
 
     def evaluate(settings: dict) -> tuple[float | None, Tagger]:
-        learner = LogisticRegression(maxIter=15, standardization=False, **settings)
-        classifier = learner.fit(data.rows.where("split = 'train'"))
+        classifier = NaiveBayes(**settings).fit(data.rows.where("split = 'train'"))
         valid = with_output(data.rows.where("split = 'valid'"), classifier, "scores")
         loss = log_loss(valid, "label", "scores").first().log_loss
         return loss, Tagger(data.encoder, classifier, data.classes)
 
-    trials = run_trials(spark, [{"regParam": p} for p in penalties], evaluate, parallelism=2)
+    trials = run_trials(spark, [{"smoothing": s} for s in smoothings], evaluate, parallelism=2)
     best = best_trial(trials)
     work.save_model("tagger", best.result)
     tagged = work.load_model("tagger", Tagger).transform(tokens)

@@ -81,7 +81,8 @@ def importance_table(spark: SparkSession, shares: Mapping[str, float]) -> DataFr
     ranked = sorted(shares, key=lambda name: (-shares[name], name))
     selected = important_features(shares)
     rows = [(name, shares[name], place, name in selected) for place, name in enumerate(ranked, 1)]
-    return small_table(spark, rows, "feature string, importance double, place int, selected boolean")
+    ddl = "feature string, importance double, place int, selected boolean"
+    return small_table(spark, rows, ddl)
 
 
 def important_features(shares: Mapping[str, float]) -> list[str]:
@@ -117,7 +118,10 @@ class Run:
         self.work.submissions.write(scores, "proba", run=self.number, learner=learner, fold=0)
 
     def log(
-        self, scores: DataFrame, settings: Mapping[str, object], encoder: TreeInputModel | None = None
+        self,
+        scores: DataFrame,
+        settings: Mapping[str, object],
+        encoder: TreeInputModel | None = None,
     ) -> None:
         """Log rows of `mdl`, `fold`, `scored` and metrics, with the features and settings."""
         self.work.run_log.append(
@@ -163,9 +167,10 @@ def cross_validate(
     merged_first = {n: f"array_prepend({quote(n + '_each')}, {quote(n)})" for n in learners}
     files = rows.where(IS_TEST).selectExpr("car_id", _stacked(merged_first, "learner, outputs"))
     files = files.selectExpr("learner", "car_id", "posexplode(outputs) AS (fold, target_reg)")
+    outputs = {name: quote(name) for name in learners}
     run_concurrently(
         work.spark,
         lambda: work.submissions.write(files, "reg", run=run.number),
-        lambda: run.log_folds(rows, {name: quote(name) for name in learners}, learners, data.encoder),
+        lambda: run.log_folds(rows, outputs, learners, data.encoder),
     )
     return rows.select(*CAR_KEYS, "fold", "target_reg", *learners), fitted

@@ -144,7 +144,8 @@ def deep_features(
 
 def approx_car_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each car's ride count and approximate medians of the raw ride measures, in one pass."""
-    medians = approximate_medians(read_table(spark, data_dir, "rides_info"), "car_id", RIDE_MEASURES)
+    rides = read_table(spark, data_dir, "rides_info")
+    medians = approximate_medians(rides, "car_id", RIDE_MEASURES)
     return medians.withColumnRenamed("row_count", "ride_count")
 
 

@@ -168,8 +168,9 @@ def downcast_types(
     types = {choice.column_name: choice.target_type for choice in choices}
     _, rows = run_concurrently(spark, lambda: narrowed.write(cast_columns(cars, types)), cars.count)
     widths = INTEGER_BYTES | FLOAT_BYTES
+    original_types = [choice.source_type for choice in choices]
     states = [
-        ("before", [choice.source_type for choice in choices], table_path(data_dir, "starter_cars")),
+        ("before", original_types, table_path(data_dir, "starter_cars")),
         ("after", types.values(), narrowed.latest().path),
     ]
     sizes = [
@@ -177,7 +178,8 @@ def downcast_types(
         for state, kinds, path in states
     ]
     work.save("sizes", small_table(spark, sizes, "state string, memory bigint, disk bigint"))
-    ddl = "column_name string, source_type string, minimum double, maximum double, target_type string"
+    ddl = """column_name string, source_type string, minimum double, maximum double,
+        target_type string"""
     return small_table(spark, choices, ddl)
 
 
@@ -189,14 +191,15 @@ def _of_latest_run(predictions: DataFrame) -> DataFrame:
 def predicted_classes(spark: SparkSession, data_dir: str, learner: str = "cb") -> DataFrame:
     """Per car, `target_class`: its most frequent label in the learner's latest labelled run."""
     predictions = read_table(spark, data_dir, "class_predictions")
-    labels = _of_latest_run(predictions.where(f"learner = {literal(learner)} AND label IS NOT NULL"))
-    return most_frequent(labels, ["car_id"], "label").selectExpr("car_id", "label AS target_class")
+    labels = predictions.where(f"learner = {literal(learner)} AND label IS NOT NULL")
+    winners = most_frequent(_of_latest_run(labels), ["car_id"], "label")
+    return winners.selectExpr("car_id", "label AS target_class")
 
 
 def predicted_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per car, `target_reg`: the mean of its stored predictions in the latest run."""
-    values = source_values(_of_latest_run(read_table(spark, data_dir, "reg_predictions")), ["car_id"])
-    return values.withColumnRenamed("prediction", "target_reg")
+    latest = _of_latest_run(read_table(spark, data_dir, "reg_predictions"))
+    return source_values(latest, ["car_id"]).withColumnRenamed("prediction", "target_reg")
 
 
 def attach_predicted_label(spark: SparkSession, data_dir: str, learner: str = "cb") -> DataFrame:

@@ -86,9 +86,10 @@ def scene_classifier(
     def predict(layers: int) -> DataFrame:
         model = heads[layers].fit(data.rows.where("split = 'train'"))
         predicted = argmax_label(F.col("scores"), data.classes).alias("predicted_class")
-        scored = with_output(data.rows, model, "scores")
-        return scored.select(F.lit(layers).alias("layers"), "path", "split", "class_name", predicted)
+        scored = with_output(data.rows, model, "scores").withColumn("layers", F.lit(layers))
+        return scored.select("layers", "path", "split", "class_name", predicted)
 
     predictions = checkpoint(union_tables(map_concurrently(spark, predict, heads)))
-    work.save("accuracy", accuracy(predictions, "class_name", "predicted_class", ["layers", "split"]))
+    scores = accuracy(predictions, "class_name", "predicted_class", ["layers", "split"])
+    work.save("accuracy", scores)
     return predictions

@@ -7,7 +7,8 @@ WITH v AS (
 ), wanted AS (
     SELECT *, unnest((SELECT list(car_id) FROM car_test)) AS car_id
     FROM errors
-    QUALIFY row_number() OVER (PARTITION BY run, learner ORDER BY round(best_rmse, 12), best_fold) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY run, learner ORDER BY round(best_rmse, 12), best_fold) = 1
 )
 SELECT
     run, learner, car_id, best_fold, best_rmse,

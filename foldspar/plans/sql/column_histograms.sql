@@ -7,7 +7,10 @@ WITH cells AS (
         max(x) + if(min(x) = max(x), 0.5, 0) AS hi
     FROM cells GROUP BY column_name
 ), counts AS (
-    SELECT column_name, least(floor(30 * (x - lo) / (hi - lo) + 1e-9), 29)::INT AS bin, count(*) AS n
+    SELECT
+        column_name,
+        least(floor(30 * (x - lo) / (hi - lo) + 1e-9), 29)::INT AS bin,
+        count(*) AS n
     FROM cells JOIN spans USING (column_name) GROUP BY ALL
 )
 SELECT

@@ -7,4 +7,7 @@ SELECT
     scores[5] / total AS ignition_proba,
     scores[6] / total AS steering_proba,
     if(total IS NULL, NULL, classes[list_position(scores, list_max(scores))]) AS predicted_class
-FROM (SELECT *, if(list_sum(scores) > 0, list_sum(scores), NULL) AS total FROM {{scored_class_rows}})
+FROM (
+    SELECT *, if(list_sum(scores) > 0, list_sum(scores), NULL) AS total
+    FROM {{scored_class_rows}}
+)

@@ -1,6 +1,7 @@
 WITH folds AS (
     SELECT
-        (SELECT coalesce(max(num), 0) FROM {{run_log_scan}}) + dense_rank() OVER (ORDER BY run) AS num,
+        (SELECT coalesce(max(num), 0) FROM {{run_log_scan}})
+            + dense_rank() OVER (ORDER BY run) AS num,
         learner AS mdl, fold, run, scored, rmse, mae
     FROM {{regression_metrics}} WHERE fold > 0
 )

@@ -5,7 +5,10 @@ WITH lengths AS (
     SELECT if(lo = hi, 10, least(20 * (n - lo) // (hi - lo), 19)) AS bin, count(*) AS n
     FROM lengths GROUP BY 1
 ), bins AS (
-    SELECT unnest(range(20)) AS bin, if(lo = hi, lo - 0.5, lo)::DOUBLE AS lo, greatest(hi - lo, 1) AS width
+    SELECT
+        unnest(range(20)) AS bin,
+        if(lo = hi, lo - 0.5, lo)::DOUBLE AS lo,
+        greatest(hi - lo, 1) AS width
     FROM (SELECT DISTINCT lo, hi FROM lengths)
 )
 SELECT

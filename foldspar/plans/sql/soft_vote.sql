@@ -15,5 +15,6 @@ SELECT
     totals[4] AS gearbox_total,
     totals[5] AS ignition_total,
     totals[6] AS steering_total,
-    classes[list_position([round(t, 9) FOR t IN totals], round(list_max(totals), 9))] AS target_class
+    classes[list_position([round(t, 9) FOR t IN totals], round(list_max(totals), 9))]
+        AS target_class
 FROM sums

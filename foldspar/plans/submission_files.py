@@ -50,8 +50,8 @@ def write_submission_files(
     def write(kind: str) -> DataFrame:
         table, values = outputs[kind]
         rows, folder = table.select(*SOURCE, "car_id", *values), work.submissions
-        _, sources = run_concurrently(spark, lambda: folder.write(rows, kind), lambda: _sources(rows))
-        written = folder.find((kind, *source) for source in sources)
+        folder.write(rows, kind)
+        written = folder.find((kind, *source) for source in _sources(rows))
         return _file_totals(folder.read(written, rows.drop(*SOURCE).schema.toDDL()), kind)
 
     return union_tables(map_concurrently(spark, write, outputs))

@@ -7,14 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from foldspar.operators.partials import DistinctSketches, group_shares, merge_counts
-from foldspar.sources.store import KeyedTable
-from foldspar.sources.tables import read_table
+from foldspar.sources.tables import read_table, stream_table
 from foldspar.sources.workspace import Workspace
+from foldspar.streaming.sinks import merge_into_table
 
 __all__ = ["approx_host_users", "host_audience_shares", "host_group_counts"]
 
-_HOST_SKETCHES = DistinctSketches(["url_host"], "request_count", "users")
-
 
 def host_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and exact distinct users per host and age group, merged over all shards."""
@@ -29,26 +27,18 @@ def host_audience_shares(
 ) -> DataFrame:
     """How each host's requests and distinct users divide among the age groups."""
     shards = read_table(spark, data_dir, "host_counts")
-    return group_shares(shards, "url_host", "age_group", age_groups, "request_count", "users", "age")
-
-
-def merge_host_sketches(shards: DataFrame, path: str, delivery: str) -> DataFrame:
-    """Merge a named delivery of shards into the per-host sketches stored at `path`.
-
-    Earlier shards are not read again, and a delivery counts once however often it is merged.
-    Returns each host's exact requests and estimated distinct users.
-    """
-    table = KeyedTable(shards.sparkSession, path, _HOST_SKETCHES.keys)
-    table.merge(_HOST_SKETCHES.of(shards), _HOST_SKETCHES.combine, delivery)
-    return _HOST_SKETCHES.finish(table.read(), "user_estimate")
+    return group_shares(
+        shards, "url_host", "age_group", age_groups, "request_count", "users", prefix="age"
+    )
 
 
 def approx_host_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Estimate each host's distinct users from a stored sketch of at most 16 KB.
+    """Each host's exact requests, and its distinct users estimated from a sketch of up to 16 KB.
 
-    The sketches of the table as it is now go to `sketches/{fingerprint}`, where
-    `merge_host_sketches` can add later shards.
+    The sketches are stored. Run the job again with the same `out_dir`, and it merges in the
+    shard files that have been added since, without reading the earlier ones.
     """
     work = Workspace(spark, data_dir, "approx_host_users", out_dir)
-    path = work.path(f"sketches/{work.fingerprint(['host_counts'])}")
-    return merge_host_sketches(work.input("host_counts"), path, "initial")
+    sketches = DistinctSketches(["url_host"], "request_count", "users")
+    stored = merge_into_table(stream_table(spark, data_dir, "host_counts"), sketches, work.folder)
+    return sketches.finish(stored, "user_estimate")

@@ -38,7 +38,8 @@ def hard_vote(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     predictions = work.input("class_predictions")
     votes = checkpoint(vote.hard_vote(predictions, _RUN_CAR, "label", order=["learner", "fold"]))
     rules = ["smallest", "first_seen", "second_seen"]
-    work.submissions.write(votes.unpivot(_RUN_CAR, rules, "learner", "target_class"), "label", fold=0)
+    per_rule = votes.unpivot(_RUN_CAR, rules, "learner", "target_class")
+    work.submissions.write(per_rule, "label", fold=0)
     return votes.withColumnRenamed("smallest", "target_class")
 
 
@@ -47,7 +48,8 @@ def soft_vote(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     work = Workspace(spark, data_dir, "soft_vote", out_dir)
     totals = vote.soft_vote(work.input("class_predictions"), _RUN_CAR, CLASS_SCORES)
     totals = checkpoint(totals.withColumnRenamed("label", "target_class"))
-    work.submissions.write(totals.select(*_RUN_CAR, "target_class"), "label", learner="soft", fold=0)
+    labels = totals.select(*_RUN_CAR, "target_class")
+    work.submissions.write(labels, "label", learner="soft", fold=0)
     return totals
 
 
@@ -66,7 +68,8 @@ def rank_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accuracy_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend weights for a run's learners, in proportion to their accuracy on the training cars."""
-    scores = accuracy(labels_with_truth(spark, data_dir), "target_class", "label", ["run", "learner"])
+    labels = labels_with_truth(spark, data_dir)
+    scores = accuracy(labels, "target_class", "label", ["run", "learner"])
     weights = proportional_weights(scores, F.col("accuracy"), by=["run"])
     return weights.withColumn("weight", F.bround("weight", 7))
 
@@ -77,10 +80,10 @@ def normalize_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = read_table(spark, data_dir, "class_predictions").where(has_score(columns))
     scores = scored.withColumn("scores", score_array(columns))
     shares = scores.withColumn("shares", normalize_scores(F.col("scores")))
-    likeliest = F.when(F.col("shares").isNotNull(), argmax_label(F.col("scores"), BREAKDOWN_CLASSES))
+    likeliest = argmax_label(F.col("scores"), BREAKDOWN_CLASSES)
     return shares.select(
         "car_id",
         *SOURCE,
         *[F.expr(f"shares[{index}] AS {column}") for index, column in enumerate(columns)],
-        likeliest.alias("predicted_class"),
+        F.when(F.col("shares").isNotNull(), likeliest).alias("predicted_class"),
     )

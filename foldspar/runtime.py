@@ -40,6 +40,11 @@ def get_session(
     return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder all executors can reach, as named by `spark.checkpoint.dir`.
 
@@ -48,7 +53,7 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="foldspar-"))
     return (configured or context.getCheckpointDir()).rstrip("/")
@@ -92,17 +97,19 @@ def measured_if_large(df: DataFrame) -> DataFrame:
     return df if fits_broadcast(df) else measured(df)
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work.
 
-    A small file is one row group and thus one task. Larger inputs are returned untouched.
+    A small file often has a single row group, and is then read by a single task. Inputs that
+    keep the cores busy on their own are returned untouched.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(df)
-    if size > cores * (32 << 20):
-        return df
-    partitions = min(cores, size // (256 << 10))
-    return df.repartition(partitions) if partitions > 1 else df
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    megabytes = estimated_bytes(scan) / (1 << 20)
+    if not 0.5 <= megabytes <= 256:
+        return scan
+    if megabytes > 16 and 2 * scan.selectExpr("spark_partition_id()").distinct().count() > cores:
+        return scan
+    return scan.repartition(min(cores, int(4 * megabytes)))
 
 
 def collect_bounded(df: DataFrame, what: str, limit: int = METADATA_ROW_LIMIT) -> list[Row]:

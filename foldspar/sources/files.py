@@ -11,7 +11,8 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._parse = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._parse(self.path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -24,12 +25,21 @@ class Location:
         """The absolute path with its scheme, as Spark's file listings spell it."""
         return self._fs.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """`qualified` with percent-encoding, as the `_metadata.file_path` column spells it."""
+        return self._parse(self.qualified()).toUri().toString()
+
     def names(self) -> list[str]:
         """The folder's entries in order; none if it does not exist."""
         if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def empty_files(self) -> list[str]:
+        """The folder's files without any content, which Spark's readers pass over."""
+        empty = [status for status in self._fs.listStatus(self._path) if status.getLen() == 0]
+        return [status.getPath().getName() for status in empty if status.isFile()]
+
     def size(self) -> int:
         """Bytes in the file, or in all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldspar.functions.names import literal, quote
+from foldspar.runtime import small_table
+from foldspar.sources.files import Location
 from foldspar.sources.store import AppendTable
 
 # The fields of a text record, in order.
@@ -30,9 +32,11 @@ _DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of log files as rows of `log_name` and `content`."""
-    return spark.read.text(folder, wholetext=True).selectExpr(
+    logs = spark.read.text(folder, wholetext=True).selectExpr(
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS log_name", "value AS content"
     )
+    empty = [(name, "") for name in Location(spark, folder).empty_files() if name[0] not in "_."]
+    return logs.unionByName(small_table(spark, empty, "log_name string, content string"))
 
 
 def _lines() -> Column:
@@ -54,7 +58,8 @@ def _typed(index: int, name: str) -> str:
 
 def parse_records(logs: DataFrame) -> DataFrame:
     """Typed records, numbered from 1 within each log. A score that is no decimal is null."""
-    lines = logs.select("log_name", F.posexplode(F.filter(_lines(), _is_record)).alias("at", "line"))
+    intact = F.filter(_lines(), _is_record)
+    lines = logs.select("log_name", F.posexplode(intact).alias("at", "line"))
     records = lines.selectExpr("log_name", "at + 1 AS record_no", "split(line, ';') AS fields")
     return records.selectExpr("log_name", "record_no", *[_typed(*f) for f in enumerate(FIELDS)])
 

@@ -30,6 +30,16 @@ _NAME = re.compile(
     re.DOTALL,
 )
 
+_READ_OPTIONS = {
+    **DIALECT,
+    "multiLine": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    "recursiveFileLookup": True,
+    # With a marker that never occurs, only a bare empty field is null, and "" stays a text.
+    "nullValue": "\0",
+}
+
 
 class Submission(NamedTuple):
     """One output, and the entry of the folder that holds it."""
@@ -56,7 +66,11 @@ def parse_name(entry: str) -> Submission | None:
 def file_name(kind: str, learner: Column | str = "learner") -> Column:
     """The name of the output that a row with `run`, `learner` and `fold` belongs to."""
     infix, suffix = _AFFIXES[kind]
-    run = F.expr("if(run BETWEEN 0 AND 99, lpad(string(run), 3, '0'), string(run))")
+    # Equal to `format_string` throughout, which is too slow to run on every row.
+    run = F.expr(
+        """CASE WHEN run > 99 THEN string(run) WHEN run >= 0 THEN lpad(string(run), 3, '0')
+        ELSE format_string('%03d', run) END"""
+    )
     fold = F.expr("if(fold = 0, '', concat('_', fold))")
     return F.concat(learner, F.lit(f"_submit{infix}_"), run, fold, F.lit(f"{suffix}.csv"))
 
@@ -127,14 +141,13 @@ class SubmissionFolder:
         """The chosen outputs as one table: the columns in `ddl`, `run`, `learner` and `fold`."""
         if not chosen:
             return small_table(self.spark, [], f"{ddl}, {SOURCE_DDL}")
-        sources = small_table(self.spark, (s[1:] for s in chosen), f"{SOURCE_DDL}, _entry string")
-        reader = self.spark.read.schema(ddl).options(
-            multiLine=True, enforceSchema=False, mode="FAILFAST", recursiveFileLookup=True, **DIALECT
-        )
+        reader = self.spark.read.schema(ddl).options(**_READ_OPTIONS)
         rows = reader.csv([f"{self.folder.path}/{_glob_escaped(s.entry)}" for s in chosen])
-        depth = self.folder.qualified().count("/") + 2
-        entry = f"url_decode(replace(split_part(_metadata.file_path, '/', {depth}), '+', '%2B'))"
-        return rows.withColumn("_entry", F.expr(entry)).join(sources, "_entry").drop("_entry")
+        located = [(s.run, s.learner, s.fold, (self.folder / s.entry).uri()) for s in chosen]
+        sources = small_table(self.spark, located, f"{SOURCE_DDL}, _uri string")
+        depth = self.folder.uri().count("/") + 2
+        rows = rows.withColumn("_uri", F.substring_index("_metadata.file_path", "/", depth))
+        return rows.join(sources, "_uri").drop("_uri")
 
 
 def _glob_escaped(name: str) -> str:

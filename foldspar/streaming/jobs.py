@@ -38,8 +38,8 @@ def stream_enrich_rides(
 ) -> DataFrame:
     """Append arriving rides to a table, with uniform dates and their car's and user's columns."""
     work = Workspace(spark, data_dir, "stream_enrich_rides", out_dir)
-    rides = stream_table(spark, data_dir, "rides_info")
-    enriched = enrich_rides(rides, all_cars(spark, data_dir), work.input("driver_info"))
+    rides, so_far = stream_table(spark, data_dir, "rides_info"), work.input("rides_info")
+    enriched = enrich_rides(rides, all_cars(spark, data_dir), work.input("driver_info"), so_far)
     return append_to_table(enriched, work.folder, every)
 
 
@@ -67,7 +67,8 @@ def stream_fold_scores(
     """Keep each running fold's row counts, and its errors on the training cars so far."""
     work = Workspace(spark, data_dir, "stream_fold_scores", out_dir)
     truth = work.input("car_train").select("car_id", "target_reg")
-    rows = lookup(stream_table(spark, data_dir, "reg_predictions"), truth, ["car_id"])
+    predictions = stream_table(spark, data_dir, "reg_predictions")
+    rows = lookup(predictions, truth, ["car_id"], probe=work.input("reg_predictions"))
     errors = rows.withColumn("error", clip_negative(F.col("prediction")) - F.col("target_reg"))
     scores = errors.groupBy(*SOURCE).agg(
         F.expr("count(*) AS received"),

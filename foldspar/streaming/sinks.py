@@ -8,13 +8,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from foldspar.runtime import small_table
+from foldspar.operators.partials import Mergeable
+from foldspar.runtime import is_local, small_table
 from foldspar.sources.store import KeyedTable
 
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _keep_state_off_heap(spark: SparkSession) -> None:
+    """On a cluster that names no state store, use RocksDB, as the state grows with the data."""
+    if not is_local(spark) and spark.conf.get(_STATE_STORE, None) is None:
+        for key, value in ROCKSDB_STATE.items():
+            spark.conf.set(key, value)
+
+
 def _run(writer: DataStreamWriter, folder: str, every: str | None) -> None:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
@@ -34,15 +49,33 @@ def upsert_into_table(
     stream: DataFrame, keys: Sequence[str], folder: str, every: str | None = None
 ) -> DataFrame:
     """Upsert an aggregation's changed rows into the keyed table `{folder}/table`; return it."""
+    table = KeyedTable(stream.sparkSession, f"{folder}/table", keys)
 
     def store(changes: DataFrame, batch_id: int) -> None:
-        table = KeyedTable(changes.sparkSession, f"{folder}/table", keys)
         if not table.upsert(changes, str(batch_id)):
             # A replayed batch is stored already, but only computing it commits its state.
             changes.write.format("noop").mode("append").save()
 
+    _keep_state_off_heap(stream.sparkSession)
     _run(stream.writeStream.outputMode("update").foreachBatch(store), folder, every)
-    stored = KeyedTable(stream.sparkSession, f"{folder}/table", keys)
-    if not stored.exists():
-        return small_table(stream.sparkSession, [], stream.schema.toDDL())
-    return stored.read()
+    return _stored_or_empty(table, like=stream)
+
+
+def merge_into_table(
+    stream: DataFrame, summary: Mergeable, folder: str, every: str | None = None
+) -> DataFrame:
+    """Merge each batch's `summary` into the keyed table `{folder}/table`, and return that.
+
+    The table is the only state, so other jobs can read the summaries and merge them further.
+    """
+    table = KeyedTable(stream.sparkSession, f"{folder}/table", summary.keys)
+
+    def store(rows: DataFrame, batch_id: int) -> None:
+        table.merge(summary.of(rows), summary.combine, str(batch_id))
+
+    _run(stream.writeStream.foreachBatch(store), folder, every)
+    return _stored_or_empty(table, like=summary.of(stream))
+
+
+def _stored_or_empty(table: KeyedTable, like: DataFrame) -> DataFrame:
+    return table.read() if table.exists() else small_table(table.spark, [], like.schema.toDDL())

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from foldspar.sources.tables import SCHEMAS
@@ -24,6 +25,15 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
+def read_frame(data_dir: str, name: str) -> pd.DataFrame:
+    return pd.read_parquet(Path(data_dir, f"{name}.parquet"))
+
+
+def rows_of(frame: pd.DataFrame) -> list[tuple]:
+    """A pandas table's rows, with None for a missing value."""
+    return list(frame.astype(object).where(frame.notna(), None).itertuples(index=False, name=None))
+
+
 def _sort_key(value):
     if value is None:
         return (0, 0)
@@ -69,14 +79,17 @@ def physical_plan(df: DataFrame) -> str:
 @contextmanager
 def settings(spark: SparkSession, conf: dict[str, str]):
     """Change session settings for the length of a `with` block."""
-    before = {key: spark.conf.get(key) for key in conf}
+    before = {key: spark.conf.get(key, None) for key in conf}
     for key, value in conf.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def as_if_large(spark: SparkSession):
