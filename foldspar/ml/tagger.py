@@ -66,7 +66,7 @@ class ContextFeatures(SavableModel):
     size: int = 1 << 15
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        clues = ", ".join(f"concat_ws(' ', '{at}', {clue})" for at, clue in enumerate(_CLUES))
+        clues = ", ".join(f"xxhash64({at}, {clue})" for at, clue in enumerate(_CLUES))
         hasher = HashingTF(inputCol="_clues", outputCol="features", numFeatures=self.size)
         return hasher.transform(df.withColumn("_clues", F.expr(f"array({clues})"))).drop("_clues")
 

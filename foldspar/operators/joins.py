@@ -41,7 +41,8 @@ def lookup(
     Spark broadcasts a table within its size threshold. Otherwise both sides are shuffled, and
     the facts of frequent keys, null included, are salted over all partitions, each of which
     gets a copy of those keys' rows. Frequent keys are looked for in `probe`, which defaults
-    to `facts`; a stream needs one, such as the rows that have arrived so far.
+    to `facts`; a stream needs one, such as the rows that have arrived so far. Filter the facts
+    beforehand, as Spark pushes no filter past the salt.
     """
     key_types = dict(facts.dtypes)
     aliases = [f"_key{index}" for index in range(len(keys))]

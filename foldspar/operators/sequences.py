@@ -17,10 +17,13 @@ from foldspar.functions.names import literal, quote
 from foldspar.functions.rules import first_match
 from foldspar.operators.joins import lookup
 from foldspar.operators.ordering import with_group_position
-from foldspar.runtime import small_table
+from foldspar.runtime import fits_broadcast, measured, small_table
 
 PAD_ID = 0
 
+# Ids go by frequency, and this many entries usually stay within the broadcast threshold.
+COMMON_IDS = 250_000
+
 
 class VocabularyRule(NamedTuple):
     """`specials` take the first ids, and tokens seen at least `min_count` times follow."""
@@ -94,23 +97,43 @@ def build_vocabulary(
     return specials.unionByName(entries)
 
 
+def _with_entries(tokens: DataFrame, entries: DataFrame, key: str, probe: DataFrame) -> DataFrame:
+    """Left-join vocabulary `entries`, which have a `_common` flag, on `key`.
+
+    A few words make up nearly all of a text. Broadcasting those means that even with a
+    vocabulary of any size, only the rare tokens are shuffled.
+    """
+    if fits_broadcast(entries):
+        return lookup(tokens, entries.drop("_common"), [key])
+    common, rare = (entries.where(side).drop("_common") for side in ("_common", "NOT _common"))
+    joined = lookup(tokens, measured(common), [key], probe=probe)
+    if rare.isEmpty():
+        return joined
+    (value,) = rare.drop(key).columns
+    others = lookup(joined.where(F.isnull(quote(value))).drop(value), rare, [key])
+    return joined.dropna(subset=[value]).unionByName(others)
+
+
+def _entries(vocabulary: DataFrame, kind: str, token: str) -> DataFrame:
+    return vocabulary.where(f"kind = {literal(kind)}").selectExpr(
+        f"token AS {quote(token)}", f"token_id AS {kind}_id", f"token_id < {COMMON_IDS} AS _common"
+    )
+
+
 def encode_tokens(
     tokens: DataFrame, vocabulary: DataFrame, rules: Mapping[str, VocabularyRule] = DEFAULT_RULES
 ) -> DataFrame:
     """Add `{kind}_id` for each kind in `rules`."""
     encoded = tokens
     for kind, rule in rules.items():
-        ids = vocabulary.where(f"kind = {literal(kind)}")
-        ids = ids.selectExpr(f"token AS {kind}", f"token_id AS {kind}_id")
-        encoded = lookup(encoded, ids, [kind], probe=tokens).fillna({f"{kind}_id": rule.unknown_id})
+        encoded = _with_entries(encoded, _entries(vocabulary, kind, kind), kind, tokens)
+        encoded = encoded.fillna({f"{kind}_id": rule.unknown_id})
     return encoded
 
 
 def decode_tokens(tokens: DataFrame, vocabulary: DataFrame, kind: str, name: str) -> DataFrame:
     """Add column `name`, the token that `{kind}_id` stands for."""
-    entries = vocabulary.where(f"kind = {literal(kind)}")
-    spellings = entries.selectExpr(f"token_id AS {kind}_id", f"token AS {quote(name)}")
-    return lookup(tokens, spellings, [f"{kind}_id"])
+    return _with_entries(tokens, _entries(vocabulary, kind, name), f"{kind}_id", tokens)
 
 
 def assign_batches(sentences: DataFrame, size: int, by: Sequence[str] = ()) -> DataFrame:

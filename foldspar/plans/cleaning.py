@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldspar.functions.dates import date_text, minute_text, repaired_date
 from foldspar.functions.names import literal, quote
 from foldspar.functions.text import contains_lookalike, lookalike_key
-from foldspar.operators.impute import by_mean, by_mean_or_ratio, fill_from_groups
-from foldspar.operators.joins import enrich, prefer_first, union_tables
+from foldspar.operators.impute import GroupFill, by_mean, by_mean_or_ratio, fill_from_groups
+from foldspar.operators.joins import enrich, lookup, prefer_first, union_tables
 from foldspar.runtime import map_concurrently, spread
 from foldspar.sources.csv_files import read_csv
 from foldspar.sources.tables import FLEET_TABLES, SCHEMAS, read_table, table_path
@@ -69,13 +71,25 @@ def all_cars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_rides(
-    rides: DataFrame, cars: DataFrame, users: DataFrame, probe: DataFrame | None = None
+    rides: DataFrame,
+    cars: DataFrame,
+    users: DataFrame,
+    fills: Sequence[GroupFill] = (),
+    probe: DataFrame | None = None,
 ) -> DataFrame:
-    """Rides, batch or streaming, with uniform dates and their car's and user's columns."""
+    """Rides with uniform dates, their car's and user's columns, and any `fills` applied.
+
+    Without fills the rides may be a stream; `probe` is then as in `lookup`.
+    """
+    probe = rides if probe is None else probe
+    rides = lookup(rides, cars, ["car_id"], probe=probe)
+    if fills:
+        # Filling needs none of the users' columns, so it comes before they widen the rows.
+        rides = fill_from_groups(rides, FILL_LEVELS, fills)
     users = users.withColumn("first_ride_date", date_text("first_ride_date"))
     users = users.fillna({"user_time_accident": NO_ACCIDENT})
-    enriched = enrich(rides, [(cars, "car_id"), (users, "user_id")], probe)
-    return enriched.withColumn("ride_date", date_text("ride_date"))
+    rides = lookup(rides, users, ["user_id"], probe=probe)
+    return rides.withColumn("ride_date", date_text("ride_date"))
 
 
 def prepare_rides(
@@ -96,9 +110,9 @@ def prepare_rides(
 
     def build() -> DataFrame:
         rides = spread(work.input("rides_info"))
-        rides = enrich_rides(rides, all_cars(spark, data_dir), work.input("driver_info"))
         fills = [by_mean("user_ride_quality"), by_mean_or_ratio("speed_max", "speed_avg")]
-        return fill_from_groups(rides, FILL_LEVELS, fills) if fill_gaps else rides
+        cars, users = all_cars(spark, data_dir), work.input("driver_info")
+        return enrich_rides(rides, cars, users, fills if fill_gaps else ())
 
     return work.stage("prepared_rides", build, RIDE_INPUTS, {"fill_gaps": fill_gaps}, rebuild)
 

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from foldspar import DEFAULT_SEED
 from foldspar.functions.names import literal
-from foldspar.ml.base import Chain
 from foldspar.ml.learners import with_output
 from foldspar.ml.search import best_trial, run_trials, trials_table
 from foldspar.ml.tagger import ContextFeatures, Tagger, tokens_in_context
-from foldspar.ml.training_set import training_set
+from foldspar.ml.training_set import class_label
 from foldspar.operators import sequences
+from foldspar.operators.aggregate import distinct_values
 from foldspar.operators.columns import normalize_text_columns
 from foldspar.operators.metrics import accuracy, log_loss
 from foldspar.operators.ordering import with_position
@@ -192,22 +192,16 @@ def context_tagger(
     """
     work = Workspace(spark, data_dir, "context_tagger", out_dir)
     sentences = random_split(work.input("tagged_sentences"), "sent_id", TRAIN_VALID_TEST, seed)
-    tokens = tokens_in_context(sentences).where("tag IS NOT NULL")
-    data = training_set(
-        tokens.where("split != 'test'"),
-        ["sent_id", "pos"],
-        "tag",
-        Chain([ContextFeatures()]),
-        fit_on="split = 'train'",
-        carry=["split"],
-        width=16,
-    )
+    tokens = tokens_in_context(spread(sentences, task_bytes=64 << 10)).where("tag IS NOT NULL")
+    tags = distinct_values(sequences.flatten_tokens(sentences.where("split = 'train'")), "tag")
+    encoder = ContextFeatures()
+    rows = encoder.transform(tokens).select("split", "features", class_label("tag", tags))
 
     def evaluate(settings: dict) -> tuple[float | None, Tagger]:
-        classifier = NaiveBayes(**settings).fit(data.rows.where("split = 'train'"))
-        valid = with_output(data.rows.where("split = 'valid'"), classifier, "scores")
+        classifier = NaiveBayes(**settings).fit(rows.where("split = 'train'"))
+        valid = with_output(rows.where("split = 'valid'"), classifier, "scores")
         loss = log_loss(valid, "label", "scores").first().log_loss
-        return loss, Tagger(data.encoder, classifier, data.classes)
+        return loss, Tagger(encoder, classifier, tags)
 
     trials = run_trials(spark, [{"smoothing": s} for s in smoothings], evaluate, parallelism=2)
     best = best_trial(trials)

@@ -41,6 +41,7 @@ __all__ = [
     "car_repair_stats",
     "car_ride_stats",
     "deep_features",
+    "refresh_repair_stats",
 ]
 
 # Upper ends, included, of all age groups but the oldest.
@@ -169,3 +170,13 @@ def apply_repair_delivery(repairs: DataFrame, path: str, delivery: str) -> DataF
         WHEN summaries = 1 THEN 'inserted' ELSE 'updated' END"""
     current = table.read(with_version=True).withColumn("change", F.expr(change))
     return _REPAIR_TOTALS.finish(current, carry=["change"])
+
+
+def refresh_repair_stats(spark: SparkSession, delivery_dir: str, out_dir: str) -> DataFrame:
+    """Apply the `fix_info` table in `delivery_dir` to the repair statistics kept in `out_dir`.
+
+    A delivery is known by its files, so running the job twice on one folder changes nothing.
+    """
+    work = Workspace(spark, delivery_dir, "refresh_repair_stats", out_dir)
+    delivery = work.fingerprint(["fix_info"])
+    return apply_repair_delivery(work.input("fix_info"), work.path("table"), delivery)

@@ -36,7 +36,8 @@ def _scores_with_truth(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six regression metrics per fold file, after raising negative predictions to 0."""
     truth = read_table(spark, data_dir, "car_train").select("car_id", "target_reg")
-    rows = lookup(read_table(spark, data_dir, "reg_predictions"), truth, ["car_id"], "inner")
+    predictions = read_table(spark, data_dir, "reg_predictions").where("prediction IS NOT NULL")
+    rows = lookup(predictions, truth, ["car_id"], "inner")
     return metrics.regression_scores(rows, "target_reg", clip_negative(F.col("prediction")), SOURCE)
 
 

@@ -20,6 +20,9 @@ R = TypeVar("R")
 # Most rows of metadata (categories, runs, per-column statistics) that may leave the cluster.
 METADATA_ROW_LIMIT = 100_000
 
+# Input sizes from which a scan may, and from which it will, run as several tasks.
+_MAYBE_SPLIT_BYTES, _SURELY_SPLIT_BYTES = 16 << 20, 256 << 20
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -97,19 +100,20 @@ def measured_if_large(df: DataFrame) -> DataFrame:
     return df if fits_broadcast(df) else measured(df)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work.
+def spread(scan: DataFrame, task_bytes: int = 256 << 10) -> DataFrame:
+    """Deal a small input out to the cores, at least `task_bytes` each, ahead of costly work.
 
     A small file often has a single row group, and is then read by a single task. Inputs that
     keep the cores busy on their own are returned untouched.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    megabytes = estimated_bytes(scan) / (1 << 20)
-    if not 0.5 <= megabytes <= 256:
-        return scan
-    if megabytes > 16 and 2 * scan.selectExpr("spark_partition_id()").distinct().count() > cores:
+    cores, size = scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan)
+    if not 2 * task_bytes <= size <= _SURELY_SPLIT_BYTES:
         return scan
-    return scan.repartition(min(cores, int(4 * megabytes)))
+    if size > _MAYBE_SPLIT_BYTES:
+        busy_tasks = scan.selectExpr("spark_partition_id()").distinct().count()
+        if 2 * busy_tasks > cores:
+            return scan
+    return scan.repartition(min(cores, size // task_bytes))
 
 
 def collect_bounded(df: DataFrame, what: str, limit: int = METADATA_ROW_LIMIT) -> list[Row]:

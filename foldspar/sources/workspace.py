@@ -43,9 +43,9 @@ class Workspace:
         return read_table(self.spark, self.data_dir, table)
 
     def fingerprint(self, tables: Sequence[str], params: Mapping | None = None) -> str:
-        """A short name that changes with the tables' files, the parameters or the library."""
+        """A short name that changes with the tables' files or the parameters."""
         inputs = [Location(self.spark, table_path(self.data_dir, t)).signature() for t in tables]
-        text = json.dumps([__version__, inputs, params], sort_keys=True)
+        text = json.dumps([inputs, params], sort_keys=True)
         return hashlib.sha256(text.encode()).hexdigest()[:16]
 
     def path(self, name: str) -> str:
@@ -90,7 +90,8 @@ class Workspace:
         rebuild: bool = False,
     ) -> DataFrame:
         """The stored result for these inputs and parameters, built first if there is none."""
-        path = f"{self.out_dir}/stages/{name}-{self.fingerprint(inputs, params)}"
+        key = self.fingerprint(inputs, {"library": __version__, **(params or {})})
+        path = f"{self.out_dir}/stages/{name}-{key}"
         table = SnapshotTable(self.spark, path)
         if table.exists() and not rebuild:
             log.info("Reusing %s", path)

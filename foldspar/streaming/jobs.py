@@ -38,8 +38,9 @@ def stream_enrich_rides(
 ) -> DataFrame:
     """Append arriving rides to a table, with uniform dates and their car's and user's columns."""
     work = Workspace(spark, data_dir, "stream_enrich_rides", out_dir)
-    rides, so_far = stream_table(spark, data_dir, "rides_info"), work.input("rides_info")
-    enriched = enrich_rides(rides, all_cars(spark, data_dir), work.input("driver_info"), so_far)
+    rides = stream_table(spark, data_dir, "rides_info")
+    cars, users = all_cars(spark, data_dir), work.input("driver_info")
+    enriched = enrich_rides(rides, cars, users, probe=work.input("rides_info"))
     return append_to_table(enriched, work.folder, every)
 
 

@@ -4,12 +4,14 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from foldspar.equivalent_sql import equivalent_sql
 from foldspar.ml.tagger import tokens_in_context
+from foldspar.operators import sequences
 from foldspar.plans import corpus
 from foldspar.sources.tables import SCHEMAS
 from foldspar.sources.workspace import Workspace
 from tests.awkward_data import awkward_rows
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_matches_sql, assert_same_rows
 
 SENTENCES = {
     sent_id: [(t["word"].lower(), t["tag"]) for t in tokens if t and None not in t.values()]
@@ -48,6 +50,12 @@ def test_batches_are_encoded_by_the_training_split(spark, awkward_dir, out_dir,
     assert {("train", "batches", 2), ("word", "entries", len(word_ids) + 2)} < set(counts)
 
 
+def test_rare_words_are_encoded_like_common_ones(spark, small_dir, large_plans, monkeypatch):
+    monkeypatch.setattr(sequences, "COMMON_IDS", 20)
+    encoded = corpus.encode_and_pad_sequences(spark, small_dir)
+    assert_matches_sql(encoded, small_dir, equivalent_sql("encode_and_pad_sequences"))
+
+
 def test_the_majority_tagger(spark, awkward_dir, out_dir):
     rows = corpus.majority_tagger(spark, awkward_dir, out_dir).collect()
     assert Counter(row.split for row in rows) == {"train": 63, "test": 7}

@@ -8,10 +8,9 @@ from pyspark.errors import PySparkException
 
 from foldspar import runtime
 from foldspar.plans.cleaning import prepare_rides
-from foldspar.plans.features import apply_repair_delivery
+from foldspar.plans.features import refresh_repair_stats
 from foldspar.plans.traffic import approx_host_users
 from foldspar.sources.store import AppendTable, KeyedTable, SnapshotTable
-from foldspar.sources.tables import SCHEMAS
 from foldspar.sources.workspace import Workspace
 from tests.awkward_data import write_table
 from tests.helpers import assert_same_rows, read_frame
@@ -96,10 +95,12 @@ def test_collecting_too_much_is_an_error_and_not_a_truncation(spark):
         runtime.collect_bounded(spark.range(4), "ids", limit=3)
 
 
-def test_repair_deliveries_update_only_what_they_touch(table, out_dir):
+def test_repair_deliveries_update_only_what_they_touch(spark, tmp_path, out_dir):
     def deliver(name, *repairs):
         rows = [(car, "w", None, "tyres", damage, None) for car, damage in repairs]
-        result = apply_repair_delivery(table(SCHEMAS["fix_info"], rows), out_dir, name)
+        if not (tmp_path / name).exists():
+            write_table(tmp_path / name, "fix_info", rows)
+        result = refresh_repair_stats(spark, str(tmp_path / name), out_dir)
         columns = ["repair_count", "destroy_degree_min", "destroy_degree_mean", "change"]
         return result.select("car_id", *columns).collect()
 
