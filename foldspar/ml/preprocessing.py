@@ -261,7 +261,8 @@ class TreeInput(SimpleEstimator):
     """Prepares raw columns for trees, so that no null or unseen value stops a prediction.
 
     A missing number takes the mean, and constant numbers are left out. Each of a column's most
-    frequent categories gets a code; the rarer ones share a code with null and unseen values.
+    frequent categories gets a code. The rarer ones, and any that occur only once, share a code
+    with null and unseen values.
     """
 
     columns: Sequence[str]
@@ -292,7 +293,8 @@ class TreeInput(SimpleEstimator):
         if columns:
             counts = _category_cells(df, columns).dropna().groupBy("at", "category").count()
             place = "row_number() OVER (PARTITION BY at ORDER BY count DESC, category) AS place"
-            frequent = counts.selectExpr("*", place).where(f"place <= {self.max_categories}")
+            ranked = counts.where("count > 1").selectExpr("*", place)
+            frequent = ranked.where(f"place <= {self.max_categories}")
             for at, category in sorted(frequent.select("at", "category").collect()):
                 categories[columns[at]].append(category)
         return categories

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldspar.functions.names import quote
-from foldspar.runtime import fits_broadcast
+from foldspar.runtime import fits_broadcast, reads_little
 
 # The smallest share of rows that Spark's frequent-items summary can single out.
 _MIN_SUPPORT = 1e-4
@@ -54,7 +54,7 @@ def lookup(
     conditions = [f"{quote(key)} {equals} {alias}" for key, alias in zip(keys, aliases)]
 
     probe = facts if probe is None else probe
-    if not (probe.isStreaming or fits_broadcast(table) or fits_broadcast(probe)):
+    if not (probe.isStreaming or reads_little(probe) or fits_broadcast(table)):
         partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         hot = ", ".join(f"{hash_}L" for hash_ in _hot_key_hashes(probe, keys, partitions))
         if hot:

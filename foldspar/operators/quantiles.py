@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from foldspar.functions.names import double_array, literal, quote
 from foldspar.operators.joins import lookup
 from foldspar.operators.ordering import cumulative_counts
-from foldspar.runtime import fits_broadcast, measured
+from foldspar.runtime import measured, reads_little
 
 # A sketch misplaces a rank by at most 1 / accuracy of the rows; brackets leave triple that.
 _SKETCH_ACCURACY = 1_000
@@ -67,7 +67,7 @@ def exact_quantiles(
     values = df.selectExpr(
         *map(quote, by), f"posexplode({double_array(columns)}) AS (_column, _value)"
     ).where("_value IS NOT NULL")
-    if not fits_broadcast(df):
+    if not reads_little(df):
         values = _clamp_to_brackets(values, groups, fractions)
     quantiles = F.expr(f"array({', '.join(map(_interpolated, fractions))}) AS quantiles")
     found = cumulative_counts(values, groups, "_value").groupBy(*groups).agg(quantiles)

@@ -159,3 +159,9 @@ def pad_batches(
     )
     padded = {c: F.expr(f"concat({quote(c)}, array_repeat({PAD_ID}L, _gap))") for c in columns}
     return placed.withColumns(padded).drop("_gap")
+
+
+def unpad(batches: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per real token of the aligned array `columns`, so that no metric counts padding."""
+    entries = f"inline(slice(arrays_zip({', '.join(map(quote, columns))}), 1, token_count))"
+    return batches.selectExpr(*map(quote, batches.drop(*columns).columns), entries)

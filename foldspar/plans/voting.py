@@ -36,7 +36,8 @@ def hard_vote(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     """
     work = Workspace(spark, data_dir, "hard_vote", out_dir)
     predictions = work.input("class_predictions")
-    votes = checkpoint(vote.hard_vote(predictions, _RUN_CAR, "label", order=["learner", "fold"]))
+    votes = vote.hard_vote(predictions, _RUN_CAR, "label", order=["learner", "fold"], nth=2)
+    votes = checkpoint(votes.withColumnRenamed("nth_seen", "second_seen"))
     rules = ["smallest", "first_seen", "second_seen"]
     per_rule = votes.unpivot(_RUN_CAR, rules, "learner", "target_class")
     work.submissions.write(per_rule, "label", fold=0)

@@ -78,10 +78,20 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether `df` is known to be within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return not df.isStreaming and estimated_bytes(df) <= limit
+    return estimated_bytes(df) <= _broadcast_limit(df.sparkSession)
+
+
+def reads_little(df: DataFrame) -> bool:
+    """Whether all that `df` reads is within that threshold, so that skew cannot matter."""
+    inputs = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size())]
+    return sum(sizes) <= _broadcast_limit(df.sparkSession)
 
 
 def measured(df: DataFrame) -> DataFrame:

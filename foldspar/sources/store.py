@@ -2,12 +2,13 @@
 
 Every write goes to a new numbered folder, and counts only once its `_SUCCESS` marker is there.
 Nothing is overwritten or removed, so a reader sees the old table or the new one, never a mix.
-Each table expects one writer at a time.
+Appends and upserts expect one writer per table at a time.
 """
 
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from foldspar.sources.files import Location
 
 _MARKER = "_SUCCESS"
-_FOLDER = re.compile(r"(\d{8})-([\w.-]+)", re.ASCII)
+_FOLDER = re.compile(r"(\d{8})-[0-9a-f]{8}-([\w.-]+)", re.ASCII)
 
 
 class Version(NamedTuple):
@@ -63,7 +64,8 @@ class VersionedFolder:
     def commit(self, write: Callable[[Version], None], tag: str = "data") -> Version:
         """Let `write` fill the next folder, and mark it finished."""
         number = 1 + max((attempt.number for attempt in self._attempts()), default=0)
-        name = f"{number:08d}-{tag}"
+        # The random part keeps two jobs that build the same table out of each other's folder.
+        name = f"{number:08d}-{secrets.token_hex(4)}-{tag}"
         if not _FOLDER.fullmatch(name):
             raise ValueError(f"A tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
         version = Version(number, tag, f"{self.folder.path}/{name}")

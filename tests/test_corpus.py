@@ -7,6 +7,7 @@ import pytest
 from foldspar.equivalent_sql import equivalent_sql
 from foldspar.ml.tagger import tokens_in_context
 from foldspar.operators import sequences
+from foldspar.operators.metrics import accuracy
 from foldspar.plans import corpus
 from foldspar.sources.tables import SCHEMAS
 from foldspar.sources.workspace import Workspace
@@ -56,6 +57,12 @@ def test_rare_words_are_encoded_like_common_ones(spark, small_dir, large_plans,
     assert_matches_sql(encoded, small_dir, equivalent_sql("encode_and_pad_sequences"))
 
 
+def test_padding_is_not_scored(table):
+    ddl = "token_count int, truth array<int>, guess array<int>"
+    tokens = sequences.unpad(table(ddl, [(2, [3, 4, 0, 0], [3, 5, 0, 0])]), ["truth", "guess"])
+    assert_same_rows(accuracy(tokens, "truth", "guess"), [(2, 0.5)])
+
+
 def test_the_majority_tagger(spark, awkward_dir, out_dir):
     rows = corpus.majority_tagger(spark, awkward_dir, out_dir).collect()
     assert Counter(row.split for row in rows) == {"train": 63, "test": 7}

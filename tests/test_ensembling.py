@@ -68,3 +68,4 @@ def test_each_tie_rule_of_a_hard_vote(table):
     ballots = table("id int, turn int, label string", [(1, *v) for v in enumerate("dcbabac")])
     result = vote.hard_vote(ballots, ["id"], "label", ["turn"])
     assert_same_rows(result, [(1, 7, 2, 3, "a", "c", "b")])
+    assert vote.hard_vote(ballots, ["id"], "label", ["turn"], nth=9).first().nth_seen == "a"

@@ -28,7 +28,7 @@ def test_a_write_that_was_cut_short_leaves_the_old_table(spark, out_dir):
     before = stored.write(spark.range(2))
     with pytest.raises(PySparkException, match="stopped"):
         stored.write(failing_rows(spark))
-    Path(out_dir, "00000009-data").mkdir()
+    Path(out_dir, "00000009-0123abcd-data").mkdir()
     assert stored.read().count() == 2
     stored.write(spark.range(5))
     assert (stored.read().count(), before.count()) == (5, 2)
