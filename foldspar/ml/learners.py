@@ -65,7 +65,9 @@ class OneVsRest(SimpleEstimator):
 
     def _fit(self, df: DataFrame) -> OneVsRestModel:
         def fit_class(index: int) -> Model:
-            is_member = F.expr(f"double(label = {index})")
+            # Declared binary, so that a class which this fold lacks can still be fitted.
+            binary = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+            is_member = F.expr(f"double(label = {index})").alias("label", metadata=binary)
             return self.classifier.copy().fit(df.withColumn("label", is_member))
 
         count = len(class_names(df)) or int(df.agg(F.max("label")).first()[0]) + 1

@@ -16,40 +16,41 @@ from foldspar.runtime import METADATA_ROW_LIMIT, collect_bounded, measured
 # The most rows of one group that a task may hold in memory.
 GROUP_ROW_LIMIT = 50_000
 
+# The SQL of each statistic, with `{x}` for its value. `std` is the sample's. `skew` is the
+# adjusted Fisher-Pearson coefficient: null below three values, and zero without spread.
+_N = "count({x})"
+_IS_CONSTANT = "min({x}) = max({x})"
 
-def _skew(coefficient: str, deviation: str) -> str:
-    """The adjusted Fisher-Pearson coefficient: null below three values, zero without spread."""
-    n = "double(count({x}))"
-    adjusted = f"{coefficient} * sqrt({n} * ({n} - 1)) / ({n} - 2)"
-    is_flat = f"min({{x}}) = max({{x}}) OR {deviation} < 1e-9"
-    return f"CASE WHEN {n} < 3 THEN NULL WHEN {is_flat} THEN 0D ELSE {adjusted} END"
 
+def _adjusted_skew(plain_skew: str, std: str) -> str:
+    return f"""CASE WHEN {_N} < 3 THEN NULL WHEN {_IS_CONSTANT} OR {std} < 1e-9 THEN 0D
+        ELSE {plain_skew} * sqrt({_N} * ({_N} - 1D)) / ({_N} - 2) END"""
 
-# Statistics whose partial results have a fixed size. `std` is the sample's.
+
+# Statistics whose partial results have a fixed size.
 MERGEABLE = {
-    "count": "count({x})",
+    "count": _N,
     "sum": "coalesce(sum({x}), 0)",
     "min": "min({x})",
     "max": "max({x})",
     "mean": "avg({x})",
     "std": "stddev_samp({x})",
-    "skew": _skew("skewness({x})", "stddev_samp({x})"),
+    "skew": _adjusted_skew("skewness({x})", "stddev_samp({x})"),
 }
 
-_SORTED = "sort_array(collect_list({x}))"
-_SQUARES, _CUBES = (
-    "aggregate(collect_list({x}), 0D, (total, x) -> total + " + term + ")"
-    for term in (" * ".join(["(x - avg({x}))"] * power) for power in (2, 3))
-)
-_DEVIATION = f"if(count({{x}}) > 1, sqrt({_SQUARES} / (count({{x}}) - 1)), NULL)"
+_VALUES = "collect_list({x})"
+_CENTRED = "(value - avg({x}))"
+_SQUARES = f"aggregate({_VALUES}, 0D, (total, value) -> total + {_CENTRED} * {_CENTRED})"
+_CUBES = f"aggregate({_VALUES}, 0D, (total, value) -> total + {_CENTRED} * {_CENTRED} * {_CENTRED})"
+_STD = f"if({_N} > 1, sqrt({_SQUARES} / ({_N} - 1)), NULL)"
 
 # Statistics of a group that is held in memory. Of equally frequent values, `mode` is the least.
 # With the values at hand, moments are far cheaper to take from them than to update row by row.
 IN_MEMORY = MERGEABLE | {
-    "std": _DEVIATION,
-    "skew": _skew(f"sqrt(count({{x}})) * {_CUBES} / pow({_SQUARES}, 1.5)", _DEVIATION),
-    "median": f"""(double(get({_SORTED}, int((count({{x}}) - 1) div 2)))
-        + get({_SORTED}, int(count({{x}}) div 2))) / 2""",
+    "std": _STD,
+    "skew": _adjusted_skew(f"sqrt({_N}) * {_CUBES} / pow({_SQUARES}, 1.5)", _STD),
+    "median": f"""(double(get(sort_array({_VALUES}), int(({_N} - 1) div 2)))
+        + get(sort_array({_VALUES}), int({_N} div 2))) / 2""",
     "nunique": "bigint(size(collect_set({x})))",
     "mode": "mode({x}, true)",
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,19 +15,37 @@ from foldspar.runtime import fits_broadcast, reads_little
 _MIN_SUPPORT = 1e-4
 
 
-def _key_hash(keys: Sequence[str]) -> str:
+def _key_hash(keys: Iterable[str]) -> str:
     return f"xxhash64({', '.join(map(quote, keys))})"
 
 
 def _hot_key_hashes(facts: DataFrame, keys: Sequence[str], partitions: int) -> list[int]:
     """Hashes of all keys with over half a partition's fair share of rows, and of a few others.
 
-    One pass over the key columns, without a shuffle, returning at most 10,000 numbers.
+    One pass over the key columns that merges bounded summaries into at most 10,000 numbers.
     """
     hashes = facts.selectExpr(f"{_key_hash(keys)} AS key")
     return hashes.freqItems(["key"], max(0.5 / partitions, _MIN_SUPPORT)).first()[0]
 
 
+def _salted(
+    facts: DataFrame, table: DataFrame, keys: Mapping[str, str], probe: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Give `facts` a `_salt`, and `table` a row per salt in `_copy`. Ordinary keys have only 0.
+
+    The salt is the input partition: a retried task repeats it, and it parts identical rows.
+    """
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashes = _hot_key_hashes(probe, list(keys), partitions)
+    is_hot = f"IN ({', '.join(f'{value}L' for value in hashes) or 'NULL'})"
+    salt = f"if({_key_hash(keys)} {is_hot}, spark_partition_id() % {partitions}, 0)"
+    last_salt = f"if({_key_hash(keys.values())} {is_hot}, {partitions - 1}, 0)"
+    return (
+        facts.selectExpr("*", f"{salt} AS _salt"),
+        table.selectExpr("*", f"explode(sequence(0, {last_salt})) AS _copy"),
+    )
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,
@@ -44,37 +62,29 @@ def lookup(
     to `facts`; a stream needs one, such as the rows that have arrived so far. Filter the facts
     beforehand, as Spark pushes no filter past the salt.
     """
-    key_types = dict(facts.dtypes)
-    aliases = [f"_key{index}" for index in range(len(keys))]
+    types = dict(facts.dtypes)
+    aliases = {key: f"_key{index}" for index, key in enumerate(keys)}
     table = table.selectExpr(
-        *[f"try_cast({quote(k)} AS {key_types[k]}) AS {a}" for k, a in zip(keys, aliases)],
+        *[f"try_cast({quote(key)} AS {types[key]}) AS {alias}" for key, alias in aliases.items()],
         *[quote(column) for column in table.columns if column not in keys],
     )
     equals = "<=>" if match_nulls else "="
-    conditions = [f"{quote(key)} {equals} {alias}" for key, alias in zip(keys, aliases)]
+    conditions = [f"{quote(key)} {equals} {alias}" for key, alias in aliases.items()]
 
     probe = facts if probe is None else probe
     if not (probe.isStreaming or reads_little(probe) or fits_broadcast(table)):
-        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hot = ", ".join(f"{hash_}L" for hash_ in _hot_key_hashes(probe, keys, partitions))
-        if hot:
-            # The input partition is a salt that a retried task repeats, and that parts copies.
-            salt = f"if({_key_hash(keys)} IN ({hot}), spark_partition_id() % {partitions}, 0)"
-            last = f"if({_key_hash(aliases)} IN ({hot}), {partitions - 1}, 0)"
-            facts = facts.selectExpr("*", f"{salt} AS _salt")
-            table = table.selectExpr("*", f"explode(sequence(0, {last})) AS _copy")
-            conditions.append("_salt = _copy")
-    return facts.join(table, F.expr(" AND ".join(conditions)), how).drop(*aliases, "_salt", "_copy")
-
-
-def enrich(
-    facts: DataFrame, dimensions: Sequence[tuple[DataFrame, str]], probe: DataFrame | None = None
-) -> DataFrame:
+        facts, table = _salted(facts, table, aliases, probe)
+        conditions.append("_salt = _copy")
+    joined = facts.join(table, F.expr(" AND ".join(conditions)), how)
+    return joined.drop(*aliases.values(), "_salt", "_copy")
+
+
+def enrich(facts: DataFrame, dimensions: Sequence[tuple[DataFrame, str]]) -> DataFrame:
     """Add the columns of each (dimension, key), keeping every fact exactly once."""
-    probe = facts if probe is None else probe
+    enriched = facts
     for dimension, key in dimensions:
-        facts = lookup(facts, dimension, [key], probe=probe)
-    return facts
+        enriched = lookup(enriched, dimension, [key], probe=facts)
+    return enriched
 
 
 def attach_features(

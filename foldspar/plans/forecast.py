@@ -73,16 +73,16 @@ def fleet_forecast(
             clip_negative(F.col("prediction")).alias("stacked"),
         )
 
+    run = Run(work, None if rebuild else work.fingerprint(FLEET_TABLES, params))
     classes = work.stage("forecast_classes", predict_classes, FLEET_TABLES, params, rebuild)
+    run.submit_classes(classes, "gb")
     members = work.stage("forecast_members", predict_days, FLEET_TABLES, params, rebuild)
     weights = column_weights(members, _MEMBERS, "target_reg")
     rows = members.withColumn("prediction", sum(F.col(name) * weights[name] for name in _MEMBERS))
 
-    run = Run(work, None if rebuild else work.fingerprint(FLEET_TABLES, params))
     outputs = {name: name for name in _MEMBERS} | {"blend": "prediction"}
     run_concurrently(
         spark,
-        lambda: run.submit_classes(classes, "gb"),
         lambda: run.submit_days(rows, outputs),
         lambda: run.log_folds(rows, outputs, params | {"weights": weights}),
     )

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from foldspar.operators.partials import Mergeable
-from foldspar.runtime import is_local, small_table
+from foldspar.runtime import is_local, settings, small_table
 from foldspar.sources.store import KeyedTable
 
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -23,16 +24,22 @@ ROCKSDB_STATE = {
 }
 
 
-def _keep_state_off_heap(spark: SparkSession) -> None:
-    """On a cluster that names no state store, use RocksDB, as the state grows with the data."""
-    if not is_local(spark) and spark.conf.get(_STATE_STORE, None) is None:
-        for key, value in ROCKSDB_STATE.items():
-            spark.conf.set(key, value)
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """How a stream keeps its state, which is fixed when it first starts.
+
+    State grows with the data, so a cluster that names no store gets RocksDB. On one machine,
+    more state partitions than cores would only add files to every batch.
+    """
+    if is_local(spark):
+        partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        return {_PARTITIONS: str(partitions)}
+    return {} if spark.conf.get(_STATE_STORE, None) else ROCKSDB_STATE
 
 
-def _run(writer: DataStreamWriter, folder: str, every: str | None) -> None:
+def _run(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> None:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
+    with settings(spark, _state_settings(spark)):
+        query = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
@@ -41,7 +48,8 @@ def _run(writer: DataStreamWriter, folder: str, every: str | None) -> None:
 
 def append_to_table(stream: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """Append the stream's rows to the Parquet table `{folder}/table`, and return that table."""
-    _run(stream.writeStream.format("parquet").option("path", f"{folder}/table"), folder, every)
+    writer = stream.writeStream.format("parquet").option("path", f"{folder}/table")
+    _run(stream.sparkSession, writer, folder, every)
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/table")
 
 
@@ -56,8 +64,7 @@ def upsert_into_table(
             # A replayed batch is stored already, but only computing it commits its state.
             changes.write.format("noop").mode("append").save()
 
-    _keep_state_off_heap(stream.sparkSession)
-    _run(stream.writeStream.outputMode("update").foreachBatch(store), folder, every)
+    _run(table.spark, stream.writeStream.outputMode("update").foreachBatch(store), folder, every)
     return _stored_or_empty(table, like=stream)
 
 
@@ -73,7 +80,7 @@ def merge_into_table(
     def store(rows: DataFrame, batch_id: int) -> None:
         table.merge(summary.of(rows), summary.combine, str(batch_id))
 
-    _run(stream.writeStream.foreachBatch(store), folder, every)
+    _run(table.spark, stream.writeStream.foreachBatch(store), folder, every)
     return _stored_or_empty(table, like=summary.of(stream))
 
 

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from foldspar.runtime import settings
 from foldspar.sources.tables import SCHEMAS
 
 
@@ -76,22 +76,6 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark: SparkSession, conf: dict[str, str]):
-    """Change session settings for the length of a `with` block."""
-    before = {key: spark.conf.get(key, None) for key in conf}
-    for key, value in conf.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def as_if_large(spark: SparkSession):
     """Plan small tables as large ones are: no broadcasts, and several shuffle partitions."""
     conf = {

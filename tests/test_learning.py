@@ -4,14 +4,21 @@ import time
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LinearSVC, NaiveBayes
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from foldspar.ml import search
 from foldspar.ml.base import ChainModel
 from foldspar.ml.folds import cross_fit
-from foldspar.ml.learners import BoostedTrees, Forest, boosting_length, load_preset
+from foldspar.ml.learners import (
+    BoostedTrees,
+    Forest,
+    OneVsRest,
+    boosting_length,
+    load_preset,
+    with_output,
+)
 from foldspar.ml.linear import FoldMoments
 from foldspar.ml.preprocessing import TreeInput
 from foldspar.ml.selection import select_model
@@ -98,6 +105,12 @@ def test_without_a_meta_model_classifiers_average_or_vote(classes, meta_features
     assert (mean.argmax(axis=1) == rows.label)[rows.fold > 0].mean() > 0.8
 
 
+def test_one_vs_rest_scores_a_class_that_the_fit_never_saw(classes):
+    model = OneVsRest(LinearSVC(maxIter=5)).fit(classes.rows.where("y != 'mid'"))
+    scores = np.stack(with_output(classes.rows, model, "scores").select("scores").toPandas().scores)
+    assert scores.shape[1] == 3 and set(scores.argmax(axis=1)) == {0, 2}
+
+
 def test_boosting_stops_early_when_trees_no_longer_help(spark):
     noise = planted(spark, "pmod(xxhash64(id), 100)", rows=900).rows.dropna()
     assert boosting_length(BoostedTrees(trees=200, depth=3, watch_share=0.3).fit(noise)) < 10

@@ -93,7 +93,7 @@ def test_a_stack_of_deep_trees_cannot_learn_noise(spark, awkward_dir, quick):
 
 
 def test_the_kept_regression_stack_predicts_new_cars(spark, awkward_dir, quick):
-    result = JOBS["stack_regression"](spark, awkward_dir, keep_model=True, **quick)
+    result = JOBS["stack_regression"](spark, awkward_dir, **quick)
     work = Workspace(spark, awkward_dir, "stack_regression", quick["out_dir"])
     cars = JOBS["car_feature_table"](spark, awkward_dir, work.out_dir).where("split = 'test'")
     cars = with_test_classes(cars, predicted_classes(spark, awkward_dir))

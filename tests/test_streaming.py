@@ -7,12 +7,13 @@ from pyspark.errors import StreamingQueryException
 
 from foldspar.equivalent_sql import equivalent_sql
 from foldspar.ml.base import ChainModel
+from foldspar.runtime import settings
 from foldspar.sources.store import KeyedTable
 from foldspar.sources.workspace import Workspace
 from foldspar.streaming import jobs
 from foldspar.streaming.sinks import ROCKSDB_STATE
 from tests.awkward_data import awkward_rows, write_table
-from tests.helpers import assert_matches_sql, assert_same_rows, settings
+from tests.helpers import assert_matches_sql, assert_same_rows
 
 ROWS = awkward_rows()
 
