@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,48 +17,55 @@ from foldspar.runtime import METADATA_ROW_LIMIT, collect_bounded, measured
 # The most rows of one group that a task may hold in memory.
 GROUP_ROW_LIMIT = 50_000
 
-# The SQL of each statistic, with `{x}` for its value. `std` is the sample's. `skew` is the
-# adjusted Fisher-Pearson coefficient: null below three values, and zero without spread.
-_N = "count({x})"
-_IS_CONSTANT = "min({x}) = max({x})"
-
-
-def _adjusted_skew(plain_skew: str, std: str) -> str:
-    return f"""CASE WHEN {_N} < 3 THEN NULL WHEN {_IS_CONSTANT} OR {std} < 1e-9 THEN 0D
-        ELSE {plain_skew} * sqrt({_N} * ({_N} - 1D)) / ({_N} - 2) END"""
-
-
-# Statistics whose partial results have a fixed size.
-MERGEABLE = {
-    "count": _N,
+# Aggregates of `{x}` whose partial results are a few numbers. `std` is the sample's. `skew` is
+# the adjusted Fisher-Pearson coefficient: null below three values, and zero without spread.
+_MERGEABLE = {
+    "count": "count({x})",
     "sum": "coalesce(sum({x}), 0)",
     "min": "min({x})",
     "max": "max({x})",
     "mean": "avg({x})",
     "std": "stddev_samp({x})",
-    "skew": _adjusted_skew("skewness({x})", "stddev_samp({x})"),
+    "skew": """CASE WHEN count({x}) < 3 THEN NULL
+        WHEN min({x}) = max({x}) OR stddev_samp({x}) < 1e-9 THEN 0D
+        ELSE skewness({x}) * sqrt(count({x}) * (count({x}) - 1D)) / (count({x}) - 2) END""",
 }
 
-_VALUES = "collect_list({x})"
-_CENTRED = "(value - avg({x}))"
-_SQUARES = f"aggregate({_VALUES}, 0D, (total, value) -> total + {_CENTRED} * {_CENTRED})"
-_CUBES = f"aggregate({_VALUES}, 0D, (total, value) -> total + {_CENTRED} * {_CENTRED} * {_CENTRED})"
-_STD = f"if({_N} > 1, sqrt({_SQUARES} / ({_N} - 1)), NULL)"
-
-# Statistics of a group that is held in memory. Of equally frequent values, `mode` is the least.
-# With the values at hand, moments are far cheaper to take from them than to update row by row.
-IN_MEMORY = MERGEABLE | {
-    "std": _STD,
-    "skew": _adjusted_skew(f"sqrt({_N}) * {_CUBES} / pow({_SQUARES}, 1.5)", _STD),
-    "median": f"""(double(get(sort_array({_VALUES}), int(({_N} - 1) div 2)))
-        + get(sort_array({_VALUES}), int({_N} div 2))) / 2""",
+# Aggregates that hold a group's values in memory. Of equally frequent values, `mode` is the least.
+_IN_MEMORY = {
+    "sorted": "sort_array(collect_list({x}))",
     "nunique": "bigint(size(collect_set({x})))",
     "mode": "mode({x}, true)",
 }
 
+# Statistics of the sorted array `{x}`, and the intermediate columns that they build on. This is
+# about twice as fast as updating the moments of many columns row by row.
+_SORTED_STEPS = (
+    "try_divide(aggregate({x}, 0D, (total, v) -> total + v), size({x})) AS {x}_mean",
+    """sqrt(aggregate({x}, 0D, (total, v) -> total + (v - {x}_mean) * (v - {x}_mean))
+        / if(size({x}) > 1, size({x}) - 1, NULL)) AS {x}_std""",
+)
+_MIDDLE = "(double(get({x}, int((size({x}) - 1) / 2))) + get({x}, int(size({x}) / 2))) / 2"
+_FROM_SORTED = {
+    "min": "get({x}, 0)",
+    "max": "try_element_at({x}, -1)",
+    "median": _MIDDLE,
+    "approx_median": _MIDDLE,
+    "std": "{x}_std",
+    "skew": """CASE WHEN size({x}) < 3 THEN NULL
+        WHEN get({x}, 0) = try_element_at({x}, -1) OR {x}_std < 1e-9 THEN 0D
+        ELSE aggregate({x}, 0D, (total, v) -> total + (v - {x}_mean) * pow(v - {x}_mean, 2))
+            / pow({x}_std, 3) * size({x}) / (size({x}) - 1) / (size({x}) - 2) END""",
+}
+
+# `approx_median` is exact for a small group. For a large one, its rank is off by at most 0.1%.
+_SKETCHED = {"approx_median": "percentile_approx(double({x}), 0.5, 1000)"}
+
+FUNCTIONS = (*_MERGEABLE, "median", "nunique", "mode", *_SKETCHED)
+
 
 class Stat(NamedTuple):
-    """Column `name` is `function` of the SQL expression `value`, or else `default`."""
+    """Column `name` is one of the `FUNCTIONS` of the SQL expression `value`, or else `default`."""
 
     name: str
     function: str
@@ -107,12 +115,14 @@ def summarize(
     stats: Sequence[Stat],
     group_row_limit: int = GROUP_ROW_LIMIT,
 ) -> DataFrame:
-    """One row of exact statistics per group, skipping null values and null keys.
+    """One row of statistics per group, skipping null values and null keys.
 
     However many statistics there are, the rows are shuffled once. Medians, modes and distinct
     counts gather a group in memory, so groups above `group_row_limit` rows are found first and
     take a route that spreads each of them over the cluster.
     """
+    if unknown := {stat.function for stat in stats} - set(FUNCTIONS):
+        raise ValueError(f"Unknown statistics {sorted(unknown)}; there are {FUNCTIONS}.")
     require_unique([*keys, *(stat.name for stat in stats)])
     slots = {value: f"_v{i}" for i, value in enumerate(dict.fromkeys(s.value for s in stats))}
     rows = df.dropna(subset=list(keys)).selectExpr(
@@ -120,14 +130,14 @@ def summarize(
     )
     stats = [stat._replace(value=slots[stat.value]) for stat in stats]
 
-    if all(stat.function in MERGEABLE for stat in stats):
+    if all(stat.function in _MERGEABLE for stat in stats):
         result = _aggregate(rows, keys, stats)
     elif (large := _large_groups(rows, keys, group_row_limit)) is None:
         result = _small_group_stats(rows, keys, stats)
     else:
         flagged = lookup(rows, large.selectExpr("*", "true AS _large"), keys)
         result = _small_group_stats(flagged.where("_large IS NULL"), keys, stats).unionByName(
-            _large_group_stats(measured(flagged.where("_large")), keys, stats, large)
+            _large_group_stats(flagged.where("_large"), keys, stats, large)
         )
     return result.selectExpr(*map(quote, keys), *map(_with_default, stats))
 
@@ -138,7 +148,7 @@ def _with_default(stat: Stat) -> str:
 
 
 def _aggregate(
-    rows: DataFrame, keys: Sequence[str], stats: Sequence[Stat], sql: Mapping[str, str] = MERGEABLE
+    rows: DataFrame, keys: Sequence[str], stats: Sequence[Stat], sql: Mapping[str, str] = _MERGEABLE
 ) -> DataFrame:
     return rows.groupBy(*keys).agg(
         *[F.expr(f"{sql[s.function].format(x=s.value)} AS {quote(s.name)}") for s in stats]
@@ -156,16 +166,28 @@ def _large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame
 
 
 def _small_group_stats(rows: DataFrame, keys: Sequence[str], stats: Sequence[Stat]) -> DataFrame:
-    # A small group seldom has two rows in one input split, and its partial aggregates would be
-    # ten times the size of the rows themselves.
-    return _aggregate(rows.repartition(*keys), keys, stats, IN_MEMORY)
+    worth_sorting = _FROM_SORTED.keys() - {"min", "max"}
+    arrays = {s.value: f"{s.value}_sorted" for s in stats if s.function in worth_sorting}
+    derived = [stat for stat in stats if stat.value in arrays and stat.function in _FROM_SORTED]
+    direct = [stat for stat in stats if stat not in derived]
+    direct += [Stat(array, "sorted", value) for value, array in arrays.items()]
+    # The raw rows are shuffled. A small group seldom has two rows in one input split, and its
+    # partial aggregates would be several times the size of the rows.
+    groups = _aggregate(rows.repartition(*keys), keys, direct, _MERGEABLE | _IN_MEMORY)
+    for step in _SORTED_STEPS:
+        groups = groups.selectExpr("*", *[step.format(x=array) for array in arrays.values()])
+    columns = {s.name: F.expr(_FROM_SORTED[s.function].format(x=arrays[s.value])) for s in derived}
+    return groups.withColumns(columns).selectExpr(*map(quote, [*keys, *(s.name for s in stats)]))
 
 
 def _large_group_stats(
     rows: DataFrame, keys: Sequence[str], stats: Sequence[Stat], groups: DataFrame
 ) -> DataFrame:
+    one_pass = ("count", "sum", "min", "max", "mean", "approx_median")
+    if any(stat.function not in one_pass for stat in stats):
+        rows = measured(rows)
     routes = {
-        ("count", "sum", "min", "max", "mean"): _aggregate,
+        one_pass: partial(_aggregate, sql=_MERGEABLE | _SKETCHED),
         ("std", "skew"): _moment_stats,
         ("median",): _median_stats,
         ("nunique", "mode"): _frequency_stats,

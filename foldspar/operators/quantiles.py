@@ -73,17 +73,3 @@ def exact_quantiles(
     found = cumulative_counts(values, groups, "_value").groupBy(*groups).agg(quantiles)
     name = F.expr(f"array({', '.join(map(literal, columns))})[_column] AS column_name")
     return found.select(*by, name, "quantiles")
-
-
-def approximate_medians(
-    df: DataFrame, key: str, columns: Sequence[str], accuracy: int = _SKETCH_ACCURACY
-) -> DataFrame:
-    """Per non-null key: `row_count` and `{column}_median`, off by at most 1 / accuracy in rank.
-
-    One pass; a key of any size is merged from bounded per-task sketches.
-    """
-    medians = [
-        F.expr(f"percentile_approx(double({quote(c)}), 0.5, {accuracy}) AS {quote(c + '_median')}")
-        for c in columns
-    ]
-    return df.dropna(subset=[key]).groupBy(key).agg(F.count("*").alias("row_count"), *medians)

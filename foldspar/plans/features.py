@@ -20,7 +20,6 @@ from foldspar.operators.columns import drop_constant_columns
 from foldspar.operators.deep_features import Relationship, synthesize_features
 from foldspar.operators.joins import attach_features, combine_splits
 from foldspar.operators.partials import RunningStats
-from foldspar.operators.quantiles import approximate_medians
 from foldspar.plans.cleaning import all_cars, prepare_rides
 from foldspar.runtime import run_concurrently, spread
 from foldspar.sources.store import KeyedTable
@@ -144,10 +143,14 @@ def deep_features(
 
 
 def approx_car_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each car's ride count and approximate medians of the raw ride measures, in one pass."""
+    """Each car's ride count and the medians of its raw ride measures.
+
+    They are exact unless a car has too many rides to hold in memory. It then gets a one-pass
+    sketch, whose rank is off by at most 0.1%.
+    """
+    medians = column_stats(RIDE_MEASURES, ["approx_median"], "{column}_median")
     rides = read_table(spark, data_dir, "rides_info")
-    medians = approximate_medians(rides, "car_id", RIDE_MEASURES)
-    return medians.withColumnRenamed("row_count", "ride_count")
+    return summarize(rides, ["car_id"], [Stat("ride_count", "count", "1"), *medians])
 
 
 def age_bucket_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

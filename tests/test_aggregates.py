@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from foldspar.operators import impute
-from foldspar.operators.aggregate import IN_MEMORY, column_stats, summarize
+from foldspar.operators.aggregate import FUNCTIONS, column_stats, summarize
 from foldspar.operators.deep_features import Relationship, synthesize_features
 from foldspar.operators.ordering import cumulative_counts
 from foldspar.operators.quantiles import exact_quantiles
@@ -27,14 +27,21 @@ def test_statistics_are_the_same_on_every_route(table, large_plans, group_row_li
         None: [3.0],
     }
     rows = [(key, value) for key, values in groups.items() for value in values]
-    stats = column_stats(["x"], list(IN_MEMORY))
+    exact = [name for name in FUNCTIONS if name != "approx_median"]
+    stats = column_stats(["x"], exact)
     result = summarize(table("key string, x double", rows), ["key"], stats, group_row_limit)
 
-    functions = [(lambda x: x.mode().min()) if name == "mode" else name for name in IN_MEMORY]
+    functions = [(lambda x: x.mode().min()) if name == "mode" else name for name in exact]
     expected = pd.DataFrame(rows, columns=["key", "x"]).groupby("key").x.agg(functions)
     assert_same_rows(result, rows_of(expected.reset_index()))
 
 
+def test_only_a_large_group_gets_an_approximate_median(spark):
+    rows = spark.range(0, 90_004, 1, 6).selectExpr("id < 4 AS small", "id AS x")
+    medians = dict(summarize(rows, ["small"], column_stats(["x"], ["approx_median"])).collect())
+    assert medians == {True: 1.5, False: pytest.approx(45_004, abs=91)}
+
+
 def test_quantiles_stay_exact_when_large_groups_are_narrowed(spark, large_plans):
     generator = np.random.default_rng(1)
     frame = pd.DataFrame(
