@@ -2,9 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def _without_nearby_repeats(df: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch.
+
+    A streaming `dropDuplicates` merges nothing before its shuffle, so it would send all copies
+    of a hot row to one task.
+    """
+
+    # Defined here, it is shipped with the job, and executors need not have this package.
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return df.mapInArrow(distinct_rows, df.schema)
+
+
 def with_first_sightings(rows: DataFrame, members: DataFrame) -> DataFrame:
     """`rows`, plus each complete row of `members` the first time that it arrives.
 
@@ -12,4 +31,5 @@ def with_first_sightings(rows: DataFrame, members: DataFrame) -> DataFrame:
     the distinct ids. The state is an entry per key and id, spread over all partitions, where a
     set per group would grow without bound inside one of them.
     """
-    return rows.unionByName(members.dropna().dropDuplicates(), allowMissingColumns=True)
+    first_sightings = _without_nearby_repeats(members.dropna()).dropDuplicates()
+    return rows.unionByName(first_sightings, allowMissingColumns=True)
