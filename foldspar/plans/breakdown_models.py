@@ -13,7 +13,7 @@ from foldspar.functions.scores import argmax_label
 from foldspar.ml import search
 from foldspar.ml.folds import cross_fit
 from foldspar.ml.learners import load_preset, with_output
-from foldspar.ml.training_set import TrainingSet
+from foldspar.ml.training_set import TrainingSet, concurrent_fits
 from foldspar.operators.metrics import label_scores, roc_auc
 from foldspar.plans.experiment import (
     CAR_KEYS,
@@ -104,7 +104,8 @@ def tuned_breakdown_classifier(
         return scores.agg(F.avg("auc_macro")).first()[0], (rows, scores)
 
     candidates = search.sample_settings(SEARCH_SPACE, trials, seed)
-    tried = search.run_trials(spark, candidates, evaluate, parallelism=2)
+    at_once = min(2, concurrent_fits(data.rows))
+    tried = search.run_trials(spark, candidates, evaluate, parallelism=at_once)
     best = search.best_trial(tried, higher_is_better=True)
     rows, scores = best.result
     run_concurrently(

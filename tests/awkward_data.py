@@ -215,7 +215,7 @@ class _Tables:
         return [picture(path) for path in paths + strays]
 
     def documents(self):
-        texts = ["The the cat", "the, of LE \u0085la\tÉTÉ​ \x1fx ", " \n", "", None]
+        texts = ["The the cat", "the, of\u00a0LE\u2003\u0085la\tÉTÉ\u200b \x1fx ", " \n", "", None]
         return [(n, text, "en", "web", 0) for n, text in enumerate(texts)]
 
 
