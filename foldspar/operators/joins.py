@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -9,59 +10,81 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldspar.functions.names import quote
-from foldspar.runtime import fits_broadcast, reads_little
+from foldspar.runtime import fits_broadcast, reads_little, shuffle_partitions
 
 # The smallest share of rows that Spark's frequent-items summary can single out.
 _MIN_SUPPORT = 1e-4
+# Fewer rows than this are not worth a partition of their own.
+_MIN_SALT_ROWS = 100
 
 
 def _key_hash(keys: Iterable[str]) -> str:
     return f"xxhash64({', '.join(map(quote, keys))})"
 
 
-def _hot_key_hashes(facts: DataFrame, keys: Sequence[str], partitions: int) -> list[int]:
-    """Hashes of all keys with over half a partition's fair share of rows, and of a few others.
+def _one_of(expression: str, hashes: Iterable[int]) -> str:
+    return f"{expression} IN ({', '.join(f'{value}L' for value in hashes) or 'NULL'})"
 
-    One pass over the key columns that merges bounded summaries into at most 10,000 numbers.
+
+def hot_key_salts(facts: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[dict[int, int]]:
+    """For each set of key columns, the hashes of its hot keys and the salts that each needs.
+
+    A key gets one salt per half of a shuffle partition's fair share of rows, so all keys
+    together need at most four salts per partition, and an even table needs none. One pass over
+    the key columns names at most 10,000 suspects per set, and a second counts them exactly.
     """
-    hashes = facts.selectExpr(f"{_key_hash(keys)} AS key")
-    return hashes.freqItems(["key"], max(0.5 / partitions, _MIN_SUPPORT)).first()[0]
+    partitions = shuffle_partitions(facts.sparkSession)
+    support = max(0.5 / partitions, _MIN_SUPPORT)
+    names = [f"key{index}" for index in range(len(key_sets))]
+    hashes = facts.selectExpr(*map(_key_hash, key_sets)).toDF(*names)
+    suspects = hashes.freqItems(names, support).first()
+    tagged = [
+        f"named_struct('key_set', {index}, 'key', if({_one_of(name, values)}, {name}, NULL))"
+        for index, (name, values) in enumerate(zip(names, suspects))
+    ]
+    counts = hashes.selectExpr(f"inline(array({', '.join(tagged)}))").groupBy("key_set", "key")
+    counts = counts.count().collect()
+    total = sum(rows for key_set, _, rows in counts if key_set == 0)
+    rows_per_salt = max(total * support, _MIN_SALT_ROWS)
+    salts: list[dict[int, int]] = [{} for _ in key_sets]
+    for key_set, key, rows in counts:
+        if key is not None and rows > rows_per_salt:
+            salts[key_set][key] = math.ceil(rows / rows_per_salt)
+    return salts
 
 
 def _salted(
-    facts: DataFrame, table: DataFrame, keys: Mapping[str, str], probe: DataFrame
+    facts: DataFrame, table: DataFrame, keys: Mapping[str, str], salts: Mapping[int, int]
 ) -> tuple[DataFrame, DataFrame]:
     """Give `facts` a `_salt`, and `table` a row per salt in `_copy`. Ordinary keys have only 0.
 
     The salt is the input partition: a retried task repeats it, and it parts identical rows.
     """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hashes = _hot_key_hashes(probe, list(keys), partitions)
-    is_hot = f"IN ({', '.join(f'{value}L' for value in hashes) or 'NULL'})"
-    salt = f"if({_key_hash(keys)} {is_hot}, spark_partition_id() % {partitions}, 0)"
-    last_salt = f"if({_key_hash(keys.values())} {is_hot}, {partitions - 1}, 0)"
+    hottest_first = sorted(salts, key=salts.get, reverse=True)
+    by_hash = f"map({', '.join(f'{key}L, {salts[key]}' for key in hottest_first)})"
+
+    def salt_count(columns: Iterable[str]) -> str:
+        key = _key_hash(columns)
+        return f"if({_one_of(key, hottest_first)}, {by_hash}[{key}], 1)"
+
     return (
-        facts.selectExpr("*", f"{salt} AS _salt"),
-        table.selectExpr("*", f"explode(sequence(0, {last_salt})) AS _copy"),
+        facts.selectExpr("*", f"spark_partition_id() % {salt_count(keys)} AS _salt"),
+        table.selectExpr("*", f"explode(sequence(0, {salt_count(keys.values())} - 1)) AS _copy"),
     )
 
 
-def lookup(
+def _may_be_skewed(probe: DataFrame, table: DataFrame) -> bool:
+    return not (probe.isStreaming or reads_little(probe) or fits_broadcast(table))
+
+
+def _join(
     facts: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
+    salts: Mapping[int, int],
     how: str = "left",
     match_nulls: bool = False,
-    probe: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `facts` to a `table` that has one row per key; `how` is "left" or "inner".
-
-    Spark broadcasts a table within its size threshold. Otherwise both sides are shuffled, and
-    the facts of frequent keys, null included, are salted over all partitions, each of which
-    gets a copy of those keys' rows. Frequent keys are looked for in `probe`, which defaults
-    to `facts`; a stream needs one, such as the rows that have arrived so far. Filter the facts
-    beforehand, as Spark pushes no filter past the salt.
-    """
     types = dict(facts.dtypes)
     aliases = {key: f"_key{index}" for index, key in enumerate(keys)}
     table = table.selectExpr(
@@ -70,21 +93,45 @@ def lookup(
     )
     equals = "<=>" if match_nulls else "="
     conditions = [f"{quote(key)} {equals} {alias}" for key, alias in aliases.items()]
-
-    probe = facts if probe is None else probe
-    if not (probe.isStreaming or reads_little(probe) or fits_broadcast(table)):
-        facts, table = _salted(facts, table, aliases, probe)
+    if salts:
+        facts, table = _salted(facts, table, aliases, salts)
         conditions.append("_salt = _copy")
     joined = facts.join(table, F.expr(" AND ".join(conditions)), how)
     return joined.drop(*aliases.values(), "_salt", "_copy")
 
 
-def enrich(facts: DataFrame, dimensions: Sequence[tuple[DataFrame, str]]) -> DataFrame:
-    """Add the columns of each (dimension, key), keeping every fact exactly once."""
-    enriched = facts
+def lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    match_nulls: bool = False,
+    probe: DataFrame | None = None,
+) -> DataFrame:
+    """Join `facts` to a `table` that has one row per key; `how` is "left" or "inner".
+
+    Spark broadcasts a table within its size threshold. Otherwise both sides are shuffled, and
+    the facts of hot keys, null included, are salted over as many partitions as their number
+    calls for, each of which gets a copy of the key's row. Hot keys are counted in `probe`, which
+    defaults to `facts`; a stream needs one, such as the rows that have arrived so far. Filter the
+    facts beforehand, as Spark pushes no filter past a salt.
+    """
+    probe = facts if probe is None else probe
+    salts = hot_key_salts(probe, [keys])[0] if _may_be_skewed(probe, table) else {}
+    return _join(facts, table, keys, salts, how, match_nulls)
+
+
+def enrich(
+    facts: DataFrame, dimensions: Sequence[tuple[DataFrame, str]], probe: DataFrame | None = None
+) -> DataFrame:
+    """`lookup` in each (dimension, key), with the hot keys of all of them counted together."""
+    probe = facts if probe is None else probe
+    shuffled = [key for dimension, key in dimensions if _may_be_skewed(probe, dimension)]
+    found = hot_key_salts(probe, [[key] for key in shuffled]) if shuffled else []
+    salts = dict(zip(shuffled, found))
     for dimension, key in dimensions:
-        enriched = lookup(enriched, dimension, [key], probe=facts)
-    return enriched
+        facts = _join(facts, dimension, [key], salts.get(key, {}))
+    return facts
 
 
 def attach_features(
