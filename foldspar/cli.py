@@ -54,9 +54,9 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and show or store its result."""
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable] | None = None) -> None:
+    """Run the one of `jobs` that the arguments name, and show or store its result."""
+    jobs = jobs or all_jobs()
     parser = _parser(jobs)
     options = parser.parse_args(arguments)
     job, parameters = jobs[options.job], dict(options.parameters)

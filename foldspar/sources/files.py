@@ -52,14 +52,17 @@ class Location:
         modified = self._fs.getFileStatus(self._path).getModificationTime()
         return self.qualified(), content.getFileCount(), content.getLength(), modified
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file; fails if it exists."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
