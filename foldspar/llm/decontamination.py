@@ -91,13 +91,7 @@ class BenchmarkIndex:
         self.item_of, firsts, terms = map(np.concatenate, zip(*parts))
         self.offsets = firsts - words.bounds[self.item_of]
         self.space = fit_latent_space(corpus, counts, terms, svd)
-
-        # Dividing both sides by the singular values folds them into the space. Each query is
-        # scaled to score 1 with itself, which makes up for what the truncation took from it.
-        vectors = self.space.project(terms)
-        queries = vectors / self.space.singular_values**2
-        own_scores = np.maximum((queries * vectors).sum(axis=1, keepdims=True), 1e-12)
-        self.queries = (queries / own_scores).astype(np.float32)
+        self.queries = self.space.fold_in(terms)
         fill = self.space.weights.norms(terms) / self.space.weights.typical_norm
         self.floors = (rules.min_cosine * np.minimum(fill, 1)).astype(np.float32)
 
