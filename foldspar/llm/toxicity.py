@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,9 @@ from foldspar.llm.tasks import Batches, annotate, map_batches, stored, text_slic
 from foldspar.llm.words import Words
 from foldspar.runtime import collect_bounded
 
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = (4, 5, 6, 7, 8)
+# A word whose odds are this many times the least telling ones is no evidence for its stems.
+_STANDS_ALONE = 2
 _SLICE_BYTES = 2 << 20
 _SEGMENTS = "n_tokens bigint, passages array<struct<start: int, end: int, score: double>>"
 
@@ -64,9 +67,9 @@ def maximal_segments(scores: Sequence[float]) -> list[Segment]:
     return segments
 
 
-def _features(words: Words) -> np.ndarray:
-    """A row of hashes for the words, and one for their stems of each size."""
-    return np.stack([words.hashes(), *map(words.stem_hashes, _STEM_BYTES)]).view(np.int64)
+def _stems(words: Words) -> np.ndarray:
+    """A row of hashes for the words' stems of each size."""
+    return np.stack([words.stem_hashes(size) for size in _STEM_BYTES]).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -99,7 +102,7 @@ class Lexicon:
         words = Words.of(texts)
         sizes = np.diff(words.bounds)
         text_of, scores = owners(sizes), np.zeros(words.bounds[-1])
-        for features in _features(words):
+        for features in [words.hashes().view(np.int64), *_stems(words)]:
             found = pc.index_in(features, pa.array(self.features))
             tokens = np.flatnonzero(found.is_valid())
             labels = None if own_labels is None else own_labels[text_of[tokens]]
@@ -184,12 +187,16 @@ def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     return stored(families.groupBy("family", "toxic").agg(F.min("text").alias("text")))
 
 
-def _sightings(batches: Batches) -> Iterator[list]:
-    """Per slice and feature, how many toxic and clean documents have it."""
+def _sightings(batches: Batches, known_words: pa.Array | None = None) -> Iterator[list]:
+    """Per slice, the toxic and clean documents with each word, or with each other word's stems."""
     for rows, texts in text_slices(batches, _SLICE_BYTES):
         words = Words.of(texts)
-        coded = pa.array(_features(words).T.ravel()).dictionary_encode()
-        text_of = owners(np.diff(words.bounds) * (1 + len(_STEM_BYTES)))
+        text_of, features = owners(np.diff(words.bounds)), words.hashes().view(np.int64)
+        if known_words is not None:
+            others = np.flatnonzero(pc.invert(pc.is_in(features, known_words)))
+            stems = _stems(words)[:, others]
+            text_of, features = np.tile(text_of[others], len(stems)), stems.ravel()
+        coded = pa.array(features).dictionary_encode()
         pairs = np.sort(text_of << 32 | coded.indices.to_numpy())
         pairs = pairs[np.diff(pairs, prepend=-1) > 0]
         cells = 2 * (pairs & 0xFFFFFFFF) + rows["toxic"].to_numpy()[pairs >> 32]
@@ -197,18 +204,31 @@ def _sightings(batches: Batches) -> Iterator[list]:
         yield [coded.dictionary, toxic, clean]
 
 
-def _fit_lexicon(examples: DataFrame, prior: float, min_log_odds: float, size: int) -> Lexicon:
-    seen = map_batches(examples, _sightings, "feature bigint, toxic bigint, clean bigint")
+def _telling(
+    examples: DataFrame, known_words: pa.Array | None, prior: float, min_log_odds: float, size: int
+) -> tuple[pa.Table, np.ndarray]:
+    """The most telling features with their counts, and all toxic and clean sightings."""
+    ddl = "feature bigint, toxic bigint, clean bigint"
+    seen = map_batches(examples, partial(_sightings, known_words=known_words), ddl)
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("toxic", "clean")]
     counts = stored(seen.groupBy("feature").agg(*sums))
-    all_toxic, all_clean = (1 + total for total in counts.agg(*sums).first())
-    share = all_toxic / (all_toxic + all_clean)
+    totals = 1 + np.array(counts.agg(*sums).first())
+    share = float(totals[0] / totals.sum())
     # What a feature scores at best, namely with one of its clean documents left out.
     fewer = F.greatest(F.col("clean") - 1, F.lit(0))
     best = F.log((F.col("toxic") / share + prior) / (fewer / (1 - share) + prior))
-    telling = counts.where(best >= min_log_odds).orderBy(best.desc(), "feature").limit(size)
-    features, toxic, clean = (column.to_numpy() for column in telling.toArrow().columns)
+    telling = counts.withColumn("best", best).where(F.col("best") >= min_log_odds)
+    return telling.orderBy(F.desc("best"), "feature").limit(size).toArrow(), totals
+
+
+def _fit_lexicon(examples: DataFrame, prior: float, min_log_odds: float, size: int) -> Lexicon:
+    words, word_totals = _telling(examples, None, prior, min_log_odds, size)
+    alone = words.filter(pc.field("best") >= min_log_odds + math.log(_STANDS_ALONE))["feature"]
+    stems, stem_totals = _telling(examples, alone.combine_chunks(), prior, min_log_odds, size)
+    features, toxic, clean, _ = (c.to_numpy() for c in pa.concat_tables([words, stems]).columns)
+    all_toxic, all_clean = (word_totals + stem_totals).tolist()
     pooled = math.log((1 - toxic.sum() / all_toxic) / (1 - clean.sum() / all_clean))
+    share = all_toxic / (all_toxic + all_clean)
     return Lexicon(features, toxic, clean, share, prior, min_log_odds, pooled)
 
 

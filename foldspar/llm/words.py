@@ -46,9 +46,8 @@ class Words:
         return hash_ranges(self.data, self.starts, self.ends - self.starts)
 
     def stem_hashes(self, size: int) -> np.ndarray:
-        """Hashes of each word's first `size` bytes. A stem never equals a whole word."""
-        sizes = self.ends - self.starts
-        return hash_ranges(self.data, self.starts, np.minimum(sizes, size)) + (sizes > size)
+        """Hashes of each word's first `size` bytes. They never equal that of a whole word."""
+        return hash_ranges(self.data, self.starts, np.minimum(self.ends - self.starts, size)) + 1
 
     def places(self, text: int) -> tuple[np.ndarray, np.ndarray]:
         """Where the words of one text start and end in it, in code points."""
