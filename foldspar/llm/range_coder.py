@@ -65,7 +65,7 @@ class _Model:
 
     def _recount(self, history: np.ndarray) -> None:
         seen = np.bincount(history[1:].ravel(), minlength=self.alphabet)
-        shares = 8 * seen + 1
+        shares = 64 * seen + 1
         frequencies = 1 + shares * ((1 << _FREQUENCY_BITS) - self.alphabet) // shares.sum()
         self.below = bounds_of(frequencies).astype(np.int32)
         self._id_at = None
