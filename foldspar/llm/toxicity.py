@@ -180,8 +180,11 @@ def _family(texts: pa.Array) -> list:
 
 def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """Labelled texts, one per family and label, so that copies are not taken for evidence."""
-    known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id")
-    sample = known.agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL")
+    # Thinning first keeps what the limit brings together small, however many labels there are.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1)))
+    thinned = known.where(draw < 2 * max_rows).groupBy("doc_id")
+    sample = thinned.agg(F.expr("int(max(toxic)) AS toxic")).orderBy(draw, "doc_id").limit(max_rows)
     labelled = docs.select("doc_id", "text").join(F.broadcast(stored(sample)), "doc_id")
     families = annotate(labelled, _family, "family bigint", ["toxic", "text"])
     return stored(families.groupBy("family", "toxic").agg(F.min("text").alias("text")))
