@@ -128,7 +128,7 @@ class BenchmarkIndex:
                 if verdict := self._check(item, hashes[start:stop]):
                     found = *verdict, cosine, start - bounds[text], stop - 1 - bounds[text]
                     best[text][item] = max(found, best[text].get(item, found))
-        return [self._report(found, words, text) if found else [] for text, found in enumerate(best)]
+        return [self._report(own, words, text) if own else [] for text, own in enumerate(best)]
 
     def _report(self, found: dict[int, tuple], words: Words, text: int) -> list[tuple]:
         starts, ends = words.places(text)

@@ -57,7 +57,7 @@ def _set_leaf(tree: list[int], leaf: int, value: int) -> None:
 class TokenTree:
     """A text with its two trees. `stale` has the text of each leaf that awaits encoding."""
 
-    def __init__(self, text: str = "", chars: Sequence[int] = (0, 0), tokens: Sequence[int] = (0, 0)):
+    def __init__(self, text: str, chars: Sequence[int] = (0, 0), tokens: Sequence[int] = (0, 0)):
         self.text, self.chars, self.tokens = text, list(chars), list(tokens)
         self.stale: dict[int, str] = {}
 
@@ -91,7 +91,8 @@ class TokenTree:
     def _rebuild(self, first: int, stop: int, texts: list[str]) -> None:
         """Put `texts` in place of some leaves. The others keep their counts, if not empty."""
         width = len(self.chars) // 2
-        leaves = list(zip(self.chars[width:], self.tokens[width:], map(self.stale.get, range(width))))
+        pending = map(self.stale.get, range(width))
+        leaves = list(zip(self.chars[width:], self.tokens[width:], pending))
         leaves[first:stop] = [(len(text), 0, text) for text in texts]
         chars, tokens, stale = map(list, zip(*(leaf for leaf in leaves if leaf[0])))
         self.chars, self.tokens = _sums(chars), _sums(tokens)
@@ -121,7 +122,7 @@ def index_tokens(docs: DataFrame, tokenizer_path: str, leaf_chars: int = 256) ->
 
     def index(batches: Batches) -> Iterator[list]:
         for rows, texts in text_slices(batches, SLICE_BYTES):
-            trees = [TokenTree() for _ in range(rows.num_rows)]
+            trees = [TokenTree("") for _ in range(rows.num_rows)]
             for tree, text in zip(trees, texts.to_pylist()):
                 tree.edit(0, 0, text, leaf_chars)
             yield _refreshed(rows["doc_id"], trees, tokenizer)

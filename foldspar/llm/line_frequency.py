@@ -101,7 +101,8 @@ def _boilerplate(rows: DataFrame, limits: QualityLimits) -> DataFrame:
     least = min(limits.min_line_documents, limits.max_line_documents + 1)
     shared = lookup(stored(counts.where(F.col("documents") >= least)), hosts, ["host"])
     by_share = F.col("host_documents") * limits.max_line_share
-    frequent = shared.where(F.col("documents") > F.least(by_share, F.lit(limits.max_line_documents)))
+    allowed = F.least(by_share, F.lit(limits.max_line_documents))
+    frequent = shared.where(F.col("documents") > allowed)
     found = lookup(hashed, stored(frequent.select("host", "line")), ["host", "line"], "inner")
     return stored(found.groupBy(*IDENTITY).agg(F.collect_set("n").alias("removed")))
 
