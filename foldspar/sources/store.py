@@ -78,9 +78,12 @@ class VersionedFolder:
 class SnapshotTable(VersionedFolder):
     """A table that each write replaces as a whole."""
 
-    def write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(
+        self, df: DataFrame, partition_by: Sequence[str] = (), tag: str = "data"
+    ) -> DataFrame:
         """Store `df` and return the stored rows, which cuts its lineage."""
-        version = self.commit(lambda new: df.write.partitionBy(*partition_by).parquet(new.path))
+        writer = df.write.partitionBy(*partition_by)
+        version = self.commit(lambda new: writer.parquet(new.path), tag)
         stored = self.spark.read.schema(df.schema).parquet(version.path)
         return stored.select(*df.columns) if partition_by else stored
 

@@ -17,25 +17,30 @@ from foldspar.sources.files import Location
 from foldspar.sources.run_log import RunLog
 from foldspar.sources.store import SnapshotTable, VersionedFolder
 from foldspar.sources.submissions import SubmissionFolder
-from foldspar.sources.tables import SCHEMAS, read_table, table_path
+from foldspar.sources.tables import read_table, table_path
 
 M = TypeVar("M", bound=MLReadable)
 
 log = logging.getLogger(__name__)
 
 
+def _short_hash(value: object) -> str:
+    return hashlib.sha256(json.dumps(value, sort_keys=True).encode()).hexdigest()[:16]
+
+
 class Workspace:
     """One job's view of a data folder and an output folder.
 
     The job writes below `{out_dir}/{job}`, and all jobs share the reusable results in
-    `{out_dir}/stages`. Without `out_dir`, each state of the data folder gets its own output
-    folder under `spark.checkpoint.dir`, so a restart finds its earlier work.
+    `{out_dir}/stages`. Without `out_dir`, each data folder gets its own output folder under
+    `spark.checkpoint.dir`, where a later run finds the earlier work even if files have been added.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, job: str, out_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.out_dir = out_dir or f"{shared_dir(spark)}/foldspar/{self.fingerprint(list(SCHEMAS))}"
+        default_name = _short_hash(Location(spark, data_dir).qualified())
+        self.out_dir = out_dir or f"{shared_dir(spark)}/foldspar/{default_name}"
         self.folder = f"{self.out_dir}/{job}"
         log.info("%s keeps its outputs in %s", job, self.folder)
 
@@ -45,8 +50,7 @@ class Workspace:
     def fingerprint(self, tables: Sequence[str], params: Mapping | None = None) -> str:
         """A short name that changes with the tables' files or the parameters."""
         inputs = [Location(self.spark, table_path(self.data_dir, t)).signature() for t in tables]
-        text = json.dumps([inputs, params], sort_keys=True)
-        return hashlib.sha256(text.encode()).hexdigest()[:16]
+        return _short_hash([inputs, params])
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"

@@ -96,7 +96,11 @@ def stream_host_counts(
 
 
 def stream_score_cars(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    preset: str = "main",
 ) -> DataFrame:
     """Append a prediction of days until breakdown for each arriving starter car.
 
@@ -108,7 +112,7 @@ def stream_score_cars(
         labelled = work.input("starter_cars").where("target_reg IS NOT NULL")
         encoder = TreeInput(labelled.drop("car_id", *TARGETS).columns)
         data = training_set(labelled, ["car_id"], "target_reg", encoder)
-        forest = load_preset("main")["forest"].fit(data.rows)
+        forest = load_preset(preset)["forest"].fit(data.rows)
         work.save_model("model", ChainModel([data.encoder, forest]))
     cars = stream_table(spark, data_dir, "starter_cars")
     scored = work.load_model("model", ChainModel).transform(cars)

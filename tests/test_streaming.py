@@ -34,11 +34,13 @@ def arrive(spark, tmp_path):
         (jobs.stream_fold_scores, "reg_predictions"),
     ],
 )
-def test_a_restart_picks_up_only_the_new_files(spark, tmp_path, out_dir, arrive, job, source):
+def test_a_restart_picks_up_only_the_new_files(spark, tmp_path, arrive, job, source):
     for half in (1, 0):
         arrive(source, half)
-        job(spark, str(tmp_path), out_dir)
-    result = job(spark, str(tmp_path), out_dir)
+        job(spark, str(tmp_path))
+    result = job(spark, str(tmp_path))
+    progress = Path(Workspace(spark, str(tmp_path), job.__name__).path("progress"))
+    assert len(list(progress.glob("commits/[0-9]"))) == 2
     assert_matches_sql(result, str(tmp_path), equivalent_sql(job.__name__))
 
 
@@ -63,11 +65,16 @@ def test_a_stop_within_a_batch_loses_and_doubles_nothing(
     assert_matches_sql(result, str(tmp_path), equivalent_sql("stream_host_counts"))
 
 
-def test_later_cars_are_scored_by_the_saved_model(spark, tmp_path, out_dir, arrive):
+def test_streamed_predictions_are_accurate(spark, medium_dir, out_dir):
+    rows = jobs.stream_score_cars(spark, medium_dir, out_dir).toPandas()
+    assert ((rows.prediction - rows.target_reg) ** 2).mean() ** 0.5 < 0.6 * rows.target_reg.std()
+
+
+def test_later_cars_are_scored_by_the_saved_model(spark, tmp_path, arrive):
     for half in (0, 1):
         arrive("starter_cars", half)
-        result = jobs.stream_score_cars(spark, str(tmp_path), out_dir)
-    work = Workspace(spark, str(tmp_path), "stream_score_cars", out_dir)
+        result = jobs.stream_score_cars(spark, str(tmp_path))
+    work = Workspace(spark, str(tmp_path), "stream_score_cars")
     assert len(list(Path(work.path("model")).iterdir())) == 1
     in_batch = work.load_model("model", ChainModel).transform(work.input("starter_cars"))
     assert_same_rows(result, in_batch.selectExpr("car_id", "target_reg", "greatest(prediction, 0)"))
