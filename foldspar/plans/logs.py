@@ -50,10 +50,10 @@ def fold_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_log_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Log the stored regression runs under the next free numbers, and return the new records.
+    """Log the stored regression runs under the next free numbers, and return their records.
 
-    Each learner gets a record per fold and a summary as fold 0. Running the job again on the
-    same predictions appends nothing.
+    Each learner gets a record per fold and a summary as fold 0. A run that is in the log keeps its
+    number and its records, so a later call appends only the runs, learners and folds that are new.
     """
     work = Workspace(spark, data_dir, "run_log_append", out_dir)
     log, metrics = work.run_log, ["rmse", "mae"]
@@ -63,8 +63,12 @@ def run_log_append(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         lambda: highest_run_numbers(work.input("run_logs")).agg(F.max("highest_num")).first()[0],
         log.highest_number,
     )
-    records = with_summary_fold(scores.withColumnRenamed("learner", "mdl"), ["run", "mdl"], metrics)
-    numbered = LabelEncoder("run", "num").fit(scores).transform(records)
-    numbered = numbered.withColumn("num", F.col("num") + max(in_files or 0, in_table) + 1)
-    appended = log.append(numbered, metrics, work.fingerprint(["reg_predictions", "car_train"]))
-    return appended.select("num", "mdl", "fold", "run", "scored", *[f"scores.{m}" for m in metrics])
+    keys, logged = ["run", "mdl", "fold"], log.entries()
+    records = with_summary_fold(scores.withColumnRenamed("learner", "mdl"), keys[:2], metrics)
+    known = logged.select("run", "num").distinct()
+    fresh = LabelEncoder("run", "num").fit(scores.join(known, "run", "left_anti")).mapping
+    fresh = fresh.withColumn("num", F.col("num") + max(in_files or 0, in_table) + 1)
+    new = records.join(logged, keys, "left_anti").join(known.unionByName(fresh), "run")
+    log.append(new, metrics, work.fingerprint(["reg_predictions", "car_train"]))
+    current = log.read().join(records, keys, "left_semi")
+    return current.select("num", "mdl", "fold", "run", "scored", *[f"scores.{m}" for m in metrics])

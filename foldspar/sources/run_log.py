@@ -98,6 +98,11 @@ class RunLog:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def entries(self) -> DataFrame:
+        """The `num`, `mdl`, `fold` and `run` of every record; none for a log that is absent."""
+        empty = small_table(self.table.spark, [], "num bigint, mdl string, fold int, run bigint")
+        return self.read().select(*empty.columns) if self.table.exists() else empty
+
     def highest_number(self) -> int:
         """The highest run number so far, 0 for a log that is absent or empty."""
         return (self.table.exists() and self.read().agg(F.max("num")).first()[0]) or 0
