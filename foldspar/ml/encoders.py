@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame
 
 from foldspar.functions.names import column_label, literal, quote
 from foldspar.ml.base import SavableModel, SimpleEstimator
-from foldspar.operators.aggregate import Stat, column_stats, distinct_values, pivoted, summarize
+from foldspar.operators.aggregate import (
+    Stat,
+    category_conditions,
+    column_stats,
+    distinct_values,
+    pivoted,
+    summarize,
+)
 from foldspar.operators.columns import column_ranges
 from foldspar.operators.joins import lookup
 from foldspar.operators.ordering import with_position
@@ -89,10 +96,7 @@ class ClassStatsEncoder(SimpleEstimator):
         if self.with_counts:
             stats.append(Stat("count_tenc", "count", "1"))
         cells = measured(summarize(df, [self.group, self.label], stats))
-        classes = {
-            column_label(value): f"{quote(self.label)} = {literal(value)}"
-            for value in distinct_values(cells, self.label)
-        }
+        classes = category_conditions(self.label, distinct_values(cells, self.label))
         picks = pivoted([Stat(stat.name, "max", quote(stat.name)) for stat in stats], classes)
         table = summarize(cells, [self.group], picks) if picks else cells.select(self.group)
         ranges = column_ranges(table, [pick.name for pick in picks])

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldspar.functions.names import double_array, literal, quote, require_unique
+from foldspar.functions.names import column_label, double_array, literal, quote, require_unique
 from foldspar.operators.joins import attach_features, lookup
 from foldspar.operators.quantiles import exact_quantiles
 from foldspar.runtime import METADATA_ROW_LIMIT, collect_bounded, measured
@@ -94,13 +94,12 @@ def pivoted(stats: Sequence[Stat], conditions: Mapping[str, str]) -> list[Stat]:
 
 
 def category_conditions(
-    column: str, categories: Sequence[str], rest: str | None = None
+    column: str, categories: Sequence[str], reserved: Sequence[str] = ()
 ) -> dict[str, str]:
-    """A condition per category for `pivoted`, and one labelled `rest` for all other values."""
-    conditions = {category: f"{quote(column)} = {literal(category)}" for category in categories}
-    if rest:
-        conditions[rest] = f"{quote(column)} NOT IN ({', '.join(map(literal, categories))})"
-    return conditions
+    """A condition per category for `pivoted`, under labels that differ from the `reserved` ones."""
+    labels = [column_label(f"{value}." if value in reserved else value) for value in categories]
+    require_unique(labels)
+    return dict(zip(labels, (f"{quote(column)} = {literal(value)}" for value in categories)))
 
 
 def distinct_values(df: DataFrame, column: str, limit: int = 1_000) -> list:

@@ -13,6 +13,7 @@ from foldspar.operators.aggregate import (
     Stat,
     category_conditions,
     column_stats,
+    distinct_values,
     pivoted,
     summarize,
 )
@@ -21,14 +22,13 @@ from foldspar.operators.deep_features import Relationship, synthesize_features
 from foldspar.operators.joins import attach_features, combine_splits
 from foldspar.operators.partials import RunningStats
 from foldspar.plans.cleaning import all_cars, prepare_rides
-from foldspar.runtime import run_concurrently, spread
+from foldspar.runtime import run_concurrently, small_table, spread
 from foldspar.sources.store import KeyedTable
 from foldspar.sources.tables import (
     FLEET_TABLES,
     REPAIR_MEASURES,
     RIDE_MEASURES,
     USER_MEASURES,
-    WORK_TYPES,
     read_table,
 )
 from foldspar.sources.workspace import Workspace
@@ -46,6 +46,8 @@ __all__ = [
 # Upper ends, included, of all age groups but the oldest.
 AGE_EDGES = (18, 25, 35, 45, 55, 65)
 RIDE_FUNCTIONS = ("max", "median", "min", "std", "skew", "sum")
+# Every work type adds seven columns.
+MAX_WORK_TYPES = 300
 
 _REPAIR_TOTALS = RunningStats(
     ["car_id", "work_type"], {"repair_count": "*", "worker_count": "worker_id"}, REPAIR_MEASURES
@@ -65,14 +67,23 @@ def car_ride_stats(
 
 
 def car_repair_stats(
-    spark: SparkSession, data_dir: str, work_types: Sequence[str] = WORK_TYPES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    work_types: Sequence[str] | None = None,
 ) -> DataFrame:
     """Per car with repairs: its workers, its usual work, and damage and hours per work type.
 
-    Misspelled and rare work types are pooled as "other", so typing errors add no columns. The
-    counts are of the repairs that name a worker.
+    Every work type that occurs gets its own columns, and over `MAX_WORK_TYPES` are an error. The
+    list is saved as `work_types`; pass it to give later cars the same columns. The counts are of
+    the repairs that name a worker.
     """
-    per_type = category_conditions("work_type", work_types, rest="other")
+    work = Workspace(spark, data_dir, "car_repair_stats", out_dir)
+    repairs = work.input("fix_info")
+    if work_types is None:
+        work_types = distinct_values(repairs, "work_type", MAX_WORK_TYPES)
+        work.save("work_types", small_table(spark, zip(work_types), "work_type string").coalesce(1))
+    per_type = category_conditions("work_type", work_types, reserved=["total"])
     stats = [
         *column_stats(["worker_id", "work_type"], ["nunique"], "{function}_{column}"),
         Stat("mode_work_type", "mode", "work_type"),
@@ -80,16 +91,20 @@ def car_repair_stats(
         *pivoted([Stat("count", "count", "worker_id")], per_type),
         Stat("total_count", "count", "if(work_type IS NULL, NULL, worker_id)"),
     ]
-    return summarize(read_table(spark, data_dir, "fix_info"), ["car_id"], stats)
+    return summarize(repairs, ["car_id"], stats)
 
 
 def car_feature_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rebuild: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rebuild: bool = False,
+    work_types: Sequence[str] | None = None,
 ) -> DataFrame:
     """The hand-made feature table: train and test cars with their ride and repair statistics.
 
-    Test cars have null targets, and a car without rides or repairs has nulls in that block. The
-    columns never depend on the data. The table is stored, and reused by every model job.
+    Test cars have null targets, and a car without rides or repairs has nulls in that block.
+    `work_types` is as in `car_repair_stats`. The table is stored, and reused by every model job.
     """
     work = Workspace(spark, data_dir, "car_feature_table", out_dir)
 
@@ -97,12 +112,12 @@ def car_feature_table(
         blocks = run_concurrently(
             spark,
             lambda: car_ride_stats(spark, data_dir, work.out_dir, rebuild),
-            lambda: car_repair_stats(spark, data_dir),
+            lambda: car_repair_stats(spark, data_dir, work.out_dir, work_types),
         )
         cars = combine_splits(work.input("car_train"), work.input("car_test"))
         return attach_features(cars, blocks, ["car_id"])
 
-    return work.stage("car_features", build, FLEET_TABLES, rebuild=rebuild)
+    return work.stage("car_features", build, FLEET_TABLES, {"work_types": work_types}, rebuild)
 
 
 def deep_features(
@@ -175,11 +190,19 @@ def apply_repair_delivery(repairs: DataFrame, path: str, delivery: str) -> DataF
     return _REPAIR_TOTALS.finish(current, carry=["change"])
 
 
-def refresh_repair_stats(spark: SparkSession, delivery_dir: str, out_dir: str) -> DataFrame:
+def _content_id(df: DataFrame) -> str:
+    """A name that depends on a table's rows, and on neither their order nor their files."""
+    total = "coalesce(sum(CAST(xxhash64(to_json(struct(*))) AS decimal(38))), 0)"
+    return "_".join(map(str, df.selectExpr("count(*)", total).first()))
+
+
+def refresh_repair_stats(
+    spark: SparkSession, delivery_dir: str, out_dir: str, delivery: str | None = None
+) -> DataFrame:
     """Apply the `fix_info` table in `delivery_dir` to the repair statistics kept in `out_dir`.
 
-    A delivery is known by its files, so running the job twice on one folder changes nothing.
+    Unless it is named, a `delivery` is known by its rows, so sending them again changes nothing.
     """
     work = Workspace(spark, delivery_dir, "refresh_repair_stats", out_dir)
-    delivery = work.fingerprint(["fix_info"])
-    return apply_repair_delivery(work.input("fix_info"), work.path("table"), delivery)
+    repairs = work.input("fix_info")
+    return apply_repair_delivery(repairs, work.path("table"), delivery or _content_id(repairs))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 BREAKDOWN_CLASSES = ("battery", "brakes", "cooling", "gearbox", "ignition", "steering")
 CLASS_SCORES = {name: f"{name}_proba" for name in BREAKDOWN_CLASSES}
 LEARNERS = ("cb", "et", "lg", "rf", "xb")
-WORK_TYPES = ("bodywork", "cleaning", "inspection", "mechanical", "relocation", "tyres")
 TARGETS = ("target_reg", "target_class")
 CAR_CATEGORIES = ("model", "car_type", "fuel_type")
 CAR_NUMBERS = ("car_rating", "year_to_start", "riders", "year_to_work")

@@ -14,7 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from foldspar.sources.run_log import FIELDS
-from foldspar.sources.tables import BREAKDOWN_CLASSES, LEARNERS, SCHEMAS, WORK_TYPES
+from foldspar.sources.tables import BREAKDOWN_CLASSES, LEARNERS, SCHEMAS
+
+WORK_TYPES = ("bodywork", "cleaning", "inspection", "mechanical", "relocation", "tyres")
 
 MODELS = [
     "Korvane",

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from foldspar import runtime
 from foldspar.plans.cleaning import prepare_rides
-from foldspar.plans.features import refresh_repair_stats
+from foldspar.plans.features import MAX_WORK_TYPES, car_repair_stats, refresh_repair_stats
 from foldspar.plans.traffic import approx_host_users
 from foldspar.sources.store import AppendTable, KeyedTable, SnapshotTable
 from foldspar.sources.workspace import Workspace
@@ -107,18 +107,34 @@ def test_repair_deliveries_update_only_what_they_touch(spark, tmp_path, out_dir)
     history = deliver("history", ("a", None), ("b", 2.0), (None, 1.0))
     assert_same_rows(history, [("a", 1, 0, 0, "inserted"), ("b", 1, 2, 2, "inserted")])
     expected = [("a", 3, 4, 5, "updated"), ("b", 1, 2, 2, "unchanged"), ("c", 1, 1, 1, "inserted")]
-    for _ in range(2):
-        assert_same_rows(deliver("march", ("a", 4.0), ("a", 6.0), ("c", 1.0)), expected)
+    march = [("a", 4.0), ("a", 6.0), ("c", 1.0)]
+    for name, repairs in [("march", march), ("march", march), ("sent again", march[::-1])]:
+        assert_same_rows(deliver(name, *repairs), expected)
+
+
+def test_work_types_are_learned_and_kept_for_later_cars(spark, tmp_path, out_dir):
+    def stats(name, kinds, **options):
+        write_table(tmp_path / name, "fix_info", [("a", "w", None, k, 1.0, 2.0) for k in kinds])
+        return car_repair_stats(spark, str(tmp_path / name), out_dir, **options).first().asDict()
+
+    first = stats("first", ["sails", "sails", "Sails", "total"])
+    counts = {name: value for name, value in first.items() if name.endswith("_count")}
+    assert (counts["sails_count"], counts["total_count"], len(counts)) == (2, 4, 4)
+    kept = Workspace(spark, str(tmp_path), "car_repair_stats", out_dir).load("work_types")
+    later = stats("later", ["hull"], work_types=[kind for (kind,) in kept.collect()])
+    assert list(later) == list(first) and later["sails_count"] == 0
+    with pytest.raises(ValueError, match="values of work_type"):
+        stats("many", map(str, range(MAX_WORK_TYPES + 1)))
 
 
-def test_later_shards_merge_into_the_stored_sketches(spark, tmp_path, out_dir):
+def test_later_shards_merge_into_the_stored_sketches(spark, tmp_path):
     write_table(tmp_path, "host_counts", [(1, "h", 1, 5, list(range(60_000)))], "first")
-    approx_host_users(spark, str(tmp_path), out_dir)
+    approx_host_users(spark, str(tmp_path))
     # Made-up garbage in place of the first shard shows that it is not read again.
     (tmp_path / "host_counts.parquet" / "first.parquet").write_text("unreadable")
     write_table(tmp_path, "host_counts", [(2, "h", 2, 5, list(range(40_000, 100_000)))], "second")
     for _ in range(2):
-        merged = approx_host_users(spark, str(tmp_path), out_dir).first()
+        merged = approx_host_users(spark, str(tmp_path)).first()
         assert merged.request_count == 10
         assert merged.user_estimate == pytest.approx(100_000, rel=0.03)
 
