@@ -6,12 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.ml import Model
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldspar.functions.names import quote
 from foldspar.functions.scores import argmax_label
-from foldspar.ml.base import SavableModel
+from foldspar.ml.base import SavableModel, SimpleEstimator
 from foldspar.ml.learners import with_output
 
 _NEIGHBOURS = {"before2": -2, "before": -1, "after": 1, "after2": 2}
@@ -59,16 +59,34 @@ def tokens_in_context(sentences: DataFrame) -> DataFrame:
     )
 
 
+def _clue_hashes() -> Column:
+    return F.array(*[F.expr(f"xxhash64({at}, {clue})") for at, clue in enumerate(_CLUES)])
+
+
 @dataclass(eq=False)
 class ContextFeatures(SavableModel):
-    """Adds `features`: the token's clues hashed into a size that is independent of the corpus."""
+    """Adds `features`: the token's clues hashed into `size` slots."""
 
-    size: int = 1 << 15
+    size: int
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        clues = ", ".join(f"xxhash64({at}, {clue})" for at, clue in enumerate(_CLUES))
         hasher = HashingTF(inputCol="_clues", outputCol="features", numFeatures=self.size)
-        return hasher.transform(df.withColumn("_clues", F.expr(f"array({clues})"))).drop("_clues")
+        return hasher.transform(df.withColumn("_clues", _clue_hashes())).drop("_clues")
+
+
+@dataclass(eq=False)
+class ContextEncoder(SimpleEstimator):
+    """Sizes `ContextFeatures` by the corpus, so that clues collide no more as it grows.
+
+    A model holds a number per slot and tag, which is what `max_slots` bounds.
+    """
+
+    slots_per_clue: int = 4
+    max_slots: int = 1 << 23
+
+    def _fit(self, df: DataFrame) -> ContextFeatures:
+        clues = df.select(F.explode(_clue_hashes())).agg(F.approx_count_distinct("col")).first()[0]
+        return ContextFeatures(min(self.slots_per_clue * max(clues, 1), self.max_slots))
 
 
 @dataclass(eq=False)

@@ -20,6 +20,8 @@ from foldspar.operators.metrics import regression_scores
 
 # Errors and relative spreads below this are what averaging equal numbers can leave behind.
 _ROUNDING_ERROR = "1e-13"
+# Each further member doubles the number of subsets.
+_MAX_SUBSET_MEMBERS = 10
 
 
 def source_values(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -122,6 +124,8 @@ def subset_errors(
     One aggregation scores all subsets, each over the `scored` rows where all its members have
     a value. `members` names a subset as `a+b`.
     """
+    if len(members) > _MAX_SUBSET_MEMBERS:
+        raise ValueError(f"Cannot score all subsets of more than {_MAX_SUBSET_MEMBERS} members.")
 
     def record(subset: Sequence[str]) -> str:
         error = f"(({' + '.join(map(quote, subset))}) / {len(subset)} - {quote(target)})"

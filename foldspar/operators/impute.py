@@ -73,6 +73,7 @@ def fill_from_groups(
     """Fill nulls from group means of the original values. Without an estimate a null stays.
 
     Only the rows that have a gap are joined to the means; all others pass through unshuffled.
+    `df` is read three times, so store it first if it is dear to compute.
     """
     means = {name: value for fill in fills for name, value in fill.means.items()}
     estimates = group_means(df, levels, means)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldspar.functions.names import literal, quote
@@ -101,7 +101,8 @@ def _with_entries(tokens: DataFrame, entries: DataFrame, key: str, probe: DataFr
     """Left-join vocabulary `entries`, which have a `_common` flag, on `key`.
 
     A few words make up nearly all of a text. Broadcasting those means that even with a
-    vocabulary of any size, only the rare tokens are shuffled.
+    vocabulary of any size, only the rare tokens are shuffled. The tokens are stored before they
+    are parted, so that they are computed once.
     """
     if fits_broadcast(entries):
         return lookup(tokens, entries.drop("_common"), [key])
@@ -109,7 +110,7 @@ def _with_entries(tokens: DataFrame, entries: DataFrame, key: str, probe: DataFr
     joined = lookup(tokens, measured(common), [key], probe=probe)
     if rare.isEmpty():
         return joined
-    (value,) = rare.drop(key).columns
+    joined, (value,) = measured(joined), rare.drop(key).columns
     others = lookup(joined.where(F.isnull(quote(value))).drop(value), rare, [key])
     return joined.dropna(subset=[value]).unionByName(others)
 
@@ -131,6 +132,12 @@ def encode_tokens(
     return encoded
 
 
+def spelling(kind: str, rule: VocabularyRule) -> Column:
+    """What `{kind}_id` decodes to in a row of `encode_tokens`, which needs no second join."""
+    is_unknown = F.col(f"{kind}_id") == rule.unknown_id
+    return F.when(is_unknown, rule.specials[rule.unknown_id]).otherwise(F.col(kind))
+
+
 def decode_tokens(tokens: DataFrame, vocabulary: DataFrame, kind: str, name: str) -> DataFrame:
     """Add column `name`, the token that `{kind}_id` stands for."""
     return _with_entries(tokens, _entries(vocabulary, kind, name), f"{kind}_id", tokens)

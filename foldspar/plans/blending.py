@@ -16,7 +16,7 @@ from foldspar.functions.scores import without_noise
 from foldspar.operators import blend
 from foldspar.operators.joins import lookup
 from foldspar.operators.ranks import with_ranks
-from foldspar.runtime import checkpoint, collect_bounded, small_table
+from foldspar.runtime import checkpoint, collect_bounded, measured_if_large, small_table
 from foldspar.sources.submissions import SOURCE
 from foldspar.sources.tables import LEARNERS, read_table
 from foldspar.sources.workspace import Workspace
@@ -114,6 +114,7 @@ def weighted_blend(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     work = Workspace(spark, data_dir, "weighted_blend", out_dir)
     values = blend.source_values(work.input("reg_predictions"), [*_RUN_LEARNER, "car_id"])
+    values = measured_if_large(values)
     errors = _errors(values, data_dir, _RUN_LEARNER)
     members = work.save("members", blend.inverse_error_weights(errors, by=["run"]))
     blended = blend.weighted_sum(values, members, _RUN_CAR, _RUN_LEARNER)
@@ -138,7 +139,7 @@ def blend_subset_ranking(
 def best_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, learner and test car: the best fold model's value beside the mean of all folds."""
     predictions = read_table(spark, data_dir, "reg_predictions")
-    values = blend.source_values(predictions, [*SOURCE, "car_id"])
+    values = measured_if_large(blend.source_values(predictions, [*SOURCE, "car_id"]))
     # Errors are compared to twelve decimals, so that rounding error cannot break a tie.
     lowest = F.expr("min(struct(round(rmse, 12), fold, rmse)) AS best")
     winners = _errors(values, data_dir, SOURCE).groupBy(*_RUN_LEARNER).agg(lowest)

@@ -11,8 +11,8 @@ from foldspar.functions.dates import date_text, minute_text, repaired_date
 from foldspar.functions.names import literal, quote
 from foldspar.functions.text import contains_lookalike, lookalike_key
 from foldspar.operators.impute import GroupFill, by_mean, by_mean_or_ratio, fill_from_groups
-from foldspar.operators.joins import enrich, lookup, prefer_first, union_tables
-from foldspar.runtime import map_concurrently, spread
+from foldspar.operators.joins import enrich, prefer_first, union_tables
+from foldspar.runtime import fits_broadcast, map_concurrently, measured, spread
 from foldspar.sources.csv_files import read_csv
 from foldspar.sources.tables import FLEET_TABLES, SCHEMAS, read_table, table_path
 from foldspar.sources.workspace import Workspace
@@ -33,7 +33,7 @@ NO_ACCIDENT = -1.0
 
 
 def import_fleet_csv(
-    spark: SparkSession, csv_dir: str, out_dir: str, multi_line: bool = True
+    spark: SparkSession, csv_dir: str, out_dir: str, multi_line: bool | None = None
 ) -> DataFrame:
     """Turn the five fleet files `{csv_dir}/{table}.csv` into a new data folder for the other jobs.
 
@@ -81,14 +81,13 @@ def enrich_rides(
 
     Without fills the rides may be a stream; `probe` is then as in `lookup`.
     """
-    probe = rides if probe is None else probe
-    rides = lookup(rides, cars, ["car_id"], probe=probe)
-    if fills:
-        # Filling needs none of the users' columns, so it comes before they widen the rows.
-        rides = fill_from_groups(rides, FILL_LEVELS, fills)
     users = users.withColumn("first_ride_date", date_text("first_ride_date"))
     users = users.fillna({"user_time_accident": NO_ACCIDENT})
-    rides = lookup(rides, users, ["user_id"], probe=probe)
+    rides = enrich(rides, [(cars, "car_id"), (users, "user_id")], probe)
+    if fills:
+        # Filling reads its input three times, so joins that shuffle the rides are stored first.
+        is_cheap = fits_broadcast(cars) and fits_broadcast(users)
+        rides = fill_from_groups(rides if is_cheap else measured(rides), FILL_LEVELS, fills)
     return rides.withColumn("ride_date", date_text("ride_date"))
 
 

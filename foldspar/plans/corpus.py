@@ -12,7 +12,7 @@ from foldspar import DEFAULT_SEED
 from foldspar.functions.names import literal
 from foldspar.ml.learners import with_output
 from foldspar.ml.search import best_trial, run_trials, trials_table
-from foldspar.ml.tagger import ContextFeatures, Tagger, tokens_in_context
+from foldspar.ml.tagger import ContextEncoder, Tagger, tokens_in_context
 from foldspar.ml.training_set import class_label
 from foldspar.operators import sequences
 from foldspar.operators.aggregate import distinct_values
@@ -104,7 +104,7 @@ def encode_and_pad_sequences(
     batched = sequences.assign_batches(ordered, batch_size)
     tokens = sequences.flatten_tokens(batched, keep_empty=True)
     encoded = sequences.encode_tokens(tokens, vocabulary, rules)
-    decoded = sequences.decode_tokens(encoded, vocabulary, "word", "spelling")
+    decoded = encoded.withColumn("spelling", sequences.spelling("word", rules["word"]))
     arrays = {"word_ids": "word_id", "decoded": "spelling"}
     gathered = sequences.gather_tokens(decoded, ["batch", "sent_id"], arrays)
     padded = sequences.pad_batches(gathered, ["batch"], "sent_id", ["word_ids"])
@@ -182,6 +182,8 @@ def context_tagger(
     data_dir: str,
     out_dir: str | None = None,
     smoothings: Sequence[float] = (0.01, 0.1),
+    slots_per_clue: int = ContextEncoder.slots_per_clue,
+    max_slots: int = ContextEncoder.max_slots,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Tag every token from its word and the two words on either side.
@@ -194,7 +196,7 @@ def context_tagger(
     sentences = random_split(work.input("tagged_sentences"), "sent_id", TRAIN_VALID_TEST, seed)
     tokens = tokens_in_context(spread(sentences, task_bytes=64 << 10)).where("tag IS NOT NULL")
     tags = distinct_values(sequences.flatten_tokens(sentences.where("split = 'train'")), "tag")
-    encoder = ContextFeatures()
+    encoder = ContextEncoder(slots_per_clue, max_slots).fit(tokens.where("split = 'train'"))
     rows = encoder.transform(tokens).select("split", "features", class_label("tag", tags))
 
     def evaluate(settings: dict) -> tuple[float | None, Tagger]:

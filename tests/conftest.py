@@ -7,7 +7,7 @@ import pytest
 
 from foldspar.runtime import get_session, small_table
 from tests.awkward_data import awkward_rows, write_table
-from tests.helpers import as_if_large
+from tests.helpers import as_if_large, physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -24,14 +24,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -58,3 +64,20 @@ def large_plans(spark):
     """Runs the test on the plans that large tables get."""
     with as_if_large(spark):
         yield
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch) -> list[str]:
+    """Gathers the physical plan of everything that the test writes or checkpoints."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(method):
+        def record(df, *arguments):
+            plans.append(physical_plan(df))
+            return method(df, *arguments)
+
+        return record
+
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    monkeypatch.setattr(frame, "checkpoint", recording(frame.checkpoint))
+    return plans

@@ -12,7 +12,7 @@ from foldspar.plans import corpus
 from foldspar.sources.tables import SCHEMAS
 from foldspar.sources.workspace import Workspace
 from tests.awkward_data import awkward_rows
-from tests.helpers import assert_matches_sql, assert_same_rows
+from tests.helpers import assert_matches_sql, assert_same_rows, physical_plan
 
 SENTENCES = {
     sent_id: [(t["word"].lower(), t["tag"]) for t in tokens if t and None not in t.values()]
@@ -51,10 +51,32 @@ def test_batches_are_encoded_by_the_training_split(spark, awkward_dir, out_dir,
     assert {("train", "batches", 2), ("word", "entries", len(word_ids) + 2)} < set(counts)
 
 
-def test_rare_words_are_encoded_like_common_ones(spark, small_dir, large_plans, monkeypatch):
+def test_rare_words_are_encoded_like_common_ones(
+    spark, small_dir, large_plans, stored_plans, monkeypatch
+):
     monkeypatch.setattr(sequences, "COMMON_IDS", 20)
     encoded = corpus.encode_and_pad_sequences(spark, small_dir)
     assert_matches_sql(encoded, small_dir, equivalent_sql("encode_and_pad_sequences"))
+    explosions = "".join([*stored_plans, physical_plan(encoded)]).count("posexplode(tokens")
+    assert explosions == 2, "one for the vocabulary and one for encoding"
+
+
+def test_ids_decode_without_their_words(table, large_plans):
+    tokens = table("word string, tag string", [("a", "x")] * 3 + [("b", "x")])
+    vocabulary = sequences.build_vocabulary(tokens)
+    ids = sequences.encode_tokens(tokens, vocabulary).select("word_id")
+    decoded = sequences.decode_tokens(ids, vocabulary, "word", "spelling")
+    assert_same_rows(decoded, [(2, "a")] * 3 + [(1, "<unk>")])
+
+
+def test_the_tagger_keeps_up_with_a_large_vocabulary(spark, tmp_path, out_dir):
+    word = "hex(xxhash64((id * 4 + n) % 100000))"
+    token = f"struct({word} AS word, string(pmod(xxhash64({word}), 3)) AS tag)"
+    tokens = f"transform(sequence(0, 3), n -> {token}) AS tokens"
+    sentences = spark.range(100_000).selectExpr("id AS sent_id", tokens)
+    sentences.write.parquet(str(tmp_path / "tagged_sentences.parquet"))
+    tagged = corpus.context_tagger(spark, str(tmp_path), out_dir, smoothings=[0.01])
+    assert accuracy(tagged.where("split = 'test'"), "tag", "predicted_tag").first().accuracy > 0.92
 
 
 def test_padding_is_not_scored(table):

@@ -1,7 +1,11 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from foldspar.operators import joins
+from foldspar.plans.cleaning import prepare_rides
+from foldspar.runtime import settings
 from tests.helpers import assert_same_rows, physical_plan
 
 
@@ -25,6 +29,18 @@ def test_copies_of_a_hot_key_are_spread_over_all_partitions(spark, large_plans,
     assert_same_rows(joined, facts.join(values, "key", "left"))
 
 
+def test_only_keys_that_are_counted_as_hot_get_salts(spark):
+    facts = spark.range(1_200_000).selectExpr("id", "if(id % 100 = 0, -1, id) AS skewed")
+    with settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        even, skewed = joins.hot_key_salts(facts, [["id"], ["skewed"]])
+    assert even == {} and list(skewed.values()) == [100]
+
+
+def test_rides_are_shuffled_by_car_once(spark, awkward_dir, out_dir, large_plans, stored_plans):
+    prepare_rides(spark, awkward_dir, out_dir)
+    assert len(re.findall(r"SortMergeJoin \[car_id.*LeftOuter", "\n".join(stored_plans))) == 1
+
+
 def test_null_keys_match_only_on_request(table, large_plans):
     facts = table("a int, b int", [(1, None), (None, 1), (1, 1)] * 20)
     values = table("a int, b int, v string", [(1, None, "x"), (1, 1, "y")])
