@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, NumericType, StringType, StructField, StructType
 
 from foldspar.functions.names import quote
+from foldspar.runtime import estimated_bytes, split_bytes
 from foldspar.sources.files import Location
 
 # RFC 4180: a quote inside a field is doubled, and outer spaces belong to the value.
@@ -35,15 +38,28 @@ def _parsed(field: StructField) -> str:
     return f"CAST({text} AS {field.dataType.simpleString()}) AS {name}"
 
 
-def read_csv(spark: SparkSession, path: str, ddl: str, multi_line: bool = True) -> DataFrame:
+def needs_whole_files(spark: SparkSession, paths: Sequence[str]) -> bool:
+    """Whether to read CSV input a file per task instead of splitting it at line ends.
+
+    Only a quoted line break forbids splitting, and it leaves a line with an odd number of quotes.
+    Input that one task reads anyway is not searched for that.
+    """
+    lines = spark.read.text(list(paths), recursiveFileLookup=True)
+    if estimated_bytes(lines) <= split_bytes(spark):
+        return True
+    return not lines.where("""regexp_count(value, '"') % 2 = 1""").isEmpty()
+
+
+def read_csv(spark: SparkSession, path: str, ddl: str, multi_line: bool | None = None) -> DataFrame:
     """Read the declared columns, by name, from a CSV file or a folder of them.
 
     Empty fields and NaN become null. Under Spark's default ANSI mode any other text in a
-    numeric column fails the read. Quoted line feeds force one task per file; pass
-    `multi_line=False` for files known to have none, and large ones are split.
+    numeric column fails the read. Large files are split over tasks unless they have quoted line
+    breaks; `multi_line` says whether they do, and saves the pass that finds out.
     """
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"CSV input is missing: {path}")
+    multi_line = needs_whole_files(spark, [path]) if multi_line is None else multi_line
     options = {**DIALECT, "multiLine": multi_line, "enforceSchema": False}
     declared = StructType.fromDDL(ddl)
     header = spark.read.options(**options).csv(path).columns

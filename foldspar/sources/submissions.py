@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldspar.runtime import small_table
-from foldspar.sources.csv_files import DIALECT
+from foldspar.sources.csv_files import DIALECT, needs_whole_files
 from foldspar.sources.files import Location
 
 SOURCE = ("run", "learner", "fold")
@@ -32,7 +32,6 @@ _NAME = re.compile(
 
 _READ_OPTIONS = {
     **DIALECT,
-    "multiLine": True,
     "enforceSchema": False,
     "mode": "FAILFAST",
     "recursiveFileLookup": True,
@@ -137,12 +136,21 @@ class SubmissionFolder:
             raise FileNotFoundError(f"{self.folder.path} has no {kind} files of runs {missing}.")
         return [s for s in found if s.fold not in runs[s.run]]
 
+    def _path(self, submission: Submission) -> str:
+        return f"{self.folder.path}/{_glob_escaped(submission.entry)}"
+
+    def header(self, submission: Submission) -> Sequence[str]:
+        """The names of an output's columns."""
+        reader = self.spark.read.options(**_READ_OPTIONS, multiLine=True)
+        return reader.csv(self._path(submission)).columns
+
     def read(self, chosen: Sequence[Submission], ddl: str) -> DataFrame:
         """The chosen outputs as one table: the columns in `ddl`, `run`, `learner` and `fold`."""
         if not chosen:
             return small_table(self.spark, [], f"{ddl}, {SOURCE_DDL}")
+        paths = [self._path(submission) for submission in chosen]
         reader = self.spark.read.schema(ddl).options(**_READ_OPTIONS)
-        rows = reader.csv([f"{self.folder.path}/{_glob_escaped(s.entry)}" for s in chosen])
+        rows = reader.csv(paths, multiLine=needs_whole_files(self.spark, paths))
         located = [(s.run, s.learner, s.fold, (self.folder / s.entry).uri()) for s in chosen]
         sources = small_table(self.spark, located, f"{SOURCE_DDL}, _uri string")
         depth = self.folder.uri().count("/") + 2

@@ -8,12 +8,14 @@ from pyspark.errors import PySparkException
 from foldspar.plans import blending, logs, submission_files, voting
 from foldspar.plans.cleaning import import_fleet_csv
 from foldspar.plans.scenes import labelled_folder_scan
+from foldspar.plans.submission_merging import merge_submissions
+from foldspar.runtime import settings
 from foldspar.sources.csv_files import read_csv, write_csv
 from foldspar.sources.run_log import FIELDS, RunLog
 from foldspar.sources.submissions import SOURCE_DDL, SubmissionFolder
 from foldspar.sources.tables import FLEET_TABLES, read_table
 from foldspar.sources.workspace import Workspace
-from tests.awkward_data import ODD_LEARNERS
+from tests.awkward_data import ODD_LEARNERS, awkward_rows, write_table
 from tests.helpers import assert_same_rows
 
 NUMBERS = "car_id string, target_reg double"
@@ -145,6 +147,61 @@ def test_appending_the_same_runs_again_changes_nothing(spark, small_dir, out_dir
     assert log.read().count() == len(first)
 
 
+def test_a_new_run_is_the_only_one_appended(spark, tmp_path):
+    rows = awkward_rows()
+    write_table(tmp_path, "car_train", rows["car_train"])
+    write_table(tmp_path, "run_logs", [])
+    for run in (41, 42):
+        prediction = (rows["car_train"][0][0], run, "cb", 1, 5.0)
+        write_table(tmp_path, "reg_predictions", [prediction], f"run{run}")
+        returned = logs.run_log_append(spark, str(tmp_path))
+    expected = [(run - 40, run, fold) for run in (41, 42) for fold in (0, 1)]
+    for records in (returned, Workspace(spark, str(tmp_path), "run_log_append").run_log.read()):
+        assert_same_rows(records.select("num", "run", "fold"), expected)
+
+
+@pytest.mark.parametrize("value, is_split", [('"a, ""b"""', True), ('"a\nb"', False)])
+def test_large_csv_files_without_quoted_line_breaks_are_split(spark, tmp_path, value, is_split):
+    name = "cb_submit_001_reg.csv"
+    folder = write_files(tmp_path, {name: "car_id,target_reg\n" + f"{value},1\n" * 500})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        submissions = submission_files.load_regression_submissions(spark, folder)
+        for rows in (read_csv(spark, f"{folder}/{name}", NUMBERS), submissions):
+            assert (rows.rdd.getNumPartitions() > 1) == is_split
+            assert [count for _, count in rows.groupBy("car_id").count().collect()] == [500]
+
+
+def test_submission_files_are_chosen_merged_and_blended(spark, tmp_path, out_dir):
+    files = {f"cb_submit_001_{f}_reg.csv": f"car_id,target_reg\na,{f}\n" for f in (1, 2, 6)}
+    for fold, label in enumerate("xyy", 1):
+        files[f"cb_submit_002_{fold}.csv"] = f"car_id,target_class\na,{label}\n"
+    files["lg_submit_proba_003_1.csv"] = "car_id,y,x\na,0.5,0.5\n"
+    folder = write_files(tmp_path / "first", files)
+    second = write_files(tmp_path / "second", {"rf_submit_001_reg.csv": "car_id,target_reg\na,7\n"})
+
+    def merge(**choice):
+        rows = merge_submissions(spark, folder, out_dir, **choice).collect()
+        return {(row.method, row.learner): row.target_reg or row.target_class for row in rows}
+
+    merged = merge(errors={"cb": 1.0, "rf": 3.0}, more_folders=[second])
+    assert merged == {
+        ("mean", "cb"): 3,
+        ("mean", "rf"): 7,
+        ("weighted", "bld"): 4,
+        ("hard", "cb"): "y",
+        ("soft", "lg"): "x",
+    }
+    work = Workspace(spark, folder, "merge_submissions", out_dir)
+    assert_same_rows(work.load("weights").select("learner", "weight"), [("cb", 0.75), ("rf", 0.25)])
+    written = submission_files.load_regression_submissions(spark, work.path("weighted"))
+    assert_same_rows(written, [("a", 1, "bld", 0, 4.0)])
+    assert merge(folds={1: [1, 2]}, excluded={2: [3]}) == {("mean", "cb"): 1.5, ("hard", "cb"): "x"}
+    assert merge(names=["cb_submit_001_6_reg.csv"]) == {("mean", "cb"): 6}
+    for missing in ({"folds": {1: [3]}}, {"excluded": {9: []}}, {"names": ["x_submit_001.csv"]}):
+        with pytest.raises(FileNotFoundError):
+            merge(**missing)
+
+
 def test_log_records_carry_columns_and_parameters(spark, table, out_dir):
     log = RunLog(spark, out_dir)
     assert log.number_for() == 1
