@@ -1,15 +1,17 @@
 """MLlib's tree ensembles under one set of setting names, and what MLlib leaves out.
 
-That is early stopping without a separate validation table, and one-vs-rest models that give
-class scores. Learners read `features` and `label`.
+That is early stopping with patience, a check that solvers converge, and one-vs-rest models that
+give class scores. Learners read `features` and `label`.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from importlib.resources import files
+from itertools import accumulate
 from pathlib import Path
 
 from pyspark.ml import Estimator, Model
@@ -22,13 +24,13 @@ from pyspark.sql import functions as F
 from foldspar import DEFAULT_SEED
 from foldspar.functions.scores import normalize_scores
 from foldspar.ml.base import SavableModel, SimpleEstimator
-from foldspar.ml.preprocessing import TREE_BINS
 from foldspar.ml.training_set import class_names, concurrent_fits
 from foldspar.runtime import map_concurrently
 
-# Fewer rows than this cannot tell whether a tree helps. Boosting then stops at a fixed length.
-_LEAST_WATCHED_ROWS = 100
-_UNWATCHED_TREES = 10
+# Trees that the first attempt at a boosted model grows beyond its patience.
+_FIRST_TREES = 16
+
+log = logging.getLogger(__name__)
 
 
 def with_output(df: DataFrame, model: Model, name: str) -> DataFrame:
@@ -75,29 +77,64 @@ class OneVsRest(SimpleEstimator):
         return OneVsRestModel(models)
 
 
+@dataclass(eq=False)
+class UntilConverged(SimpleEstimator):
+    """Runs an iterative MLlib `solver` to its `tolerance`, and warns if it runs out of steps."""
+
+    solver: Estimator
+    tolerance: float = 1e-3
+    max_iterations: int = 1000
+
+    def _fit(self, df: DataFrame) -> Model:
+        limits = {self.solver.tol: self.tolerance, self.solver.maxIter: self.max_iterations}
+        model = self.solver.copy(limits).fit(df)
+        summary = model.summary() if callable(model.summary) else model.summary
+        if summary.totalIterations >= self.max_iterations:
+            log.warning("%s did not converge in %d steps.", self.solver, self.max_iterations)
+        return model
+
+
 @dataclass(eq=False)
 class _TreeEnsemble(SimpleEstimator):
-    """Regresses on a numeric `label`, and classifies one that names its classes."""
+    """Regresses on a numeric `label`, and classifies one that names its classes.
 
-    trees: int = 20
+    `bins` is the number of thresholds per number. It is raised to the most categories of a slot.
+    """
+
+    trees: int = 100
     depth: int = 5
     subsample: float = 1.0
     feature_fraction: float = 1.0
     min_leaf: int = 1
-    bins: int = TREE_BINS
+    bins: int = 32
     seed: int = DEFAULT_SEED
 
-    def _tree_params(self) -> dict:
-        return {
+    def _prepare(self, df: DataFrame, fitted_rows: int) -> tuple[DataFrame, dict]:
+        """The table and the MLlib parameters to fit with.
+
+        MLlib refuses a slot with more categories than rows, so its codes then count as numbers.
+        """
+        slots = df.schema["features"].metadata.get("ml_attr", {})
+        kinds = {"numeric": [], "nominal": []} | slots.get("attrs", {})
+        usable = [slot for slot in kinds["nominal"] if _category_count(slot) <= fitted_rows]
+        if others := [slot for slot in kinds["nominal"] if slot not in usable]:
+            kinds |= {"numeric": kinds["numeric"] + others, "nominal": usable}
+            kinds = {kind: members for kind, members in kinds.items() if members}
+            df = df.withMetadata("features", {"ml_attr": slots | {"attrs": kinds}})
+        return df, {
             "maxDepth": self.depth,
             "subsamplingRate": self.subsample,
             "featureSubsetStrategy": str(float(self.feature_fraction)),
             "minInstancesPerNode": self.min_leaf,
-            "maxBins": self.bins,
+            "maxBins": max([self.bins, *map(_category_count, usable)]),
             "seed": self.seed,
         }
 
 
+def _category_count(slot: Mapping) -> int:
+    return slot.get("num_vals") or len(slot["vals"])
+
+
 @dataclass(eq=False)
 class Forest(_TreeEnsemble):
     """A random forest. Without `bootstrap`, every tree sees all rows and only features vary."""
@@ -106,36 +143,89 @@ class Forest(_TreeEnsemble):
 
     def _fit(self, df: DataFrame) -> Model:
         forest = RandomForestClassifier if class_names(df) else RandomForestRegressor
-        return forest(numTrees=self.trees, bootstrap=self.bootstrap, **self._tree_params()).fit(df)
+        df, params = self._prepare(df, df.count())
+        return forest(numTrees=self.trees, bootstrap=self.bootstrap, **params).fit(df)
 
 
 @dataclass(eq=False)
 class BoostedTrees(_TreeEnsemble):
     """Gradient-boosted trees: squared error for a number, one-vs-rest log loss for classes.
 
-    With a `watch_share`, that share of the given rows is set aside, and boosting stops once a
-    tree no longer improves their loss by `tolerance`. Rows outside the fit are never watched.
+    At every size, a `watch_share` of the given rows is set aside to choose the length. Boosting
+    ends once `patience` trees in a row have not lowered their loss by more than the share
+    `tolerance`, or at `trees`, and the best length is kept. Rows outside the fit are never watched.
     """
 
+    trees: int = 1000
     learning_rate: float = 0.1
-    watch_share: float = 0.0
-    tolerance: float = 0.001
+    watch_share: float = 0.15
+    patience: int = 10
+    tolerance: float = 0.0
 
     def _fit(self, df: DataFrame) -> Model:
-        params = {**self._tree_params(), "maxIter": self.trees, "stepSize": self.learning_rate}
-        # Often enough to keep the lineage short, and seldom enough not to slow a short run.
-        params["checkpointInterval"] = 25
-        if self.watch_share:
-            draw = f"pmod(xxhash64({self.seed}, features), 1000) / 1000"
-            df = df.withColumn("_watched", F.expr(f"{draw} < {self.watch_share}"))
-            sizes = df.selectExpr("count_if(_watched)", "count_if(NOT _watched)").first()
-            if min(sizes) >= _LEAST_WATCHED_ROWS:
-                params |= {"validationIndicatorCol": "_watched", "validationTol": self.tolerance}
-            else:
-                params["maxIter"] = min(self.trees, _UNWATCHED_TREES)
         if class_names(df):
-            return OneVsRest(GBTClassifier(**params)).fit(df)
-        return GBTRegressor(**params).fit(df)
+            return OneVsRest(self).fit(df)
+        # The least draw is always watched and the greatest never, so neither side is empty
+        # unless all rows have the same features, which one tree fits as well as any number.
+        draw = f"pmod(xxhash64({self.seed}, features), 1000000)"
+        low, high = df.selectExpr(f"min({draw})", f"max({draw})").first()
+        last = min(max(int(self.watch_share * 1_000_000), low), high - 1)
+        df = df.withColumn("_watched", F.expr(f"{draw} <= {last}"))
+        train, watched = df.where("NOT _watched"), df.where("_watched")
+        if self.patience > 1 and low < high:
+            model, losses = self.grow(train, watched)
+            return first_trees(model, best_length(losses))
+        df, booster = self._booster(df, train.count())
+        if low == high:
+            return booster.setMaxIter(1).fit(df)
+        # MLlib stops by itself at the first tree that does not help.
+        booster.setParams(validationIndicatorCol="_watched", validationTol=self.tolerance)
+        return booster.setMaxIter(self.trees).fit(df)
+
+    def _booster(self, df: DataFrame, fitted_rows: int) -> tuple[DataFrame, Estimator]:
+        df, params = self._prepare(df, fitted_rows)
+        is_binary = df.schema["label"].metadata.get("ml_attr", {}).get("type") == "nominal"
+        booster = GBTClassifier if is_binary else GBTRegressor
+        # Often enough to keep the lineage short, and seldom enough not to slow a short run.
+        return df, booster(stepSize=self.learning_rate, checkpointInterval=15, **params)
+
+    def grow(self, train: DataFrame, watched: DataFrame) -> tuple[Model, list[float]]:
+        """A model that is long enough, and its watched loss at each length until boosting ends.
+
+        MLlib cannot extend a model, so one that proves too short is grown again, twice as long.
+        """
+        train, booster = self._booster(train, train.count())
+        length = self.patience + _FIRST_TREES
+        while True:
+            model = booster.setMaxIter(min(length, self.trees)).fit(train)
+            losses = loss_curve(model, watched)
+            lowest = list(accumulate(losses, min))
+            for end in range(self.patience, len(losses)):
+                if lowest[end] >= (1 - self.tolerance) * lowest[end - self.patience]:
+                    return model, losses[: end + 1]
+            if length >= self.trees:
+                return model, losses
+            length *= 2
+
+
+def loss_curve(model: Model, df: DataFrame) -> list[float]:
+    """A boosted model's mean squared error or log loss on `df` after each of its trees."""
+    loss = [] if model.hasParam("probabilityCol") else ["squared"]
+    return list(model.evaluateEachIteration(df, *loss))
+
+
+def best_length(losses: Sequence[float]) -> int:
+    """The number of trees with the lowest loss, the smallest on ties."""
+    return 1 + losses.index(min(losses))
+
+
+def first_trees(model: Model, count: int) -> Model:
+    """A boosted model cut to its first `count` trees. PySpark has no constructor for one."""
+    whole = model._java_obj
+    java_class = whole.getClass().getName()
+    sizes = [model.numFeatures, *([2] if model.hasParam("probabilityCol") else [])]
+    parts = model.uid, whole.trees()[:count], whole.treeWeights()[:count], *sizes
+    return type(model)(model._new_java_obj(java_class, *parts))
 
 
 def boosting_length(model: Model) -> int:

@@ -20,9 +20,6 @@ from foldspar.operators.profile import anova_scores
 from foldspar.operators.quantiles import exact_quantiles
 from foldspar.runtime import collect_bounded, run_concurrently
 
-# Thresholds that a tree considers per number, and categories that it tells apart per column.
-TREE_BINS = 32
-
 
 @dataclass(eq=False)
 class FillModel(SavableModel):
@@ -260,13 +257,14 @@ class TreeInputModel(SavableModel):
 class TreeInput(SimpleEstimator):
     """Prepares raw columns for trees, so that no null or unseen value stops a prediction.
 
-    A missing number takes the mean, and constant numbers are left out. Each of a column's most
-    frequent categories gets a code. The rarer ones, and any that occur only once, share a code
-    with null and unseen values.
+    A missing number takes the mean, and constant numbers are left out. Every training category
+    gets a code of its own, and null and unseen values share another. Trees keep statistics per
+    category in every node, so more than `max_categories` in all is an error; describe such a
+    column by a `ClassStatsEncoder` instead.
     """
 
     columns: Sequence[str]
-    max_categories: int = TREE_BINS - 1
+    max_categories: int = 10_000
     output: str = "features"
 
     def _fit(self, df: DataFrame) -> TreeInputModel:
@@ -276,7 +274,7 @@ class TreeInput(SimpleEstimator):
         means, categories = run_concurrently(
             df.sparkSession,
             lambda: self._means_of_varying(df, numeric),
-            lambda: self._frequent_categories(df, categorical),
+            lambda: self._categories(df, categorical),
         )
         # MLlib needs at least one slot, even if nothing can be learned from it.
         return TreeInputModel(means or dict.fromkeys(numeric[:1], 0.0), categories, self.output)
@@ -288,13 +286,11 @@ class TreeInput(SimpleEstimator):
         # At nine digits, a mean no longer depends on the order in which the values were added.
         return {columns[at]: float(f"{mean:.9g}") for at, mean, varies in sorted(found) if varies}
 
-    def _frequent_categories(self, df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    def _categories(self, df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
         categories = {column: [] for column in columns}
         if columns:
-            counts = _category_cells(df, columns).dropna().groupBy("at", "category").count()
-            place = "row_number() OVER (PARTITION BY at ORDER BY count DESC, category) AS place"
-            ranked = counts.where("count > 1").selectExpr("*", place)
-            frequent = ranked.where(f"place <= {self.max_categories}")
-            for at, category in sorted(frequent.select("at", "category").collect()):
+            cells = _category_cells(df, columns).dropna().distinct()
+            what = f"categories in {', '.join(columns)}"
+            for at, category in sorted(collect_bounded(cells, what, self.max_categories)):
                 categories[columns[at]].append(category)
         return categories

@@ -82,15 +82,17 @@ def tuned_breakdown_classifier(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    trials: int = 2,
+    trials: int = 50,
+    budget_seconds: float = 60,
     preset: str = "main",
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Search the classifier's depth and learning rate by cross-validated macro AUC.
 
-    All trials use the same folds, and each costs a fit per fold and class. The winner's fold
-    models predict the training cars out of fold and the test cars together. Saves the `trials`,
-    logs the winner's folds and writes its labels as a submission.
+    All trials use the same folds, and each costs a fit per fold and class. Beyond the second, none
+    starts once the budget is spent. The winner's fold models predict the training cars out of fold
+    and the test cars together. Saves the `trials`, logs the winner's folds and writes its labels
+    as a submission.
     """
     work = Workspace(spark, data_dir, "tuned_breakdown_classifier", out_dir)
     cars = assign(car_feature_table(spark, data_dir, work.out_dir), stratified_folds(work, seed))
@@ -105,7 +107,7 @@ def tuned_breakdown_classifier(
 
     candidates = search.sample_settings(SEARCH_SPACE, trials, seed)
     at_once = min(2, concurrent_fits(data.rows))
-    tried = search.run_trials(spark, candidates, evaluate, parallelism=at_once)
+    tried = search.run_trials(spark, candidates, evaluate, budget_seconds, at_once, at_least=2)
     best = search.best_trial(tried, higher_is_better=True)
     rows, scores = best.result
     run_concurrently(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldspar.functions.names import column_label, literal, quote
+from foldspar.functions.rules import clip_negative
 from foldspar.ml.base import ChainModel
 from foldspar.ml.folds import FoldModels, cross_fit
 from foldspar.ml.preprocessing import TreeInput, TreeInputModel
@@ -21,11 +22,14 @@ from foldspar.plans.features import car_feature_table
 from foldspar.plans.model_input import predicted_classes
 from foldspar.runtime import checkpoint, run_concurrently, small_table
 from foldspar.sources.run_log import with_summary_fold
+from foldspar.sources.tables import FLEET_TABLES
 from foldspar.sources.workspace import Workspace
 
 FOLDS = 5
 CAR_KEYS = ["split", "car_id"]
 IS_TRAIN, IS_TEST = "split = 'train'", "split = 'test'"
+# What `regression_table` reads.
+REGRESSION_INPUTS = (*FLEET_TABLES, "class_predictions")
 
 # Features with a larger share of importance, out of 100, are passed on to a meta-model.
 IMPORTANCE_THRESHOLD = 0.2
@@ -57,23 +61,32 @@ def with_test_classes(cars: DataFrame, labels: DataFrame) -> DataFrame:
     return known.withColumn("target_class", F.coalesce("target_class", "_guess")).drop("_guess")
 
 
-def regression_table(work: Workspace, assignment: Callable[[], DataFrame]) -> DataFrame:
+def regression_table(
+    work: Workspace,
+    assignment: Callable[[], DataFrame],
+    features: Callable[..., DataFrame] = car_feature_table,
+) -> DataFrame:
     """The stored car features with an assignment, and a stored run's class for the test cars."""
     cars, labels, assigned = run_concurrently(
         work.spark,
-        lambda: car_feature_table(work.spark, work.data_dir, work.out_dir),
+        lambda: features(work.spark, work.data_dir, work.out_dir),
         lambda: checkpoint(predicted_classes(work.spark, work.data_dir)),
         assignment,
     )
     return assign(with_test_classes(cars, labels), assigned)
 
 
-def car_training_set(cars: DataFrame, target: str, exclude: Sequence[str] = ()) -> TrainingSet:
-    """Encode train and test cars for tree models. Days until breakdown are never a feature."""
+def car_training_set(
+    cars: DataFrame, target: str, exclude: Sequence[str] = (), keep: Sequence[str] = ()
+) -> TrainingSet:
+    """Encode train and test cars for tree models. Days until breakdown are never a feature.
+
+    The features in `keep` also stay as columns.
+    """
     carry = [column for column in ("fold", "held_out") if column in cars.columns]
     features = cars.drop(*CAR_KEYS, *carry, "target_reg", target, *exclude).columns
     fit_on = "fold IS NOT NULL" if "fold" in carry else "NOT held_out" if carry else IS_TRAIN
-    return training_set(cars, CAR_KEYS, target, TreeInput(features), fit_on, carry)
+    return training_set(cars, CAR_KEYS, target, TreeInput(features), fit_on, [*carry, *keep])
 
 
 def importance_table(spark: SparkSession, shares: Mapping[str, float]) -> DataFrame:
@@ -102,8 +115,12 @@ class Run:
         self.name = name or f"run{self.number}"
 
     def submit_days(self, rows: DataFrame, models: Mapping[str, str]) -> None:
-        """Write one submission per learner from the test rows' columns named in `models`."""
+        """Write one submission per learner from the test rows' columns named in `models`.
+
+        Negative days are written as 0.
+        """
         long = rows.where(IS_TEST).selectExpr("car_id", _stacked(models, "learner, target_reg"))
+        long = long.withColumn("target_reg", clip_negative(F.col("target_reg")))
         self.work.submissions.write(long, "reg", run=self.number, fold=0)
 
     def submit_classes(self, rows: DataFrame, learner: str) -> None:
@@ -143,9 +160,29 @@ class Run:
         """Log each model's scores on every fold that it left out, and their mean as fold 0."""
         held_out = rows.where("fold IS NOT NULL")
         long = held_out.selectExpr("fold", "target_reg", _stacked(models, "mdl, output"))
-        scores = checkpoint(regression_scores(long, "target_reg", "output", ["mdl", "fold"]))
+        days = clip_negative(F.col("output"))
+        scores = checkpoint(regression_scores(long, "target_reg", days, ["mdl", "fold"]))
         self.log(with_summary_fold(scores, ["mdl"], REGRESSION_METRICS), settings, encoder)
 
+    def record_folds(
+        self,
+        rows: DataFrame,
+        learners: Mapping[str, Estimator],
+        encoder: TreeInputModel | None = None,
+    ) -> None:
+        """Log every fold, and write each fold model's test predictions and the merged ones.
+
+        `rows` has a column per learner, and `{learner}_each` with its fold models' outputs.
+        """
+        merged_first = {n: f"array_prepend({quote(n + '_each')}, {quote(n)})" for n in learners}
+        files = rows.where(IS_TEST).selectExpr("car_id", _stacked(merged_first, "learner, outputs"))
+        files = files.selectExpr("learner", "car_id", "posexplode(outputs) AS (fold, target_reg)")
+        run_concurrently(
+            self.work.spark,
+            lambda: self.work.submissions.write(files, "reg", run=self.number),
+            lambda: self.log_folds(rows, {n: quote(n) for n in learners}, learners, encoder),
+        )
+
 
 def _stacked(columns: Mapping[str, str], names: str) -> str:
     """SQL that turns the labelled expressions into rows of label and value."""
@@ -164,13 +201,5 @@ def cross_validate(
     run, fitted = Run(work), cross_fit(data.rows, learners, FOLDS)
     members = [replace(models, non_negative=True, keep_each=True) for models in fitted.values()]
     rows = checkpoint(ChainModel(members).transform(data.rows).drop("features", "label"))
-    merged_first = {n: f"array_prepend({quote(n + '_each')}, {quote(n)})" for n in learners}
-    files = rows.where(IS_TEST).selectExpr("car_id", _stacked(merged_first, "learner, outputs"))
-    files = files.selectExpr("learner", "car_id", "posexplode(outputs) AS (fold, target_reg)")
-    outputs = {name: quote(name) for name in learners}
-    run_concurrently(
-        work.spark,
-        lambda: work.submissions.write(files, "reg", run=run.number),
-        lambda: run.log_folds(rows, outputs, learners, data.encoder),
-    )
+    run.record_folds(rows, learners, data.encoder)
     return rows.select(*CAR_KEYS, "fold", "target_reg", *learners), fitted

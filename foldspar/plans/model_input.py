@@ -53,6 +53,10 @@ __all__ = [
     "select_model_columns",
 ]
 
+MODEL_CLASS_STATS = ClassStatsEncoder(
+    "model", "target_class", ["car_rating", "riders", "year_to_work"]
+)
+
 _FLAGS = [f"{column}_flags" for column in CAR_CATEGORIES]
 
 
@@ -64,8 +68,7 @@ def class_stats_encode(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     work = Workspace(spark, data_dir, "class_stats_encode", out_dir)
     train, test = work.input("car_train"), work.input("car_test")
-    columns = ["car_rating", "riders", "year_to_work"]
-    encoder = ClassStatsEncoder("model", "target_class", columns).fit(train)
+    encoder = MODEL_CLASS_STATS.fit(train)
     work.save_model("encoder", encoder)
     require_same_columns(encoder.transform(train), encoder.transform(test), ignore=TARGETS)
     cars = combine_splits(train, test).select("split", "car_id", "model")

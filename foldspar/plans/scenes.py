@@ -11,7 +11,7 @@ from foldspar.functions.images import CHANNEL_STATS, standardize_channel
 from foldspar.functions.scores import argmax_label
 from foldspar.ml.base import Chain
 from foldspar.ml.encoders import LabelEncoder
-from foldspar.ml.learners import with_output
+from foldspar.ml.learners import UntilConverged, with_output
 from foldspar.ml.preprocessing import Assembler
 from foldspar.ml.training_set import training_set
 from foldspar.operators.joins import union_tables
@@ -59,6 +59,8 @@ def scene_classifier(
     out_dir: str | None = None,
     embedding_size: int = 32,
     hidden_units: int = 32,
+    tolerance: float = UntilConverged.tolerance,
+    max_iterations: int = UntilConverged.max_iterations,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Classify pictures by one new layer, and by two, on top of a frozen network's features.
@@ -79,12 +81,13 @@ def scene_classifier(
     )
     sizes = [embedding_size, hidden_units, len(data.classes)]
     heads = {
-        1: LogisticRegression(regParam=0.01, maxIter=25),
-        2: MultilayerPerceptronClassifier(layers=sizes, maxIter=15, seed=seed),
+        1: LogisticRegression(regParam=0.01),
+        2: MultilayerPerceptronClassifier(layers=sizes, seed=seed),
     }
 
     def predict(layers: int) -> DataFrame:
-        model = heads[layers].fit(data.rows.where("split = 'train'"))
+        head = UntilConverged(heads[layers], tolerance, max_iterations)
+        model = head.fit(data.rows.where("split = 'train'"))
         predicted = argmax_label(F.col("scores"), data.classes).alias("predicted_class")
         scored = with_output(data.rows, model, "scores").withColumn("layers", F.lit(layers))
         return scored.select("layers", "path", "split", "class_name", predicted)

@@ -1,6 +1,7 @@
 """Learners, cross-fitting, stacks and searches on small planted problems."""
 
 import time
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -15,7 +16,10 @@ from foldspar.ml.learners import (
     BoostedTrees,
     Forest,
     OneVsRest,
+    UntilConverged,
+    best_length,
     boosting_length,
+    first_trees,
     load_preset,
     with_output,
 )
@@ -116,6 +120,52 @@ def test_boosting_stops_early_when_trees_no_longer_help(spark):
     assert boosting_length(BoostedTrees(trees=200, depth=3, watch_share=0.3).fit(noise)) < 10
 
 
+def test_a_small_table_is_boosted_for_as_long_as_it_helps(spark):
+    rows = planted(spark, "a + b", rows=300).rows.dropna()
+    assert boosting_length(BoostedTrees(trees=25, depth=1, learning_rate=0.05).fit(rows)) > 20
+
+
+@pytest.mark.parametrize("rows", [1, 2])
+def test_boosting_needs_only_one_row(numbers, rows):
+    assert boosting_length(BoostedTrees(patience=2).fit(numbers.rows.dropna().limit(rows))) == 1
+
+
+def test_boosting_waits_out_its_patience_and_keeps_the_best_length(numbers, out_dir):
+    train, watched = numbers.rows.where("fold = 1"), numbers.rows.where("fold = 2")
+    model, losses = BoostedTrees(depth=2, learning_rate=0.5, patience=4).grow(train, watched)
+    assert len(losses) == best_length(losses) + 4
+    ChainModel([first_trees(model, best_length(losses))]).save(out_dir)
+    scores = regression_scores(ChainModel.load(out_dir).transform(watched), "y", "prediction")
+    assert scores.first().mse == pytest.approx(min(losses))
+
+
+def test_trees_tell_hundreds_of_categories_apart(spark):
+    df = spark.range(2000).selectExpr(
+        "id", "string(id % 200) AS model", "pmod(xxhash64(id % 200), 100) AS y"
+    )
+    rows = training_set(df, ["id"], "y", TreeInput(["model"])).rows
+    scored = Forest(trees=3).fit(rows).transform(rows)
+    assert regression_scores(scored, "y", "prediction").first().r2 > 0.9
+    assert Forest(trees=1).fit(rows.where("id < 50")).transform(rows).count() == 2000
+    with pytest.raises(ValueError, match="more than 199 categories in model"):
+        TreeInput(["model"], max_categories=199).fit(df)
+
+
+def test_a_solver_that_runs_out_of_steps_says_so(classes, caplog):
+    binary = classes.rows.dropna().selectExpr("features", "double(y = 'low') AS label")
+    UntilConverged(LinearSVC(regParam=0.1)).fit(binary)
+    assert "converge" not in caplog.text
+    UntilConverged(LinearSVC(regParam=0.1), max_iterations=2).fit(binary)
+    assert "did not converge" in caplog.text
+
+
+def test_the_thorough_preset_can_be_fitted(numbers, classes):
+    for name, learner in load_preset("thorough").items():
+        rows = (classes if "classifier" in name else numbers).rows.dropna()
+        scored = with_output(rows, replace(learner, trees=2).fit(rows), "output")
+        assert scored.where("output IS NULL").isEmpty()
+
+
 def test_packaged_presets_name_the_same_learners():
     assert load_preset("main").keys() == load_preset("thorough").keys()
     with pytest.raises(FileNotFoundError, match="nonesuch"):

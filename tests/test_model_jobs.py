@@ -1,12 +1,14 @@
 """The model jobs end to end: their accuracy on held-out rows, and what they leave behind."""
 
+import inspect
 from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from foldspar.ml.learners import BoostedTrees, Forest
+from foldspar.ml.base import ChainModel
+from foldspar.ml.learners import BoostedTrees, Forest, boosting_length
 from foldspar.plans import (
     breakdown_models,
     corpus,
@@ -15,22 +17,32 @@ from foldspar.plans import (
     scenes,
     starter_classifiers,
     starter_regressors,
+    tuning,
 )
+from foldspar.plans.submission_merging import merge_submissions
 from foldspar.sources.tables import BREAKDOWN_CLASSES
 from foldspar.sources.workspace import Workspace
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, read_frame, rows_of
+from tests.presets import write_preset
 
 pytestmark = pytest.mark.slow
 
+FEWER_TREES = {"classifier": 8, "fold_classifier": 4, "meta": 8, "forest": 20, "random_trees": 20}
+
 
 @pytest.fixture(scope="module")
 def run(spark, medium_dir, tmp_path_factory):
     """Runs a job and gives its result and its workspace. All jobs share the stored features."""
     out_dir = str(tmp_path_factory.mktemp("models"))
-    return lambda job, data_dir=medium_dir, **options: (
-        job(spark, data_dir, out_dir, **options).toPandas(),
-        Workspace(spark, data_dir, job.__name__, out_dir),
-    )
+    path = tmp_path_factory.mktemp("presets") / "short.json"
+    short = {"preset": write_preset(path, lambda name: {"trees": FEWER_TREES.get(name, 12)})}
+
+    def run_job(job, **options):
+        options = (short if "preset" in inspect.signature(job).parameters else {}) | options
+        rows = job(spark, medium_dir, out_dir, **options).toPandas()
+        return rows, Workspace(spark, medium_dir, job.__name__, out_dir)
+
+    return run_job
 
 
 def relative_error(rows, column="prediction"):
@@ -77,7 +89,8 @@ def test_breakdown_classifier(run):
 
 
 def test_tuned_breakdown_classifier(run):
-    rows, work = run(breakdown_models.tuned_breakdown_classifier)
+    rows, work = run(breakdown_models.tuned_breakdown_classifier, budget_seconds=0)
+    assert work.load("trials").count() == 2
     assert accuracy(rows) > 0.8
     assert_probabilities_decide(rows)
     winner = work.load("trials").orderBy("score", ascending=False).first()
@@ -85,7 +98,7 @@ def test_tuned_breakdown_classifier(run):
 
 
 def test_boosted_regression(run):
-    rows, work = run(lifetime_models.boosted_regression_cv)
+    rows, work = run(lifetime_models.boosted_regression_cv, preset="main")
     assert relative_error(rows) < 0.7
     assert_submitted(work, "gb", rows)
     folder = work.submissions
@@ -97,12 +110,21 @@ def test_boosted_regression(run):
     assert work.load("importances").toPandas().importance.sum() == pytest.approx(100)
 
 
-def test_forest_regression(run):
+def test_forest_regression_and_blending_it_with_another_job(spark, run, out_dir):
     rows, work = run(lifetime_models.forest_regression_cv)
     for learner in ("rf", "et"):
         assert relative_error(rows[rows.learner == learner]) < 0.65
         assert_submitted(work, learner, rows[rows.learner == learner])
 
+    boosted, other = run(lifetime_models.boosted_regression_cv)
+    folders = [workspace.path("predictions") for workspace in (work, other)]
+    merged = merge_submissions(
+        spark, folders[0], out_dir, errors={"rf": 1.0, "gb": 3.0}, more_folders=folders[1:]
+    )
+    days = merged.where("run = 1").toPandas().pivot(index="car_id", columns="learner").target_reg
+    assert len(days) == (boosted.split == "test").sum()
+    np.testing.assert_allclose(days.bld, 0.75 * days.rf + 0.25 * days.gb)
+
 
 def test_engineered_features_beat_the_registry(run):
     rows, _ = run(lifetime_models.compare_feature_tables)
@@ -110,14 +132,47 @@ def test_engineered_features_beat_the_registry(run):
     assert max(errors["hand_made"], errors["generated"]) < 0.9 * errors["registry"]
 
 
-def test_stack_regression(run):
-    rows, work = run(lifetime_models.stack_regression)
+def test_stack_regression_and_tuning_its_meta_model(run, monkeypatch):
+    rows, work = run(lifetime_models.stack_regression, preset="main")
     assert relative_error(rows) < relative_error(rows, "boosted_deep") < 0.7
+    best_member = min(relative_error(rows, member) for member in lifetime_models.BASE_MODELS)
+    assert relative_error(rows) < 1.05 * best_member
     meta = work.load("meta_features")
     assert {"forest", "target_class", "split"} < set(meta.columns) and meta.count() == len(rows)
     assert len(logged(work)) == 4 * 6
     assert_submitted(work, "stack", rows)
 
+    monkeypatch.setattr(Forest, "_fit", Mock(side_effect=AssertionError("refitted")))
+    tuned, work = run(tuning.tune_stack_meta_model, budget_seconds=0)
+    shared = list(rows.columns.drop("prediction"))
+    assert_same_rows(rows_of(tuned[shared]), rows_of(rows[shared]))
+    assert relative_error(tuned) < 0.7 and work.load("trials").count() == 10
+    winner = work.load("trials").orderBy("score").first()
+    assert {name: str(tuned[name][0]) for name in tuning.STACK_RANGES} == winner.settings
+    assert_submitted(work, "meta", tuned)
+
+
+def test_the_best_boosting_length_is_kept(run):
+    rows, work = run(tuning.best_boosting_length, patience=5, preset="main")
+    (best,) = rows[rows.is_best].itertuples()
+    assert sorted(rows.trees) == list(range(1, best.trees + 6))
+    assert best.valid_rmse == rows.valid_rmse.min() and best.train_rows + best.valid_rows == 500
+    assert boosting_length(work.load_model("model", ChainModel).steps[-1]) == best.trees
+    record = logged(work)[1, "gb", 0]
+    assert record.scores["rmse"] == pytest.approx(best.valid_rmse)
+    assert record.params["trees"] == str(best.trees) and len(work.submissions.list()) == 1
+
+
+def test_class_statistics_never_see_their_own_fold(run, medium_dir):
+    rows, work = run(lifetime_models.generated_feature_forecast)
+    assert relative_error(rows) < 0.85 and len(logged(work)) == len(work.submissions.list()) == 6
+    assert_submitted(work, "gb", rows)
+    cars = read_frame(medium_dir, "car_train").merge(rows[["car_id", "fold", "rating_tenc"]])
+    for car in cars.itertuples():
+        others = cars[(cars.fold != car.fold) & (cars.model == car.model)]
+        mean = np.nan_to_num(others.car_rating[others.target_class == car.target_class].mean())
+        np.testing.assert_allclose(car.rating_tenc, mean if len(others) else np.nan)
+
 
 def test_multilevel_stack(run):
     rows, work = run(lifetime_models.multilevel_stack)
@@ -127,11 +182,11 @@ def test_multilevel_stack(run):
 
 
 def test_tuned_meta_model_numbers_its_runs(run):
-    rows, work = run(lifetime_models.tune_meta_model)
+    rows, work = run(tuning.tune_meta_model, trials=6)
     assert relative_error(rows) < 0.5
     assert work.load("trials").count() == 6
-    hurried, _ = run(lifetime_models.tune_meta_model, budget_seconds=0)
-    assert work.load("trials").count() == 1
+    hurried, _ = run(tuning.tune_meta_model, budget_seconds=0)
+    assert work.load("trials").count() == 2
     assert set(logged(work)) == {(num, "meta", fold) for num in (1, 2) for fold in range(6)}
     assert_submitted(work, "meta", hurried, run=2)
 

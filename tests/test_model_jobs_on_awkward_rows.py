@@ -1,39 +1,33 @@
 """No null, unseen or oddly spelled value keeps a model job from predicting every row."""
 
-import json
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from foldspar.cli import all_jobs
 from foldspar.ml.base import ChainModel
-from foldspar.ml.learners import BoostedTrees, Forest, load_preset
+from foldspar.ml.learners import Forest
 from foldspar.plans.experiment import with_test_classes
 from foldspar.plans.model_input import predicted_classes
 from foldspar.sources.workspace import Workspace
 from tests.awkward_data import awkward_rows
 from tests.helpers import assert_same_rows
+from tests.presets import write_preset
 
 pytestmark = pytest.mark.slow
 
 JOBS, ROWS = all_jobs(), awkward_rows()
 FLEET = sorted(row[0] for row in ROWS["car_train"] + ROWS["car_test"])
 STARTERS = sorted(row[0] for row in ROWS["starter_cars"])
-MAY_BE_NULL = ["fold", "target_reg", "target_class", "pseudo_label"]
+MAY_BE_NULL = ["fold", "target_reg", "target_class", "pseudo_label", "rating_tenc"]
 
 
 @pytest.fixture(scope="module")
 def quick(tmp_path_factory) -> dict:
     """Job parameters: a shared output folder, and a preset file of single small trees."""
     folder = tmp_path_factory.mktemp("quick")
-    families = {Forest: "forest", BoostedTrees: "boosted"}
-    preset = {
-        name: {"family": families[type(learner)], "trees": 1, "depth": 2}
-        for name, learner in load_preset("main").items()
-    }
-    (folder / "quick.json").write_text(json.dumps(preset))
-    return {"out_dir": str(folder / "out"), "preset": str(folder / "quick.json")}
+    preset = write_preset(folder / "quick.json", lambda _: {"trees": 1, "depth": 2, "min_leaf": 1})
+    return {"out_dir": str(folder / "out"), "preset": preset}
 
 
 def complete(df):
@@ -49,6 +43,7 @@ def complete(df):
         ("boosted_regression_cv", FLEET),
         ("forest_regression_cv", sorted(FLEET * 2)),
         ("tune_meta_model", FLEET),
+        ("generated_feature_forecast", FLEET),
         ("fleet_forecast", FLEET),
         ("auto_model_selection", STARTERS),
     ],
@@ -62,7 +57,9 @@ def test_linear_ensembles_predict_every_car(spark, awkward_dir, name):
     assert sorted(complete(JOBS[name](spark, awkward_dir)).car_id) == STARTERS
 
 
-@pytest.mark.parametrize("name", ["feature_importance", "compare_feature_sets", "self_training"])
+@pytest.mark.parametrize(
+    "name", ["feature_importance", "compare_feature_sets", "self_training", "best_boosting_length"]
+)
 def test_results_have_no_gaps(spark, awkward_dir, quick, name):
     complete(JOBS[name](spark, awkward_dir, **quick))
 
@@ -99,6 +96,8 @@ def test_the_kept_regression_stack_predicts_new_cars(spark, awkward_dir, quick):
     cars = with_test_classes(cars, predicted_classes(spark, awkward_dir))
     predicted = work.load_model("stack", ChainModel).transform(cars).select("car_id", "prediction")
     assert_same_rows(predicted, result.where("split = 'test'").select("car_id", "prediction"))
+    tuned = JOBS["tune_stack_meta_model"](spark, awkward_dir, trials=10, **quick)
+    assert sorted(complete(tuned).car_id) == FLEET
 
 
 def test_a_classification_stack_without_meta_model_gives_vote_shares(spark, awkward_dir, quick):

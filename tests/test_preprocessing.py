@@ -66,7 +66,8 @@ def test_each_kind_of_model_gets_its_own_vector(table):
     ddl = "x int, flat int, c string"
     train = table(ddl, [(1, 7, "often"), (5, 7, "often"), (None, 7, "rare")])
     later = table(ddl, [(None, 7, "often"), (5, None, "rare")])
-    assert vectors(TreeInput(train.columns, 1).fit(train).transform(later)) == [[3, 1], [5, 0]]
+    assert vectors(TreeInput(train.columns).fit(train).transform(later)) == [[3, 1], [5, 2]]
+    assert vectors(TreeInput(["c"]).fit(train.where("x = 1")).transform(later)) == [[1], [0]]
     unscaled = linear_input(["x", "flat"], ["c"], scale=False).fit(train)
     assert vectors(unscaled.transform(later)) == [[3, 7, 1, 0], [5, 7, 0, 1]]
     assert vectors(linear_input(["x", "flat"], []).fit(train).transform(later))[0] == [0, 0]
