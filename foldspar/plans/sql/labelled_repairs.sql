@@ -4,7 +4,8 @@ WITH labels AS (
         hex(encode('''' || work_type || '''')) AS bytes,
         [('0x' || substr(bytes, n // 8 * 2 + 1, 2))::BIGINT >> n % 8 FOR n IN range(4 * len(bytes))]
             AS bits,
-        list_reduce([4294967295] || bits, (c, b) -> xor(c >> 1, xor(c, b) % 2 * 3988292384)) AS crc,
+        list_reduce([4294967295] || bits, lambda c, b: xor(c >> 1, xor(c, b) % 2 * 3988292384))
+            AS crc,
         if(slug = work_type, slug, printf('%s_%08x', slug[:40], xor(crc, 4294967295))) AS category
     FROM (SELECT DISTINCT work_type FROM fix_info WHERE work_type IS NOT NULL)
 )
