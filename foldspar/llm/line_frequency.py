@@ -129,7 +129,9 @@ def apply_quality_rules(
         F.xxhash64(quote(host)).alias("host"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    marked = rows.drop("host").join(_boilerplate(rows, limits), IDENTITY, "left")
+    # The line numbers grow with the corpus, and a hash join with them spares sorting the texts.
+    boilerplate = _boilerplate(rows, limits).hint("shuffle_hash")
+    marked = rows.drop("host").join(boilerplate, IDENTITY, "left")
     text, removed = F.col("text"), F.coalesce("removed", F.array())
 
     def parted(lines: Column) -> Column:
