@@ -9,8 +9,9 @@ That is exact for every tokenizer whose pre-tokens end where white space follows
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -99,17 +100,57 @@ class TokenTree:
         self.stale = {leaf: text for leaf, text in enumerate(stale) if text}
 
 
-def _refreshed(doc_ids: pa.Array, trees: list[TokenTree], tokenizer: SharedTokenizer) -> list:
-    """Encode the stale leaves of all trees in one call, and return the `INDEX` columns."""
-    stale = pa.array([text for tree in trees for text in tree.stale.values()], pa.large_string())
-    counts = iter(np.diff(tokenizer.encode(stale)[1]).tolist())
+Document = tuple[int | None, TokenTree]
+
+
+def _encode_stale(documents: list[Document], tokenizer: SharedTokenizer) -> list:
+    stale = [text for _, tree in documents for text in tree.stale.values()]
+    counts = iter(np.diff(tokenizer.encode(pa.array(stale, pa.large_string()))[1]).tolist())
     rows = []
-    for tree in trees:
+    for doc_id, tree in documents:
         for leaf, count in zip(tree.stale, islice(counts, len(tree.stale))):
             _set_leaf(tree.tokens, leaf, count)
         encoded = sum(map(len, tree.stale.values()))
-        rows.append((tree.text, tree.tokens[1], encoded, tree.chars, tree.tokens))
-    return [doc_ids, *map(list, zip(*rows))]
+        rows.append((doc_id, tree.text, tree.tokens[1], encoded, tree.chars, tree.tokens))
+    return list(map(list, zip(*rows)))
+
+
+def _refreshed(documents: Iterable[Document], tokenizer: SharedTokenizer) -> Iterator[list]:
+    """The `INDEX` columns, for which the stale leaves of many trees are encoded in one call."""
+    waiting, size = [], 0
+    for doc_id, tree in documents:
+        waiting.append((doc_id, tree))
+        size += len(tree.text) + len(tree.chars)
+        if size >= SLICE_BYTES:
+            yield _encode_stale(waiting, tokenizer)
+            waiting, size = [], 0
+    if waiting:
+        yield _encode_stale(waiting, tokenizer)
+
+
+def _rows(batches: Batches) -> Iterator[dict]:
+    for part, _ in text_slices(batches, SLICE_BYTES):
+        yield from part.to_pylist()
+
+
+def _new_trees(batches: Batches, leaf_chars: int) -> Iterator[Document]:
+    for row in _rows(batches):
+        tree = TokenTree("")
+        tree.edit(0, 0, row["text"] or "", leaf_chars)
+        yield row["doc_id"], tree
+
+
+def _edited_trees(batches: Batches, leaf_chars: int) -> Iterator[Document]:
+    """Each document's rows come first, and its edits stream past them in order."""
+    for (_, doc_id), rows in groupby(_rows(batches), itemgetter("key", "doc_id")):
+        trees = []
+        for edit, equal_rows in groupby(rows, itemgetter("edit")):
+            if edit is None:
+                trees = [TokenTree(r["text"], r["char_sums"], r["token_sums"]) for r in equal_rows]
+            else:
+                for tree in trees:
+                    tree.edit(edit["start"], edit["end"], edit["replacement"], leaf_chars)
+        yield from ((doc_id, tree) for tree in trees)
 
 
 def index_tokens(docs: DataFrame, tokenizer_path: str, leaf_chars: int = 256) -> DataFrame:
@@ -119,16 +160,10 @@ def index_tokens(docs: DataFrame, tokenizer_path: str, leaf_chars: int = 256) ->
     repeats. An empty table gives no rows.
     """
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
-
-    def index(batches: Batches) -> Iterator[list]:
-        for rows, texts in text_slices(batches, SLICE_BYTES):
-            trees = [TokenTree("") for _ in range(rows.num_rows)]
-            for tree, text in zip(trees, texts.to_pylist()):
-                tree.edit(0, 0, text, leaf_chars)
-            yield _refreshed(rows["doc_id"], trees, tokenizer)
-
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
-    return map_batches(texts, index, INDEX)
+    return map_batches(
+        texts, lambda batches: _refreshed(_new_trees(batches, leaf_chars), tokenizer), INDEX
+    )
 
 
 def apply_edits(
@@ -145,27 +180,14 @@ def apply_edits(
     All rows with an id get its edits.
     """
     tokenizer = SharedTokenizer(index.sparkSession, tokenizer_path)
-
-    def update(batches: Batches) -> Iterator[list]:
-        for rows, _ in text_slices(batches, SLICE_BYTES):
-            yield rows.filter(rows["edits"].is_null()).drop_columns("edits").columns
-            rows = rows.filter(rows["edits"].is_valid())
-            chars, tokens = (
-                [sums.tolist() for sums in rows[name].to_numpy(zero_copy_only=False)]
-                for name in ("char_sums", "token_sums")
-            )
-            trees = list(map(TokenTree, rows["text"].to_pylist(), chars, tokens))
-            for tree, changes in zip(trees, rows["edits"].to_pylist()):
-                for change in changes:
-                    tree.edit(change["start"], change["end"], change["replacement"], leaf_chars)
-            if trees:
-                yield _refreshed(rows["doc_id"], trees, tokenizer)
-
-    edit = F.expr("""struct(step, start, coalesce(end, start) AS end,
-        make_valid_utf8(coalesce(replacement, '')) AS replacement)""")
-    by_document = edits.where("start IS NOT NULL").groupBy("doc_id")
-    ordered = by_document.agg(F.sort_array(F.collect_set(edit)).alias("edits"))
-    current = index.selectExpr(
-        "doc_id", "text", "n_tokens", "0L AS encoded_chars", "char_sums", "token_sums"
+    edit = """struct(step, start, coalesce(end, start) AS end,
+        make_valid_utf8(coalesce(replacement, '')) AS replacement) AS edit"""
+    changes = edits.dropna(subset=["doc_id", "start"]).selectExpr("doc_id", edit)
+    current = index.select("doc_id", "text", "char_sums", "token_sums")
+    rows = current.unionByName(changes, allowMissingColumns=True)
+    keyed = rows.withColumn("key", F.coalesce("doc_id", F.xxhash64("text"))).repartition("key")
+    return map_batches(
+        keyed.sortWithinPartitions("key", "doc_id", "edit"),
+        lambda batches: _refreshed(_edited_trees(batches, leaf_chars), tokenizer),
+        INDEX,
     )
-    return map_batches(current.join(ordered, "doc_id", "left"), update, INDEX)
