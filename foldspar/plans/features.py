@@ -83,7 +83,7 @@ def car_repair_stats(
     if work_types is None:
         work_types = distinct_values(repairs, "work_type", MAX_WORK_TYPES)
         work.save("work_types", small_table(spark, zip(work_types), "work_type string").coalesce(1))
-    per_type = category_conditions("work_type", work_types, reserved=["total"])
+    per_type = category_conditions("work_type", work_types, reserved=["", "total"])
     stats = [
         *column_stats(["worker_id", "work_type"], ["nunique"], "{function}_{column}"),
         Stat("mode_work_type", "mode", "work_type"),
