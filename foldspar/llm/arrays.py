@@ -66,6 +66,11 @@ def eight_bytes(data: np.ndarray, byte_order: str = "<") -> np.ndarray:
     return np.ndarray(len(data), f"{byte_order}u8", padded, strides=(1,))
 
 
+def leading_bytes(chunks: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """From `eight_bytes`, the first eight bytes of each range, with zeros beyond its size."""
+    return chunks[starts] & _LOW_BYTES.take(sizes, mode="clip")
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one."""
     values = values * ODD_MULTIPLIER
@@ -77,11 +82,10 @@ def mix(values: np.ndarray) -> np.ndarray:
 def hash_ranges(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each non-empty range of bytes. Its high bits are the best mixed."""
     chunks = eight_bytes(data)
-    hashes = mix(chunks[starts] & _LOW_BYTES[np.minimum(sizes, 8)])
+    hashes = mix(leading_bytes(chunks, starts, sizes))
     longer, done = np.flatnonzero(sizes > 8), 8
     while len(longer):
         left = sizes[longer] - done
-        chunk = chunks[starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
-        hashes[longer] = mix(hashes[longer] ^ chunk)
+        hashes[longer] = mix(hashes[longer] ^ leading_bytes(chunks, starts[longer] + done, left))
         longer, done = longer[left > 8], done + 8
     return hashes

@@ -19,9 +19,10 @@ from foldspar.llm.arrays import bounds_of, ranges
 
 _MAGIC = b"FRC1"
 _HEADER = struct.Struct("<4sQIII")
-_LANE_IDS = 1024
+_LANE_IDS = 500
 # The model learns after this many ids of every lane.
-_LESSON_STEPS = 16
+_LESSON_STEPS = 4
+_RECOUNT_LESSONS = (1, 4, 12, 36)
 
 _ID_BITS, _SLOT_BITS, _LEVEL_BITS = 19, 18, 4
 _ID_MASK, _TOP_LEVEL = (1 << _ID_BITS) - 1, (1 << _LEVEL_BITS) - 1
@@ -32,6 +33,11 @@ _WORD_BITS = 32
 _FULL_RANGE = np.iinfo(np.uint64).max
 
 
+def _at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """`table[places]` by the one of NumPy's ways that spends the least on checking bounds."""
+    return table.take(places, mode="clip")
+
+
 class _Mixture(NamedTuple):
     """Order-0 frequencies times `scale`, plus a mass on the id that each higher order expects."""
 
@@ -69,22 +75,23 @@ class _Model:
         frequencies = 1 + shares * ((1 << _FREQUENCY_BITS) - self.alphabet) // shares.sum()
         self.below = bounds_of(frequencies).astype(np.int32)
         self._id_at = None
-        pairs = history[1:-1].astype(np.int64) << _ID_BITS | history[2:]
-        pairs, counts = np.unique(pairs, return_counts=True)
+        codes = history.astype(np.uint32 if self.alphabet <= 1 << 16 else np.int64)
+        pairs, counts = np.unique(codes[1:-1] * self.alphabet + codes[2:], return_counts=True)
+        contexts, successors = np.divmod(pairs, self.alphabet)
         best = np.zeros(self.alphabet, np.int64)
-        np.maximum.at(best, pairs >> _ID_BITS, counts << _ID_BITS | pairs & _ID_MASK)
+        np.maximum.at(best, contexts, counts << _ID_BITS | successors)
         levels = (best >> _ID_BITS << _LEVEL_BITS) // (seen + 2)
         self.order1 = (levels << _ID_BITS | best & _ID_MASK).astype(np.int32)
 
     def predict(self, before: np.ndarray, last: np.ndarray) -> _Mixture:
         hashes = before * 0x2F0B4C47 + last * 0x1B873593
         slots = (hashes.view(np.uint32) >> 32 - _SLOT_BITS).astype(np.intp)
-        entry1, entry2 = self.order1.take(last), self.order2.take(slots)
+        entry1, entry2 = _at(self.order1, last), _at(self.order2, slots)
         first, second = entry1 & _ID_MASK, entry2 & _ID_MASK
         level = entry2 >> _ID_BITS & _TOP_LEVEL
         state = (entry1 >> _ID_BITS << _LEVEL_BITS | level) << 1 | (first == second)
         self._predictions.append((first, second, state, slots, level))
-        weights = self.weights.take(state)
+        weights = _at(self.weights, state)
         weight1, weight2 = weights >> _WEIGHT_BITS, weights & (1 << _WEIGHT_BITS) - 1
         masses = weight1 << _FREQUENCY_BITS, weight2 << _FREQUENCY_BITS
         scale = (1 << _WEIGHT_BITS) - weight1 - weight2
@@ -93,7 +100,7 @@ class _Model:
     def interval(self, mixture: _Mixture, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids' shares of the mixture start, and their sizes."""
         scale, first, first_mass, second, second_mass = mixture
-        below, up_to = self.below.take(ids), self.below[1:].take(ids)
+        below, up_to = _at(self.below, ids), _at(self.below[1:], ids)
         start = scale * below + first_mass * (first < ids) + second_mass * (second < ids)
         size = scale * (up_to - below) + first_mass * (first == ids) + second_mass * (second == ids)
         return start.astype(np.uint64), size.astype(np.uint64)
@@ -104,11 +111,11 @@ class _Model:
             ids = np.arange(self.alphabet, dtype=np.min_scalar_type(self.alphabet))
             self._id_at = np.repeat(ids, np.diff(self.below))
         scale, first, first_mass, second, second_mass = mixture
-        past_first = points - scale * self.below.take(first) - second_mass * (second < first)
-        past_second = points - scale * self.below.take(second) - first_mass * (first <= second)
+        past_first = points - scale * _at(self.below, first) - second_mass * (second < first)
+        past_second = points - scale * _at(self.below, second) - first_mass * (first <= second)
         points = points - np.minimum(np.maximum(past_first, 0), first_mass)
         points -= np.minimum(np.maximum(past_second, 0), second_mass)
-        return self._id_at.take((points / scale).astype(np.intp))
+        return _at(self._id_at, (points / scale).astype(np.intp))
 
     def learn(self, history: np.ndarray) -> None:
         """Hold the latest predictions against `history`: a row per step, after two of zeros."""
@@ -130,40 +137,47 @@ class _Model:
         self.order2[slots] = 0
         np.maximum.at(self.order2, slots, lots | level << _ID_BITS | guess)
 
-        # Counts settle as they grow, so they are summed up again whenever they have doubled.
-        if ((len(history) - 2) // _LESSON_STEPS).bit_count() == 1:
+        # Counts settle as they grow, so they are summed up again at ever longer intervals.
+        if (len(history) - 2) // _LESSON_STEPS in _RECOUNT_LESSONS:
             self._recount(history)
 
 
 class _Encoders:
-    """One 64-bit range encoder per lane. Carries wait in the words' high halves until the end."""
+    """One 64-bit range encoder per lane. A carry that overflows a word is passed on at the end."""
 
     def __init__(self, lanes: int, steps: int):
-        self.low, self.carry = np.zeros((2, lanes), np.uint64)
+        self.low = np.zeros(lanes, np.uint64)
         self.range = np.full(lanes, _FULL_RANGE, np.uint64)
-        self.words = np.zeros((lanes, steps + 2), np.uint64)
-        self.starts = np.arange(lanes) * (steps + 2)
-        self.cursors = self.starts.copy()
+        # A column per lane, so that lanes write to neighbouring places.
+        self.words = np.zeros((steps + 2) * lanes, np.uint64)
+        self.latest = np.arange(lanes) - lanes
 
     def narrow(self, start: np.ndarray, size: np.ndarray) -> None:
         unit = self.range >> _TOTAL_BITS
-        step = unit * start
-        self.low += step
-        self.carry += self.low < step
+        self._raise(unit * start)
         self.range = unit * size
-        self._shift(np.flatnonzero(self.range < 1 << _WORD_BITS))
+        self._shift((self.range < 1 << _WORD_BITS).nonzero()[0])
+
+    def _raise(self, step: np.ndarray) -> None:
+        self.low += step
+        self.words[self.latest[self.low < step]] += 1
 
     def _shift(self, lanes: np.ndarray) -> None:
-        low, cursors = self.low[lanes], self.cursors[lanes]
-        self.words.put(cursors, self.carry[lanes] << _WORD_BITS | low >> _WORD_BITS)
-        self.cursors[lanes], self.low[lanes], self.carry[lanes] = cursors + 1, low << _WORD_BITS, 0
+        low, places = self.low[lanes], self.latest[lanes] + len(self.low)
+        self.words[places], self.low[lanes] = low >> _WORD_BITS, low << _WORD_BITS
+        self.latest[lanes] = places
         self.range[lanes] <<= _WORD_BITS
 
     def finish(self) -> bytes:
-        for _ in range(2):
-            self._shift(np.arange(len(self.low)))
-        sizes = self.cursors - self.starts
-        words = self.words.take(ranges(self.starts, sizes))
+        lanes = len(self.low)
+        # In a wide range, one word that is rounded up will do, whatever follows it.
+        is_wide = self.range >= 2 << _WORD_BITS
+        self._raise(is_wide * np.uint64((1 << _WORD_BITS) - 1))
+        self._shift(np.arange(lanes))
+        self._shift(np.flatnonzero(~is_wide))
+        sizes = self.latest // lanes + 1
+        rows = self.words.reshape(-1, lanes)[: sizes.max()]
+        words = rows.T[np.arange(len(rows)) < sizes[:, None]]
         while (carries := words >> _WORD_BITS).any():
             words -= carries << _WORD_BITS
             words[:-1] += carries[1:]
@@ -174,9 +188,9 @@ class _Decoders:
     """The counterpart of `_Encoders`; `code` is the coded number less the range's low end."""
 
     def __init__(self, lanes: int, payload: memoryview):
-        self.words = np.frombuffer(payload, "<u4", offset=2 * lanes).astype(np.uint64)
+        self.words = np.pad(np.frombuffer(payload, "<u4", offset=2 * lanes), (0, 1))
         starts = bounds_of(np.frombuffer(payload, "<u2", lanes))[:-1]
-        self.code = self.words[starts] << _WORD_BITS | self.words[starts + 1]
+        self.code = self.words[starts].astype(np.uint64) << _WORD_BITS | self.words[starts + 1]
         self.range = np.full(lanes, _FULL_RANGE, np.uint64)
         self.cursors = starts + 2
 
@@ -187,7 +201,7 @@ class _Decoders:
         unit = self.range >> _TOTAL_BITS
         self.code -= unit * start
         self.range = unit * size
-        lanes = np.flatnonzero(self.range < 1 << _WORD_BITS)
+        (lanes,) = (self.range < 1 << _WORD_BITS).nonzero()
         cursors = self.cursors[lanes]
         self.code[lanes] = self.code[lanes] << _WORD_BITS | self.words[cursors]
         self.range[lanes] <<= _WORD_BITS

@@ -38,14 +38,18 @@ _WRITE_OPTIONS = {
 
 def _in_blocks(parts: Iterable[pa.RecordBatch], block_ids: int) -> Batches:
     """Regroup documents so that each batch has as many as fit into `block_ids` ids."""
-    waiting: list[pa.RecordBatch] = []
+    waiting, size = [], 0
     for part in parts:
-        rows = pa.concat_batches([*waiting, part])
-        bounds = bounds_of(rows["ids"].value_lengths().to_numpy())
-        *full, last = (rows[portion] for portion in portions(bounds, block_ids))
-        yield from full
-        waiting = [last]
-    yield from waiting
+        waiting.append(part)
+        size += len(part["ids"].values)
+        if size > block_ids:
+            rows = pa.concat_batches(waiting)
+            bounds = bounds_of(rows["ids"].value_lengths().to_numpy())
+            *full, last = (rows[portion] for portion in portions(bounds, block_ids))
+            yield from full
+            waiting, size = [last], len(last["ids"].flatten())
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def write_token_files(

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+import string
 import zlib
-from array import array
 from functools import lru_cache
-from itertools import islice, pairwise
+from itertools import chain, pairwise
+from operator import ne
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +17,81 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from foldspar.llm.arrays import binary_array, bounds_of, ranges, raw_bytes, true_runs
+from foldspar.llm.arrays import (
+    binary_array,
+    bounds_of,
+    eight_bytes,
+    leading_bytes,
+    mix,
+    ranges,
+    raw_bytes,
+    true_runs,
+)
 from foldspar.sources.files import Location
 
-# How much text to encode at a time: enough for most words to occur more than once.
-SLICE_BYTES = 4 << 20
+# How much text to encode at a time.
+SLICE_BYTES = 1 << 19
 
-_REMEMBERED_WORDS = 680_000
+_SLOT_BITS = 22
+_REMEMBERED_WORDS = 1 << 21
+_KEY_BYTES = 24
+_SIZE_BITS = 32
 _LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
-_PROBE = "It's 10 o'clock.  Next,\tone\r\nline... \x0b\x0cÉcole Straße ΟΔΟΣ e\u0301 a,'s x.y"
+_PROBE = "It's 10 o'clock.  Next,\tone\r\nline... \x0b\x0cÉcole Straße café! ΟΔΟΣ e\u0301 a,'s x.y"
+
+
+class _WordMemory:
+    """A hash table from words to ids. A key is the word's own bytes, so a hit is never wrong.
+
+    A word's `place` is where its ids start in `ids`, followed by their number in the low bits.
+    """
+
+    def __init__(self, words: int, ids: int):
+        self.slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self.entries = np.zeros((1 + words, _KEY_BYTES // 8 + 1), np.uint64)
+        self.ids = np.zeros(ids, np.uint32)
+        self.used_entries, self.used_ids = 1, 0
+
+    def has_room(self, words: int, ids: int) -> bool:
+        free_entries = len(self.entries) - self.used_entries
+        return words <= free_entries and ids <= len(self.ids) - self.used_ids
+
+    @staticmethod
+    def keys(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The words' first bytes, each plus one so that only padding is zero."""
+        chunks, keys = eight_bytes(data + 1), np.zeros((_KEY_BYTES // 8, len(starts)), np.uint64)
+        keys[0] = leading_bytes(chunks, starts, sizes)
+        for done in range(8, _KEY_BYTES, 8):
+            longer = np.flatnonzero(sizes > done)
+            rest = starts[longer] + done, sizes[longer] - done
+            keys[done // 8, longer] = leading_bytes(chunks, *rest)
+        return keys
+
+    @staticmethod
+    def _slots(keys: np.ndarray) -> np.ndarray:
+        return (mix(keys[0] + 31 * keys[1] + keys[2]) >> 64 - _SLOT_BITS).view(np.int64)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words' places, and which of the words are unknown."""
+        entries = self.entries.take(self.slots[self._slots(keys)], axis=0).T
+        return entries[-1].astype(np.int64), np.flatnonzero(np.any(list(map(ne, entries, keys)), 0))
+
+    def add(self, keys: np.ndarray, whole: np.ndarray, lists: list[list[int]]) -> np.ndarray:
+        """Store the words' ids and return their places. Only `whole` keys can be found again."""
+        ids, bounds = _flatten(lists)
+        places = self.used_ids + bounds[:-1] << _SIZE_BITS | np.diff(bounds)
+        rows = self.used_entries + np.arange(len(lists))
+        self.ids[self.used_ids : self.used_ids + len(ids)] = ids
+        self.entries[rows] = np.column_stack([*keys, places.view(np.uint64)])
+        self.slots[self._slots(keys)[whole]] = rows[whole]
+        self.used_entries += len(lists)
+        self.used_ids += len(ids)
+        return places
+
+    def read(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids at the places, and each word's number of them."""
+        sizes = places & (1 << _SIZE_BITS) - 1
+        return self.ids[ranges(places >> _SIZE_BITS, sizes)], sizes
 
 
 class TextEncoder:
@@ -40,8 +107,10 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._memory = _WordMemory(0, 0)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        marks = set(string.punctuation).difference(*added)
+        self._mark_table = bytes(chr(byte) in marks for byte in range(256))
         probe = pa.array([_PROBE, *added])
         self._by_word = np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
 
@@ -52,55 +121,56 @@ class TextEncoder:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _packed_ids(self, text: str) -> bytes:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return array("I", encoding.ids).tobytes()
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return _unpack([self._packed_ids(text) for text in texts.to_pylist()])
+        return _flatten([self._ids(text) for text in texts.to_pylist()])
 
-    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, text_starts = raw_bytes(texts)
+    def _split(self, data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Words end at ASCII white space, and between a Latin letter and a punctuation mark."""
         inside = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
-        marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
-        before = data[marks - 1] | 0x20
-        marks = marks[(before >= ord("a")) & (before <= ord("z"))]
+        marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(self._mark_table), bool))
+        lead, last = data.take(marks - 2, mode="clip"), data[marks - 1] | 0x20
+        is_accented = (lead == 0xC3) & (last != "÷".encode()[1])
+        marks = marks[(last >= ord("a")) & (last <= ord("z")) | is_accented]
         starts, ends = true_runs(inside, np.concatenate([text_starts, marks]))
-        coded = binary_array(data[inside], ends - starts).dictionary_encode()
-        codes = coded.indices.to_numpy().astype(np.int64)
-        word_ids, word_bounds = _unpack(self._recall(coded.dictionary))
-        sizes = np.diff(word_bounds).take(codes)
-        ids = word_ids.take(ranges(word_bounds.take(codes), sizes))
-        return ids, bounds_of(sizes)[np.searchsorted(starts, text_starts)]
-
-    def _recall(self, distinct: pa.Array) -> list[bytes]:
-        """The packed ids of distinct words, encoding those that are new."""
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Frequent words were met early, so the latest ones are forgotten.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 2 // 3))
-        words = distinct.to_numpy(zero_copy_only=False)
-        packed = np.array(list(map(self._known.get, words)), object)
-        new = np.flatnonzero(np.equal(packed, None))
-        latin = pc.match_substring_regex(distinct.take(new).cast(pa.string()), _LATIN_WORD)
-        latin = latin.to_numpy(zero_copy_only=False)
-        packed[new[latin]] = np.array(self._encode_latin(words[new[latin]]), object)
-        for index in new[~latin]:
-            packed[index] = self._packed_ids(words[index].decode())
-        self._known.update(zip(words[new], packed[new]))
-        return packed.tolist()
-
-    def _encode_latin(self, words: np.ndarray) -> list[bytes]:
+        return starts, ends - starts
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, text_starts = raw_bytes(texts)
+        starts, sizes = self._split(data, text_starts)
+        # Normalising at most triples the bytes, and no byte gives more than one id.
+        if not self._memory.has_room(len(starts), 3 * len(data)):
+            room = _REMEMBERED_WORDS + len(starts), 6 * _REMEMBERED_WORDS + 3 * len(data)
+            self._memory = _WordMemory(*room)
+        keys = self._memory.keys(data, starts, sizes)
+        places, unknown = self._memory.find(keys)
+        spelled = data[ranges(starts[unknown], sizes[unknown])]
+        coded = binary_array(spelled, sizes[unknown]).cast(pa.string()).dictionary_encode()
+        codes = coded.indices.to_numpy()
+        new = unknown[np.unique(codes, return_index=True)[1]]
+        lists = self._encode_new(coded.dictionary)
+        places[unknown] = self._memory.add(keys[:, new], sizes[new] < _KEY_BYTES, lists)[codes]
+        ids, counts = self._memory.read(places)
+        return ids, bounds_of(counts)[np.searchsorted(starts, text_starts)]
+
+    def _encode_new(self, words: pa.Array) -> list[list[int]]:
         """A run of Latin letters is one pre-token, which can go straight to the model."""
+        is_latin = pc.match_substring_regex(words, _LATIN_WORD).to_numpy(zero_copy_only=False)
+        words = words.to_numpy(zero_copy_only=False)
         spelling = ByteLevel(add_prefix_space=False, use_regex=False)
-        ((joined, _),) = spelling.pre_tokenize_str(" " + b" ".join(words).decode().lower())
-        pre_tokens = joined.split(joined[0])[1 : len(words) + 1]
-        tokens = map(self._tokenizer.model.tokenize, pre_tokens)
-        return [array("I", [token.id for token in word]).tobytes() for word in tokens]
+        ((joined, _),) = spelling.pre_tokenize_str(" " + " ".join(words[is_latin]).lower())
+        tokens = map(self._tokenizer.model.tokenize, joined[1:].split(joined[0]))
+        return [
+            [token.id for token in next(tokens)] if latin else self._ids(word)
+            for word, latin in zip(words.tolist(), is_latin.tolist())
+        ]
 
 
-def _unpack(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-    return np.frombuffer(b"".join(packed), np.uint32), bounds_of(sizes)
+def _flatten(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.uint32), bounds_of(sizes)
 
 
 _encoder = lru_cache(maxsize=1)(TextEncoder)
