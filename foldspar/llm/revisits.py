@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldspar.llm.expressions import let
 from foldspar.llm.tasks import stored
-from foldspar.llm.warc import canonical_url, header
+from foldspar.llm.warc import canonical_url, header, header_fields
 from foldspar.operators.joins import lookup
 
 # The fields by which a 304 response describes the stored one (RFC 9110, section 15.4.5).
@@ -21,6 +22,7 @@ UPDATED_HEADERS = (
     "last-modified",
     "vary",
 )
+_OK = r"\A\S+ +200\b"
 
 
 def latest_earlier(events: DataFrame) -> DataFrame:
@@ -51,21 +53,21 @@ def _captures(records: DataFrame) -> DataFrame:
     """The full responses and the not-modified revisits, each with an `id` from all its headers."""
 
     def field(name: str) -> Column:
-        return header("warc_headers", f"warc-{name}")
+        return header("warc_head", f"warc-{name}")
 
     whole = field("truncated").isNull() & field("segment-number").isNull()
-    is_full = (field("type") == "response") & (F.col("http_status") == 200) & whole
+    is_full = (field("type") == "response") & F.col("http_head").rlike(_OK) & whole
     is_revisit = (field("type") == "revisit") & field("profile").endswith("/server-not-modified")
-    content = F.to_json(F.struct("warc_headers", "http_headers", F.crc32("payload")))
+    content = F.concat("warc_head", "http_head", F.crc32("payload"))
     return records.where(is_full | is_revisit).select(
         F.unhex(F.md5(content)).alias("id"),
-        is_full.alias("is_source"),
+        (field("type") == "response").alias("is_source"),
         canonical_url(field("target-uri")).alias("key"),
         field("date").try_cast("timestamp").alias("time"),
         field("record-id").alias("record_id"),
         field("target-uri").alias("url"),
         field("payload-digest").alias("digest"),
-        F.col("http_headers").alias("headers"),
+        F.col("http_head").alias("headers"),
         "payload",
     )
 
@@ -85,11 +87,14 @@ def _validators_agree(new: Column, old: Column) -> Column:
 
 def _merged_headers(new: Column, old: Column, permitted: Sequence[str]) -> Column:
     listed = F.lower(F.coalesce(header(new, "connection"), F.lit("")))
+    new, old = header_fields(new), header_fields(old)
     names = F.array_intersect(new["name"], F.lit([name.lower() for name in permitted]))
-    updated = F.array_except(names, F.split(listed, r"\s*,\s*"))
-    return F.concat(
-        F.filter(old, lambda field: ~F.array_contains(updated, field["name"])),
-        F.filter(new, lambda field: F.array_contains(updated, field["name"])),
+    return let(
+        F.array_except(names, F.regexp_extract_all(listed, F.lit(r"([^\s,]+)"))),
+        lambda updated: F.concat(
+            F.filter(old, lambda field: ~F.array_contains(updated, field["name"])),
+            F.filter(new, lambda field: F.array_contains(updated, field["name"])),
+        ),
     )
 
 
@@ -114,7 +119,9 @@ def resolve_revisits(records: DataFrame, permitted: Sequence[str] = UPDATED_HEAD
         F.col("id").alias("source_id"),
         F.struct("record_id", "time", "digest", "headers", "payload").alias("old"),
     )
-    paired = lookup(linked, sources.dropDuplicates(["source_id"]), ["source_id"])
+    found, lost = (linked.where(f"source_id IS {state}") for state in ("NOT NULL", "NULL"))
+    paired = lookup(found, sources.dropDuplicates(["source_id"]), ["source_id"])
+    paired = paired.unionByName(lost, allowMissingColumns=True)
 
     new, old = F.col("new"), F.col("old")
     status = (

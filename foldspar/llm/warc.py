@@ -12,14 +12,13 @@ from typing import BinaryIO
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldspar.llm.expressions import let
 from foldspar.llm.tasks import Batches, map_batches
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _BLOCK_LENGTH = re.compile(rb"^content-length:\s*(\d+)", re.IGNORECASE | re.MULTILINE)
 _RECORDS_AT_ONCE = 64
-_HEAD = r"(?s)\A{}/.*?(?:\n\r?\n|\z)"
-_URL = r"(?is)\A\s*<?(?:https?://)?(?:[^/?#@]*@)?([^/?#>]*)([^?#>]*)\??([^#>]*)"
+_FOLD = r"\r?\n[ \t]+"
+_URL = r"(?is)\A\s*<?(?:https?://)?(?:[^/?#@]*@)?([^/?#>]*)/?([^?#>]*)\??([^#>]*)"
 
 
 def _split_records(stream: BinaryIO) -> Iterator[bytes]:
@@ -54,55 +53,45 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return map_batches(files, split, "record binary")
 
 
-def _fields(head: Column) -> Column:
-    """The lines after a head's first, unfolded, as structs of lower-cased `name` and `value`."""
+def _head_size(content: Column, protocol: str) -> Column:
+    """The bytes up to and including the first blank line; 0 unless `protocol` opens them."""
+    text = content.cast("string")
+    up_to_crlf = F.substring_index(text, "\n\r\n", 1)
+    size, size_to_lf = map(F.octet_length, (up_to_crlf, F.substring_index(up_to_crlf, "\n\n", 1)))
+    with_blank_line = F.when(size_to_lf < size, size_to_lf + 2).otherwise(size + 3)
+    return F.when(text.startswith(f"{protocol}/"), with_blank_line).otherwise(0)
 
-    def field(line: Column) -> Column:
-        name = F.lower(F.trim(F.substring_index(line, ":", 1)))
-        value = F.btrim(F.substr(line, F.instr(line, ":") + 1), F.lit(" \t\r"))
-        return F.struct(name.alias("name"), value.alias("value"))
 
-    lines = F.split(F.regexp_replace(head, r"\r?\n[ \t]+", " "), "\n")
-    return F.transform(F.filter(lines, lambda line, n: (n > 0) & line.contains(":")), field)
+def header(head: Column | str, name: str) -> Column:
+    """The value of a head's first field with this name, in any case; null if absent or empty."""
+    value = F.get(F.regexp_extract_all(head, F.lit(rf"\n(?i:{name}):[ \t]*+([^\r\n]+)")), 0)
+    return F.rtrim(value)
 
 
-def header(fields: Column | str, name: str) -> Column:
-    """The value of the first field with this lower-case name; null if there is none."""
-    return F.get(F.filter(fields, lambda field: field["name"] == name), 0)["value"]
+def header_fields(head: Column) -> Column:
+    """All fields of a head, as structs of lower-cased `name` and `value`."""
+    names = F.regexp_extract_all(F.lower(head), F.lit(r"\n([^:\n]++):"))
+    values = F.regexp_extract_all(head, F.lit(r"\n[^:\n]++:[ \t]*+([^\r\n]*)"))
+    return F.arrays_zip(names, values).cast("array<struct<name: string, value: string>>")
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """Each `record` as warc_headers, http_status, http_headers and payload.
+    """Each `record` as its warc_head and http_head, with folded lines joined, and its payload.
 
-    A block that is no HTTP response is all payload, with a null status. A null or malformed
-    record has no headers.
+    A block that is no HTTP response is all payload. A null or malformed record has empty heads.
     """
-
-    def head(content: Column, protocol: str) -> Column:
-        return F.regexp_extract(F.decode(content, "ISO-8859-1"), _HEAD.format(protocol), 0)
-
-    def block_parts(fields: Column, block: Column) -> Column:
-        return let(
-            head(block, "HTTP"),
-            lambda http: F.struct(
-                fields.alias("warc_headers"),
-                F.regexp_extract(http, r"\A\S+ +(\d{3})", 1).try_cast("int").alias("http_status"),
-                _fields(http).alias("http_headers"),
-                F.substr(block, F.length(http) + 1).alias("payload"),
-            ),
-        )
-
-    def record_parts(head_bytes: Column) -> Column:
-        def with_fields(fields: Column) -> Column:
-            size = F.coalesce(header(fields, "content-length").try_cast("int"), F.length(record))
-            block = F.substring(record, head_bytes + 1, size)
-            return let(block, lambda content: block_parts(fields, content))
-
-        text = F.make_valid_utf8(F.substring(record, 1, head_bytes).cast("string"))
-        return let(_fields(text), with_fields)
-
-    record = F.coalesce("record", F.lit(b""))
-    return records.select(F.inline(F.array(let(F.length(head(record, "WARC")), record_parts))))
+    record, block, start = F.col("record"), F.col("block"), F.col("start")
+    rows = records.select(F.coalesce("record", F.lit(b"")).alias("record"))
+    rows = rows.withColumn("start", _head_size(record, "WARC"))
+    rows = rows.withColumn("warc", F.make_valid_utf8(F.substring(record, 1, start).cast("string")))
+    size = F.coalesce(header("warc", "content-length").try_cast("int"), F.length(record))
+    rows = rows.select("warc", F.substring(record, start + 1, size).alias("block"))
+    rows = rows.withColumn("start", _head_size(block, "HTTP"))
+    heads = {"warc_head": "warc", "http_head": F.decode(F.substring(block, 1, start), "ISO-8859-1")}
+    parts = [F.regexp_replace(head, _FOLD, " ").alias(name) for name, head in heads.items()]
+    # No filter passes a generator, so none makes Spark split a record a second time.
+    payload = F.substr(block, start + 1).alias("payload")
+    return rows.select(F.inline(F.array(F.struct(*parts, payload))))
 
 
 def canonical_url(url: Column) -> Column:
@@ -111,13 +100,9 @@ def canonical_url(url: Column) -> Column:
     Dropped are the HTTP scheme, the user, a leading `www.`, a default port, the fragment and
     `utm_` parameters. The host is lower-cased, and the other parameters are sorted.
     """
-
-    def canonical(text: Column) -> Column:
-        host, path, query = (F.regexp_extract(text, _URL, group) for group in (1, 2, 3))
-        host = F.regexp_replace(F.lower(host), r"\Awww\.|\.?(:(80|443)?)?\z", "")
-        parameters = F.filter(F.split(query, "&"), lambda part: ~part.rlike(r"(?i)\A(utm_|\z)"))
-        query = F.array_join(F.sort_array(parameters), "&")
-        page = F.concat(host, F.when(path == "", "/").otherwise(path))
-        return F.when(query == "", page).otherwise(F.concat(page, F.lit("?"), query))
-
-    return let(F.trim(url), canonical)
+    host, path, query = (F.regexp_extract(url, _URL, group) for group in (1, 2, 3))
+    host = F.regexp_replace(F.lower(host), r"\Awww\.|:(80|443)?\z", "")
+    parameters = F.regexp_extract_all(query, F.lit(r"(?:\A|&)(?!(?i:utm_))([^&]+)"))
+    query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
+    suffix = F.coalesce(F.concat(F.lit("?"), query), F.lit(""))
+    return F.concat(host, F.lit("/"), path, suffix)
