@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from foldspar.llm.arrays import bounds_of, ranges
+from foldspar.llm.arrays import bounds_of
 
 _MAGIC = b"FRC1"
 _HEADER = struct.Struct("<4sQIII")

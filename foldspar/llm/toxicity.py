@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldspar.llm.arrays import mix, owners
-from foldspar.llm.expressions import carried
 from foldspar.llm.tasks import Batches, annotate, map_batches, stored, text_slices
 from foldspar.llm.words import Words
 from foldspar.runtime import collect_bounded
@@ -275,8 +274,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from up to `max_rows` labelled documents, chosen by a hash of their ids.
 
-    `labels` has doc_id and `toxic`, 0 or 1. The `max_lexicon` most telling words and stems are
-    kept. Calibration scores each training text with its own counts left out.
+    `labels` has doc_id and `toxic`, 0 or 1. The `max_lexicon` most telling words are kept, and as
+    many stems. Calibration scores each training text with its own counts left out.
 
     Labels with a null id or value are ignored, and of conflicting ones 1 wins. Without any toxic
     example, as for empty tables, the model scores every text 0.
