@@ -9,11 +9,12 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 
 from foldspar import plans
-from foldspar.runtime import get_session
+from foldspar.runtime import get_session, temporary_scratch
 from foldspar.streaming import jobs as streaming_jobs
 
 
@@ -51,6 +52,9 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
         help="a parameter of the job, such as out_dir=/results or seed=7",
     )
     parser.add_argument("--write", metavar="PATH", help="store the result as a new Parquet table")
+    parser.add_argument(
+        "--clean", action="store_true", help="remove this run's scratch tables when it ends"
+    )
     return parser
 
 
@@ -67,8 +71,10 @@ def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable] | Non
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("foldspar").setLevel(logging.INFO)
-    result = job(get_session(options.job), options.data_dir, **parameters)
-    if options.write:
-        result.write.parquet(options.write)
-    else:
-        result.show(vertical=len(result.columns) > 20, n=2 if len(result.columns) > 20 else 20)
+    spark = get_session(options.job)
+    with temporary_scratch(spark) if options.clean else nullcontext():
+        result = job(spark, options.data_dir, **parameters)
+        if options.write:
+            result.write.parquet(options.write)
+        else:
+            result.show(vertical=len(result.columns) > 20, n=2 if len(result.columns) > 20 else 20)

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from foldspar.sources.files import OwnFolders
+
 T = TypeVar("T")
 R = TypeVar("R")
 
@@ -24,6 +26,9 @@ METADATA_ROW_LIMIT = 100_000
 # Input sizes from which a scan may, and from which it will, run as several tasks.
 _MAYBE_SPLIT_BYTES, _SURELY_SPLIT_BYTES = 16 << 20, 256 << 20
 
+# The local property that names the folder of the innermost `temporary_scratch` block.
+_SCRATCH_SCOPE = "foldspar.scratch.scope"
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -89,6 +94,29 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/foldspar/scratch/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a `with` block, the scratch tables that operators made inside it.
+
+    Results that read those tables must be written or collected inside the block. It covers the
+    calling thread and the threads that it starts through `map_concurrently`, and no others.
+    """
+    context, own = spark.sparkContext, OwnFolders(spark)
+    outer = context.getLocalProperty(_SCRATCH_SCOPE)
+    context.setLocalProperty(_SCRATCH_SCOPE, own.reserve(scratch_path(spark)))
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_SCOPE, outer)
+        own.release()
+
+
+def scratch_table_path(spark: SparkSession) -> str:
+    """An unused path that lasts as long as the `temporary_scratch` block, if there is one."""
+    scope = spark.sparkContext.getLocalProperty(_SCRATCH_SCOPE)
+    return f"{scope}/{uuid.uuid4().hex}" if scope else scratch_path(spark)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once and keep its partitions where losing an executor cannot touch them."""
     shared_dir(df.sparkSession)
@@ -121,13 +149,13 @@ def reads_little(df: DataFrame) -> bool:
     return sum(sizes) <= _broadcast_limit(df.sparkSession)
 
 
-def measured(df: DataFrame) -> DataFrame:
+def measured(df: DataFrame, path: str | None = None) -> DataFrame:
     """Compute `df` once into a scratch table, so that joins are planned on its real size.
 
     An aggregate inherits its input's size estimate. Without a measurement Spark would shuffle
     a whole fact table to join it with what turns out to be a few rows.
     """
-    path = scratch_path(df.sparkSession)
+    path = path or scratch_table_path(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

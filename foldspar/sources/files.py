@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -69,3 +71,25 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+class OwnFolders:
+    """Folders that were made through this object, which are the only ones that it can remove."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._made: dict[str, Location] = {}
+
+    def reserve(self, path: str) -> str:
+        """Take charge of a path that the caller is about to create."""
+        folder = Location(self.spark, path)
+        if folder.exists():
+            raise FileExistsError(f"{path} is there already.")
+        self._made[path] = folder
+        return path
+
+    def release(self, keep: Iterable[str] = ()) -> None:
+        """Remove all of them, apart from those to `keep`."""
+        for path in sorted(self._made.keys() - set(keep)):
+            folder = self._made.pop(path)
+            folder._fs.delete(folder._path, True)

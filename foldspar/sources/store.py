@@ -1,7 +1,7 @@
 """Parquet tables that survive a stop in the middle of a write.
 
 Every write goes to a new numbered folder, and counts only once its `_SUCCESS` marker is there.
-Nothing is overwritten or removed, so a reader sees the old table or the new one, never a mix.
+Nothing is overwritten, so a reader sees the old table or the new one, never a mix.
 Appends and upserts expect one writer per table at a time.
 """
 
@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foldspar.sources.files import Location
+from foldspar.sources.files import Location, OwnFolders
 
 _MARKER = "_SUCCESS"
 _FOLDER = re.compile(r"(\d{8})-[0-9a-f]{8}-([\w.-]+)", re.ASCII)
@@ -109,17 +109,32 @@ class KeyedTable(VersionedFolder):
 
     An upsert writes only its own rows, and reading picks each key's newest. After
     `compact_after` upserts the current rows are written out whole, which bounds that work.
+
+    With `expire`, a compaction also removes what this object wrote before the previous one. That
+    bounds the size and the listings of a long-lived writer's table, and leaves a reader
+    `compact_after` upserts of time. An expired batch is no longer recognised if it comes again.
     """
 
     VERSION = "stored_version"
     _COMPACTED = "compacted"
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        compact_after: int = 16,
+        expire: bool = False,
     ):
         super().__init__(spark, path)
         self.keys = list(keys)
         self.compact_after = compact_after
+        self._expiring = OwnFolders(spark) if expire else None
+
+    def _write(self, rows: DataFrame, version: Version) -> None:
+        if self._expiring:
+            self._expiring.reserve(version.path)
+        rows.write.parquet(version.path)
 
     def _live(self) -> list[Version]:
         versions = self.versions()
@@ -134,14 +149,17 @@ class KeyedTable(VersionedFolder):
         """Insert or replace rows by key. Returns False, doing nothing, for a repeated `batch`."""
 
         def write(new: Version) -> None:
-            changes.withColumn(self.VERSION, F.lit(new.number)).write.parquet(new.path)
+            self._write(changes.withColumn(self.VERSION, F.lit(new.number)), new)
 
         if self.find(f"batch-{batch}"):
             return False
         self.commit(write, f"batch-{batch}")
-        if len(self._live()) > self.compact_after:
+        if len(live := self._live()) > self.compact_after:
             current = self.read(with_version=True)
-            self.commit(lambda new: current.write.parquet(new.path), self._COMPACTED)
+            self.commit(lambda new: self._write(current, new), self._COMPACTED)
+            if self._expiring:
+                self._expiring.release(keep=[self.latest().path, *(v.path for v in live)])
+                self._finished.clear()
         return True
 
     def merge(

@@ -2,7 +2,7 @@
 
 A job's table and progress lie in its folder below `out_dir`. Run it again with the same
 `out_dir`, and it picks up just the files that have arrived since. No row is too late to count,
-so there are no watermarks.
+so there are no watermarks. `sinks` explains `every` and `expire`.
 """
 
 from __future__ import annotations
@@ -45,7 +45,11 @@ def stream_enrich_rides(
 
 
 def stream_car_ride_stats(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    expire: bool = False,
 ) -> DataFrame:
     """Keep each car's ride count, distinct users, and speed, distance and rating statistics."""
     work = Workspace(spark, data_dir, "stream_car_ride_stats", out_dir)
@@ -59,11 +63,16 @@ def stream_car_ride_stats(
         Stat("nunique_user_id", "count", "user_id"),
         *column_stats(measures, ["min", "max", "mean", "std", "sum"]),
     ]
-    return upsert_into_table(summarize(events, ["car_id"], stats), ["car_id"], work.folder, every)
+    per_car = summarize(events, ["car_id"], stats)
+    return upsert_into_table(per_car, ["car_id"], work.folder, every, expire)
 
 
 def stream_fold_scores(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    expire: bool = False,
 ) -> DataFrame:
     """Keep each running fold's row counts, and its errors on the training cars so far."""
     work = Workspace(spark, data_dir, "stream_fold_scores", out_dir)
@@ -78,11 +87,15 @@ def stream_fold_scores(
         F.expr("sqrt(avg(error * error)) AS rmse"),
         F.expr("avg(abs(error)) AS mae"),
     )
-    return upsert_into_table(scores, SOURCE, work.folder, every)
+    return upsert_into_table(scores, SOURCE, work.folder, every, expire)
 
 
 def stream_host_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    expire: bool = False,
 ) -> DataFrame:
     """Keep the requests and exact distinct users of each host and age group as shards arrive."""
     work = Workspace(spark, data_dir, "stream_host_counts", out_dir)
@@ -92,7 +105,7 @@ def stream_host_counts(
         shards.select(*keys, "request_count"), shards.selectExpr(*keys, "explode(users) AS visitor")
     )
     stats = [Stat("request_count", "sum", "request_count"), Stat("user_count", "count", "visitor")]
-    return upsert_into_table(summarize(events, keys, stats), keys, work.folder, every)
+    return upsert_into_table(summarize(events, keys, stats), keys, work.folder, every, expire)
 
 
 def stream_score_cars(

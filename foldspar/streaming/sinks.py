@@ -1,7 +1,8 @@
 """Running a stream into a table exactly once, however often it is stopped and restarted.
 
 By default a run works off the files that have arrived and ends, which suits a scheduler. With
-`every`, such as "1 minute", it keeps polling until it is stopped.
+`every`, such as "1 minute", it keeps polling until it is stopped. With `expire`, such a run
+also removes its own versions of a keyed table once they are long superseded.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from foldspar.operators.partials import Mergeable
 from foldspar.runtime import is_local, settings, small_table
 from foldspar.sources.store import KeyedTable
 
-
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE = {
@@ -54,10 +54,14 @@ def append_to_table(stream: DataFrame, folder: str, every: str | None = None) ->
 
 
 def upsert_into_table(
-    stream: DataFrame, keys: Sequence[str], folder: str, every: str | None = None
+    stream: DataFrame,
+    keys: Sequence[str],
+    folder: str,
+    every: str | None = None,
+    expire: bool = False,
 ) -> DataFrame:
     """Upsert an aggregation's changed rows into the keyed table `{folder}/table`; return it."""
-    table = KeyedTable(stream.sparkSession, f"{folder}/table", keys)
+    table = KeyedTable(stream.sparkSession, f"{folder}/table", keys, expire=expire)
 
     def store(changes: DataFrame, batch_id: int) -> None:
         if not table.upsert(changes, str(batch_id)):
@@ -69,13 +73,17 @@ def upsert_into_table(
 
 
 def merge_into_table(
-    stream: DataFrame, summary: Mergeable, folder: str, every: str | None = None
+    stream: DataFrame,
+    summary: Mergeable,
+    folder: str,
+    every: str | None = None,
+    expire: bool = False,
 ) -> DataFrame:
     """Merge each batch's `summary` into the keyed table `{folder}/table`, and return that.
 
     The table is the only state, so other jobs can read the summaries and merge them further.
     """
-    table = KeyedTable(stream.sparkSession, f"{folder}/table", summary.keys)
+    table = KeyedTable(stream.sparkSession, f"{folder}/table", summary.keys, expire=expire)
 
     def store(rows: DataFrame, batch_id: int) -> None:
         table.merge(summary.of(rows), summary.combine, str(batch_id))

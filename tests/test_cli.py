@@ -1,6 +1,10 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from foldspar.cli import main
+from foldspar.runtime import measured
 
 
 def test_a_job_runs_with_parameters_and_stores_its_result(spark, awkward_dir, out_dir):
@@ -8,6 +12,20 @@ def test_a_job_runs_with_parameters_and_stores_its_result(spark, awkward_dir, ou
     assert {row.fold for row in spark.read.parquet(out_dir).collect()} == {1, 2, 3}
 
 
+def test_a_clean_run_leaves_its_result_and_no_scratch_table(spark, out_dir):
+    files = []
+
+    def job(spark, data_dir):
+        """Three rows by way of a scratch table."""
+        rows = measured(spark.range(3))
+        files.extend(Path(urlparse(file).path) for file in rows.inputFiles())
+        return rows
+
+    main(["job", "anywhere", "--write", out_dir, "--clean"], {"job": job})
+    assert files and not any(map(Path.exists, files))
+    assert spark.read.parquet(out_dir).count() == 3
+
+
 def test_help_lists_the_jobs(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

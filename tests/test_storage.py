@@ -1,7 +1,9 @@
 """Stored tables, reusable stages and incremental updates."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,6 +12,7 @@ from foldspar import runtime
 from foldspar.plans.cleaning import prepare_rides
 from foldspar.plans.features import MAX_WORK_TYPES, car_repair_stats, refresh_repair_stats
 from foldspar.plans.traffic import approx_host_users
+from foldspar.sources.files import OwnFolders
 from foldspar.sources.store import AppendTable, KeyedTable, SnapshotTable
 from foldspar.sources.workspace import Workspace
 from tests.awkward_data import write_table
@@ -53,6 +56,46 @@ def test_upserts_keep_the_newest_row_across_compactions(spark, table, out_dir):
     assert len({Path(file).parent for file in stored.read().inputFiles()}) == 2
 
 
+def test_a_writer_expires_only_its_own_superseded_versions(spark, table, out_dir):
+    def upsert(stored, batch):
+        return stored.upsert(table("key int, v int", [(batch, batch), (9, batch)]), str(batch))
+
+    upsert(KeyedTable(spark, out_dir, ["key"]), 0)
+    stored = KeyedTable(spark, out_dir, ["key"], compact_after=2, expire=True)
+    for batch in range(1, 7):
+        reader = stored.read()
+        upsert(stored, batch)
+    tags = [version.tag for version in stored.versions()]
+    assert tags == ["batch-0", "compacted", "batch-5", "batch-6", "compacted"]
+    assert reader.count() == 7 and not upsert(stored, 6)
+    assert_same_rows(stored.read(), [*((n, n) for n in range(7)), (9, 6)])
+
+
+def test_a_folder_that_exists_cannot_become_ones_own(spark, tmp_path):
+    own = OwnFolders(spark)
+    with pytest.raises(FileExistsError):
+        own.reserve(str(tmp_path))
+    own.release()
+    assert tmp_path.exists()
+
+
+def test_scratch_tables_end_with_their_block(spark):
+    def scratch_file(_=None):
+        return Path(urlparse(runtime.measured(spark.range(1)).inputFiles()[0]).path)
+
+    before = scratch_file()
+    with runtime.temporary_scratch(spark):
+        with pytest.raises(RuntimeError), runtime.temporary_scratch(spark):
+            inner = scratch_file()
+            raise RuntimeError("stopped")
+        outer = runtime.map_concurrently(spark, scratch_file, range(2))
+        with ThreadPoolExecutor() as pool:
+            unrelated = pool.submit(scratch_file).result()
+        assert not inner.exists() and all(map(Path.exists, outer))
+    assert not any(map(Path.exists, outer))
+    assert all(map(Path.exists, [before, unrelated, scratch_file()]))
+
+
 def test_a_stage_is_rebuilt_only_for_new_inputs_or_parameters(spark, tmp_path, out_dir):
     write_table(tmp_path, "run_logs", [("a", "")])
     build = Mock(side_effect=lambda: spark.range(1))
