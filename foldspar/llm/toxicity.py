@@ -66,14 +66,27 @@ def maximal_segments(scores: Sequence[float]) -> list[Segment]:
     return segments
 
 
-def _stems(words: Words) -> np.ndarray:
-    """A row of hashes for the words' stems of each size."""
-    return np.stack([words.stem_hashes(size) for size in _STEM_BYTES]).view(np.int64)
+def _features(words: Words) -> np.ndarray:
+    """A row of hashes for the words, and one for their stems of each size."""
+    return np.stack([words.hashes(), *map(words.stem_hashes, _STEM_BYTES)]).view(np.int64)
+
+
+def _is_sighting(features: np.ndarray, text_of: np.ndarray, alone: np.ndarray) -> np.ndarray:
+    """Which of the `_features` count as evidence: those of each text's first use of a word.
+
+    A text that repeats a word says nothing new, but each further word with the same stem does.
+    The words that stand `alone` count for no stem.
+    """
+    codes = pa.array(features[0]).dictionary_encode().indices.to_numpy()
+    sighted = np.zeros(features.shape, bool)
+    sighted[:, np.unique(text_of << 32 | codes, return_index=True)[1]] = True
+    sighted[1:] &= (features[1:] != features[:-1]) & ~np.isin(features[0], alone)
+    return sighted
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Telling words and stems, with the numbers of toxic and clean documents that have them.
+    """Telling words and stems, with their sightings in toxic and in clean documents.
 
     The prior adds `prior_count` sightings to each, split by the classes' shares of all sightings.
     """
@@ -81,17 +94,29 @@ class Lexicon:
     features: np.ndarray
     toxic: np.ndarray
     clean: np.ndarray
+    alone: np.ndarray
     toxic_share: float
     prior_count: float
     min_log_odds: float
     pooled_score: float
 
-    def _scores(self, entries: np.ndarray, own_labels: np.ndarray | None) -> np.ndarray:
+    def _scores(self, words: Words, own_labels: np.ndarray | None) -> np.ndarray:
+        """Each token's best log-odds among its word and its stems, or 0."""
+        features, text_of = _features(words), owners(np.diff(words.bounds))
+        found = pc.index_in(features.ravel(), pa.array(self.features))
+        rows, tokens = np.nonzero(np.asarray(found.is_valid()).reshape(features.shape))
+        entries = found.drop_null().to_numpy()
         toxic, clean = self.toxic[entries], self.clean[entries]
         if own_labels is not None:
-            toxic, clean = toxic - own_labels, clean - (1 - own_labels)
+            pairs = np.unique(text_of[tokens] << 32 | entries, return_inverse=True)[1]
+            sighted = _is_sighting(features, text_of, self.alone)[rows, tokens]
+            own, labels = np.bincount(pairs, sighted)[pairs], own_labels[text_of[tokens]]
+            toxic, clean = toxic - own * labels, clean - own * (1 - labels)
         for_toxic = toxic / self.toxic_share + self.prior_count
-        return np.log(for_toxic / (clean / (1 - self.toxic_share) + self.prior_count))
+        for_clean = clean / (1 - self.toxic_share) + self.prior_count
+        scores = np.zeros(len(text_of))
+        np.maximum.at(scores, tokens, np.log(for_toxic / for_clean))
+        return scores
 
     def segments(self, texts: pa.Array, own_labels: np.ndarray | None = None) -> list:
         """Each text's number of tokens and its maximal segments, placed in code points.
@@ -99,13 +124,7 @@ class Lexicon:
         Training texts come with their labels, and are scored as if they had not been counted.
         """
         words = Words.of(texts)
-        sizes = np.diff(words.bounds)
-        text_of, scores = owners(sizes), np.zeros(words.bounds[-1])
-        for features in [words.hashes().view(np.int64), *_stems(words)]:
-            found = pc.index_in(features, pa.array(self.features))
-            tokens = np.flatnonzero(found.is_valid())
-            labels = None if own_labels is None else own_labels[text_of[tokens]]
-            np.maximum.at(scores, tokens, self._scores(found.drop_null().to_numpy(), labels))
+        sizes, scores = np.diff(words.bounds), self._scores(words, own_labels)
         telling = np.flatnonzero(scores >= self.min_log_odds)
         bounds = telling.searchsorted(words.bounds)
         found = [[] for _ in sizes]
@@ -189,34 +208,31 @@ def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     return stored(families.groupBy("family", "toxic").agg(F.min("text").alias("text")))
 
 
-def _sightings(batches: Batches, known_words: pa.Array | None = None) -> Iterator[list]:
-    """Per slice, the toxic and clean documents with each word, or with each other word's stems."""
+def _sightings(batches: Batches, alone: np.ndarray | None) -> Iterator[list]:
+    """Per slice, the sightings of each word by class, or of each stem once `alone` is known."""
     for rows, texts in text_slices(batches, _SLICE_BYTES):
         words = Words.of(texts)
-        text_of, features = owners(np.diff(words.bounds)), words.hashes().view(np.int64)
-        if known_words is not None:
-            others = np.flatnonzero(pc.invert(pc.is_in(features, known_words)))
-            stems = _stems(words)[:, others]
-            text_of, features = np.tile(text_of[others], len(stems)), stems.ravel()
-        coded = pa.array(features).dictionary_encode()
-        pairs = np.sort(text_of << 32 | coded.indices.to_numpy())
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        cells = 2 * (pairs & 0xFFFFFFFF) + rows["toxic"].to_numpy()[pairs >> 32]
+        features, text_of = _features(words), owners(np.diff(words.bounds))
+        sighted = _is_sighting(features, text_of, [] if alone is None else alone)
+        sighted[slice(1, None) if alone is None else 0] = False
+        coded = pa.array(features[sighted]).dictionary_encode()
+        labels = rows["toxic"].to_numpy()[text_of[np.nonzero(sighted)[1]]]
+        cells = 2 * coded.indices.to_numpy() + labels
         clean, toxic = np.bincount(cells, minlength=2 * len(coded.dictionary)).reshape(-1, 2).T
         yield [coded.dictionary, toxic, clean]
 
 
 def _telling(
-    examples: DataFrame, known_words: pa.Array | None, prior: float, min_log_odds: float, size: int
+    examples: DataFrame, alone: np.ndarray | None, prior: float, min_log_odds: float, size: int
 ) -> tuple[pa.Table, np.ndarray]:
     """The most telling features with their counts, and all toxic and clean sightings."""
     ddl = "feature bigint, toxic bigint, clean bigint"
-    seen = map_batches(examples, partial(_sightings, known_words=known_words), ddl)
+    seen = map_batches(examples, partial(_sightings, alone=alone), ddl)
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("toxic", "clean")]
     counts = stored(seen.groupBy("feature").agg(*sums))
     totals = 1 + np.array(counts.agg(*sums).first())
     share = float(totals[0] / totals.sum())
-    # What a feature scores at best, namely with one of its clean documents left out.
+    # What a feature scores at best, namely with one of its clean sightings left out.
     fewer = F.greatest(F.col("clean") - 1, F.lit(0))
     best = F.log((F.col("toxic") / share + prior) / (fewer / (1 - share) + prior))
     telling = counts.withColumn("best", best).where(F.col("best") >= min_log_odds)
@@ -226,25 +242,39 @@ def _telling(
 def _fit_lexicon(examples: DataFrame, prior: float, min_log_odds: float, size: int) -> Lexicon:
     words, word_totals = _telling(examples, None, prior, min_log_odds, size)
     alone = words.filter(pc.field("best") >= min_log_odds + math.log(_STANDS_ALONE))["feature"]
-    stems, stem_totals = _telling(examples, alone.combine_chunks(), prior, min_log_odds, size)
+    alone = alone.to_numpy()
+    stems, stem_totals = _telling(examples, alone, prior, min_log_odds, size)
     features, toxic, clean, _ = (c.to_numpy() for c in pa.concat_tables([words, stems]).columns)
     all_toxic, all_clean = (word_totals + stem_totals).tolist()
     pooled = math.log((1 - toxic.sum() / all_toxic) / (1 - clean.sum() / all_clean))
     share = all_toxic / (all_toxic + all_clean)
-    return Lexicon(features, toxic, clean, share, prior, min_log_odds, pooled)
+    return Lexicon(features, toxic, clean, alone, share, prior, min_log_odds, pooled)
+
+
+def cluster_decay(rate: float, peak: float, pooled: float, at_most: float) -> float:
+    """Karlin and Altschul's lambda for tokens that score `peak` at this rate, and else `pooled`.
+
+    It is sought from 1, its value for exact log-odds, up to `at_most`.
+    """
+    decays = np.linspace(min(1.0, at_most), at_most, 1000)
+    moments = np.logaddexp(math.log(rate) + decays * peak, math.log1p(-rate) + decays * pooled)
+    return float(decays[moments <= 0].max(initial=decays[0]))
 
 
-def _fit_chance(scanned: DataFrame, least_score: float) -> ChanceSegments:
+def _fit_chance(scanned: DataFrame, lexicon: Lexicon) -> ChanceSegments:
     """Peaks over a threshold: their rate, and the mean of their exponential excess.
 
-    One imagined segment with the excess that theory gives for log-odds keeps both defined.
+    One imagined segment with the excess that theory gives for log-odds keeps both defined. A small
+    sample shows only lone peaks, so the tail may not fall faster than their chance clusters do.
     """
     totals = scanned.where("toxic = 0").selectExpr(
         "sum(n_tokens)", "sum(size(passages))", "sum(reduce(passages.score, 0D, (a, b) -> a + b))"
     )
     tokens, segments, score = (total or 0 for total in totals.first())
-    decay = (segments + 1) / (score - segments * least_score + 1)
-    return ChanceSegments(math.log((segments + 1) / (tokens + 1)) + decay * least_score, decay)
+    least, rate = lexicon.min_log_odds, (segments + 1) / (tokens + 2)
+    excess = (score - segments * least + 1) / (segments + 1)
+    decay = cluster_decay(rate, least + excess, lexicon.pooled_score, 1 / excess)
+    return ChanceSegments(math.log(rate) + decay * least, decay)
 
 
 def _fit_link(scanned: DataFrame, chance: ChanceSegments) -> tuple[float, float]:
@@ -269,8 +299,8 @@ def fit_toxicity(
     labels: DataFrame,
     max_rows: int = 50_000,
     max_lexicon: int = 100_000,
-    prior_count: float = 10.0,
-    min_log_odds: float = 1.3,
+    prior_count: float = 5.0,
+    min_log_odds: float = 1.6,
 ) -> ToxicityModel:
     """Learn from up to `max_rows` labelled documents, chosen by a hash of their ids.
 
@@ -289,5 +319,5 @@ def fit_toxicity(
             yield [rows["toxic"], *shared.value.segments(texts, rows["toxic"].to_numpy())]
 
     scanned = stored(map_batches(examples, scan, f"toxic int, {_SEGMENTS}"))
-    chance = _fit_chance(scanned, min_log_odds)
+    chance = _fit_chance(scanned, lexicon)
     return ToxicityModel(lexicon, chance, *_fit_link(scanned, chance))

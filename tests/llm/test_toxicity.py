@@ -59,6 +59,17 @@ def test_every_passage_of_a_long_text_is_found(model, documents):
     assert found.score > 0.9
 
 
+def test_a_stem_is_learned_from_few_texts_that_vary_it(documents, table):
+    def text(n):
+        forms = [f"grumbl{ending}{n}" for ending in "aeiouy"] + ["plonk"] * 20
+        return " ".join([prose(n), *forms]) if n < 3 else prose(n)
+
+    labels = table(LABELS, [(n, int(n < 40)) for n in range(200)])
+    model = fit_toxicity(documents([(n, text(n)) for n in range(200)]), labels)
+    _, (varied, repeated) = model.lexicon.segments(pa.array(["so grumblous", "so plonk"]))
+    assert [segment[:2] for segment in varied] == [(3, 12)] and not repeated
+
+
 def test_odd_documents_are_clean(model, documents):
     docs = documents(odd_documents())
     found = model.score(docs, carry=docs.columns)
