@@ -12,6 +12,7 @@ from foldspar.functions.names import quote
 IDENTITY = ["_rank", "_version"]
 
 _LAST_RANK = (1 << 63) - 1
+_BLOCK_CHARS = 256
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -19,6 +20,39 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each element of an array, `combine` over all up to it, which must be associative.
+
+    Appending to an accumulator would copy it every time. This scan (Hillis and Steele, 1986)
+    doubles its reach in each pass instead, and so needs only log2(n) of them.
+    """
+
+    def widen(totals: Column, level: Column) -> Column:
+        def with_earlier(own: Column, place: Column) -> Column:
+            earlier = place - F.pow(2, level).cast("int")
+            return F.when(earlier >= 0, combine(totals[earlier], own)).otherwise(own)
+
+        return F.transform(totals, with_earlier)
+
+    def scan(items: Column) -> Column:
+        passes = F.floor(F.log2(F.greatest(F.size(items), F.lit(1))))
+        return F.aggregate(F.sequence(F.lit(0), passes), items, widen)
+
+    return let(values, scan)
+
+
+def blocks_of(text: Column) -> Column:
+    """A text in blocks of equally many code points, for `stretch`."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}"), 0)
+
+
+def stretch(blocks: Column, start: Column, end: Column) -> Column:
+    """The code points `start` to `end - 1`. `substring` would walk there from the text's start."""
+    first, last = (F.floor(place / _BLOCK_CHARS).cast("int") for place in (start, end))
+    around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+    return F.substring(around, start % _BLOCK_CHARS + 1, end - start)
+
+
 def identity(*content: str) -> list[Column]:
     """The `IDENTITY` columns, which name a document even where ids are null or repeat.
 

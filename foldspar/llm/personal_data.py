@@ -7,12 +7,13 @@ and its `replacement`.
 from __future__ import annotations
 
 from collections.abc import Callable
+from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from foldspar.llm.expressions import let
+from foldspar.llm.expressions import blocks_of, let, running, stretch
 
 SPANS = "array<struct<start: int, end: int, kind: string, value: string, replacement: string>>"
 
@@ -70,23 +71,16 @@ def find_spans(
 ) -> Column:
     """The leftmost non-overlapping matches for which `replace` gives a replacement, not null."""
 
-    def advance(state: Column, step: Column) -> Column:
-        start = state["at"] + step["gap"]
-        end = start + F.length(step["value"])
-        span = F.array(F.struct(start, end, F.lit(kind), step["value"], step["new"])).cast(SPANS)
-        found = F.when(step["new"].isNotNull(), F.concat(state["found"], span))
-        return F.struct(end.alias("at"), found.otherwise(state["found"]).alias("found"))
-
-    def step(value: Column, gap: Column) -> Column:
-        new = replace(value).alias("new")
-        return F.struct(F.length(gap).alias("gap"), value.alias("value"), new)
+    def span(value: Column, end: Column) -> Column:
+        return F.struct(end - F.length(value), end, F.lit(kind), value, replace(value))
 
     def place(matches: Column) -> Column:
-        steps = F.zip_with(matches, F.slice(F.split(text, pattern), 1, F.size(matches)), step)
-        nothing = F.struct(F.lit(0).alias("at"), no_spans().alias("found"))
+        gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
+        steps = F.zip_with(gaps, matches, lambda gap, value: F.length(gap) + F.length(value))
+        spans = F.zip_with(matches, running(steps.cast("array<int>"), add), span).cast(SPANS)
+        wanted = F.filter(spans, lambda found: found["replacement"].isNotNull())
         any_wanted = F.exists(matches, lambda value: replace(value).isNotNull())
-        placed = F.aggregate(steps, nothing, advance)["found"]
-        return F.when(any_wanted, placed).otherwise(no_spans())
+        return F.when(any_wanted, wanted).otherwise(no_spans())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), place)
 
@@ -108,17 +102,22 @@ def identifier_spans(text: Column) -> Column:
     return F.when(text.rlike("[0-9@]"), found).otherwise(no_spans())
 
 
+def reached(spans: Column) -> Column:
+    """How far the ordered spans reach before each of them, and finally all together."""
+    return running(F.array_prepend(spans["end"], 0), F.greatest)
+
+
 def rewrite(text: Column, spans: Column) -> Column:
     """`text` with each of the ordered spans replaced. Overlapping ones leave the first's mark."""
 
-    def advance(state: Column, span: Column) -> Column:
-        at, parts = state["at"], state["parts"]
-        part = F.concat(F.substring(text, at + 1, span["start"] - at), span["replacement"])
-        parts = F.when(span["start"] >= at, F.array_append(parts, part)).otherwise(parts)
-        return F.struct(F.greatest(at, span["end"]).alias("at"), parts.alias("parts"))
+    def joined(known: Column) -> Column:
+        blocks, ends = known["blocks"], known["ends"]
+
+        def up_to(span: Column, n: Column) -> Column:
+            part = F.concat(stretch(blocks, ends[n], span["start"]), span["replacement"])
+            return F.when(span["start"] >= ends[n], part)
 
-    def finish(state: Column) -> Column:
-        return F.concat(F.array_join(state["parts"], ""), F.substr(text, state["at"] + 1))
+        rest = F.substr(F.array_join(blocks, ""), F.element_at(ends, -1) + 1)
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    return F.aggregate(spans, nothing, advance, finish)
+    return let(F.struct(blocks_of(text).alias("blocks"), reached(spans).alias("ends")), joined)

@@ -21,6 +21,7 @@ from foldspar.llm.personal_data import (
     identifier_spans,
     in_text_order,
     no_spans,
+    reached,
     rewrite,
 )
 from foldspar.llm.tasks import stored
@@ -111,11 +112,19 @@ def _replacements(docs: DataFrame, flagged: DataFrame, policy: DisclosurePolicy)
 
 
 def _with_term_spans(text: Column, spans: Column, replacements: Column) -> Column:
-    def is_free(term: Column) -> Column:
-        return ~F.exists(spans, lambda s: (s["start"] < term["end"]) & (term["start"] < s["end"]))
+    def without_covered_terms(ordered: Column, ends: Column) -> Column:
+        def stays(span: Column, n: Column) -> Column:
+            next_start = F.coalesce(F.get(ordered, n + 1)["start"], span["end"])
+            is_free = (ends[n] <= span["start"]) & (span["end"] <= next_start)
+            return is_free | (span["kind"] != TERM_KIND)
+
+        return F.filter(ordered, stays)
 
     terms = find_spans(text, _TERM, TERM_KIND, lambda term: replacements[F.lower(term)])
-    together = in_text_order(spans, F.filter(terms, is_free))
+    together = let(
+        in_text_order(spans, terms),
+        lambda ordered: let(reached(ordered), lambda ends: without_covered_terms(ordered, ends)),
+    )
     return F.when(replacements.isNull(), spans).otherwise(together)
 
 

@@ -10,7 +10,7 @@ import regex
 from pyspark.sql import functions as F
 
 from foldspar.llm.jobs import personal_data_spans
-from foldspar.llm.personal_data import identifier_spans
+from foldspar.llm.personal_data import identifier_spans, rewrite
 from foldspar.llm.sanitisation import DisclosurePolicy, sanitise
 from tests.helpers import assert_same_rows, physical_plan
 from tests.llm.texts import odd_documents, prose, sample_documents
@@ -79,6 +79,30 @@ def test_very_long_runs_need_neither_stack_nor_quadratic_time(table):
     assert [size for (size,) in found.collect()] == [0, 0, 0, 1]
 
 
+def test_rewriting_equals_plain_slicing(table):
+    def plain(text):
+        at, parts = 0, []
+        for start, end, kind, _ in plain_identifiers(text):
+            if start >= at:
+                parts += [text[at:start], f"[{kind.upper()}]"]
+            at = max(at, end)
+        return "".join(parts) + text[at:]
+
+    generator = random.Random(2)
+    pieces = [*" \n\ré😀", "😀é" * 200, "a@b.org", "+1 4111 1111 1117", "x@10.0.0.1", "1.2.3.4"]
+    texts = ["".join(generator.choices(pieces, k=generator.randint(0, 90))) for _ in range(300)]
+    texts += ["é" * size + "a@b.org" for size in (248, 249, 250, 255, 256, 257)]
+    rows = table("text string", zip(texts)).withColumn("spans", identifier_spans(F.col("text")))
+    for text, found in rows.select("text", rewrite(F.col("text"), F.col("spans"))).collect():
+        assert found == plain(text)
+
+
+def test_a_directory_of_very_many_addresses(documents):
+    text = " é ".join(f"user{n}@example.org" for n in range(50_000))
+    found = sanitise(documents([(1, text)])).select("sanitised_text").first()[0]
+    assert found.split(" é ") == ["[EMAIL]"] * 50_000
+
+
 def test_the_sample_documents_and_edited_copies(spark, medium_dir, documents, tmp_path):
     def listed(spans):
         return ",".join(f"{kind}:{start}:{end}" for start, end, kind, _ in spans)
