@@ -1,6 +1,7 @@
 """The text operators as jobs over a data folder with `documents`, `labels` and `benchmark`.
 
-Each job reports on every document, with checksums in place of large outputs.
+Each job reports on every document, with checksums in place of large outputs. Two read other
+inputs and return whole results: `crawl_revisits` and `token_index`.
 """
 
 from __future__ import annotations
@@ -12,25 +13,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldspar.llm.decontamination import find_contamination
+from foldspar.llm.edit_counts import apply_edits, index_tokens
 from foldspar.llm.line_frequency import apply_quality_rules
 from foldspar.llm.packing import pack_documents
 from foldspar.llm.personal_data import KINDS
 from foldspar.llm.repeats import remove_repeats
+from foldspar.llm.revisits import resolve_revisits
 from foldspar.llm.sanitisation import sanitise
 from foldspar.llm.simhash import near_duplicate_classes
 from foldspar.llm.token_files import read_token_files, write_token_files
 from foldspar.llm.toxicity import ToxicityModel, fit_toxicity
+from foldspar.llm.warc import parse_records, read_warc
 from foldspar.runtime import scratch_path, spread
 from foldspar.sources.tables import table_path
 
 __all__ = [
     "contaminated_documents",
+    "crawl_revisits",
     "near_duplicates",
     "packed_sequences",
     "personal_data_spans",
     "quality_verdicts",
     "repeated_passages",
     "token_file_contents",
+    "token_index",
     "toxicity_scores",
 ]
 
@@ -113,6 +119,31 @@ def packed_sequences(
     return pack_documents(read_input(spark, data_dir), tokenizer_path, capacity)
 
 
+def crawl_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each not-modified revisit in a folder of WARC files, with the response that it stands for."""
+    return resolve_revisits(parse_records(read_warc(spark, data_dir)))
+
+
+def token_index(
+    spark: SparkSession,
+    data_dir: str,
+    edits: str | None = None,
+    previous: str | None = None,
+    tokenizer_path: str | None = None,
+) -> DataFrame:
+    """Each document's text, token count and segment trees, after the Parquet table of `edits`.
+
+    Name a stored result as `previous` to go on from it. The folder's documents are then not read,
+    and only what the edits touch is encoded again.
+    """
+    tokenizer_path = tokenizer_path or default_tokenizer()
+    if previous:
+        index = spark.read.parquet(previous)
+    else:
+        index = index_tokens(read_input(spark, data_dir), tokenizer_path)
+    return apply_edits(index, spark.read.parquet(edits), tokenizer_path) if edits else index
+
+
 def token_file_contents(
     spark: SparkSession,
     data_dir: str,

@@ -5,10 +5,10 @@ from __future__ import annotations
 import gzip
 import io
 import re
-from collections.abc import Iterator
-from itertools import batched
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +16,7 @@ from foldspar.llm.tasks import Batches, map_batches
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _BLOCK_LENGTH = re.compile(rb"^content-length:\s*(\d+)", re.IGNORECASE | re.MULTILINE)
-_RECORDS_AT_ONCE = 64
+_BYTES_AT_ONCE = 4 << 20
 _FOLD = r"\r?\n[ \t]+"
 _URL = r"(?is)\A\s*<?(?:https?://)?(?:[^/?#@]*@)?([^/?#>]*)/?([^?#>]*)\??([^#>]*)"
 
@@ -37,17 +37,32 @@ def _split_records(stream: BinaryIO) -> Iterator[bytes]:
             yield head + block
 
 
+def _opened(content: pa.Buffer) -> BinaryIO:
+    """A file's bytes as a stream, without a copy, and unzipped while they are read."""
+    stream = io.BufferedReader(pa.BufferReader(content))
+    return gzip.open(stream) if stream.peek().startswith(_GZIP_MAGIC) else stream
+
+
+def _in_portions(records: Iterable[bytes]) -> Iterator[list[bytes]]:
+    waiting, size = [], 0
+    for record in records:
+        waiting.append(record)
+        size += len(record)
+        if size >= _BYTES_AT_ONCE:
+            yield waiting
+            waiting, size = [], 0
+    if waiting:
+        yield waiting
+
+
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The bytes of each `record` in plain or gzipped WARC files. A damaged file fails the job."""
 
     def split(batches: Batches) -> Iterator[list]:
         for batch in batches:
             for file in batch["content"]:
-                content = file.as_py()
-                stream = io.BytesIO(content)
-                stream = gzip.open(stream) if content.startswith(_GZIP_MAGIC) else stream
-                for records in batched(_split_records(stream), _RECORDS_AT_ONCE):
-                    yield [list(records)]
+                for records in _in_portions(_split_records(_opened(file.as_buffer()))):
+                    yield [records]
 
     files = spark.read.format("binaryFile").load(path).select("content")
     return map_batches(files, split, "record binary")

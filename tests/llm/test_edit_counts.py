@@ -5,6 +5,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from foldspar.llm.edit_counts import apply_edits, index_tokens
+from foldspar.llm.jobs import token_index
 from foldspar.llm.tasks import stored
 from tests.helpers import assert_same_rows
 from tests.llm.texts import odd_documents, prose
@@ -62,3 +63,14 @@ def test_odd_documents_and_edits(documents, table, tokenizer_path, encode, large
 def test_empty_tables(documents, table, tokenizer_path):
     index = index_tokens(documents([]), tokenizer_path)
     assert apply_edits(index, table(EDITS, []), tokenizer_path).collect() == []
+
+
+def test_the_job_goes_on_from_a_stored_index(spark, table, documents, encode, tmp_path):
+    documents([(1, prose(1, 2000))]).write.parquet(str(tmp_path / "documents.parquet"))
+    index, edits = str(tmp_path / "index"), str(tmp_path / "edits")
+    token_index(spark, str(tmp_path)).write.parquet(index)
+    ddl = "doc_id bigint, step int, start int, end int, replacement string"
+    table(ddl, [(1, 0, 0, 0, "New words. ")]).write.parquet(edits)
+    found = token_index(spark, "unread", edits, previous=index).first()
+    assert found.n_tokens == len(encode("New words. " + prose(1, 2000)))
+    assert found.encoded_chars < len(found.text) / 10

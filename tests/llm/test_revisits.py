@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from foldspar.llm.jobs import crawl_revisits
 from foldspar.llm.revisits import latest_earlier, resolve_revisits
 from foldspar.llm.warc import canonical_url, parse_records, read_warc
 from tests.helpers import assert_same_rows
@@ -123,5 +124,16 @@ def test_files_are_split_into_records(spark, tmp_path):
         read_warc(spark, str(tmp_path / "c.warc")).collect()
 
 
+def test_a_revisit_finds_its_original_in_another_file(spark, tmp_path):
+    url, tag, body = "http://example.org/", 'ETag: "1"', b"x" * (5 << 20)
+    crawl = [record("response", "r", url, "01", ["HTTP/1.1 200 OK", tag], body)]
+    crawl.append(response("other", f"{url}other", "01"))
+    (tmp_path / "first.warc.gz").write_bytes(gzip.compress(b"\r\n\r\n".join(crawl)))
+    (tmp_path / "second.warc").write_bytes(revisit("v", url, "02", tag))
+    found = crawl_revisits(spark, str(tmp_path))
+    found = found.selectExpr("record_id", "status", "original_id", "length(payload)")
+    assert_same_rows(found, [("v", "resolved", "r", len(body))])
+
+
 def test_an_empty_table(resolve):
     assert resolve([]).collect() == []
