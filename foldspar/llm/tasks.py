@@ -25,14 +25,14 @@ Batches = Iterator[pa.RecordBatch]
 _SUM_CHUNK = 1 << 13
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write `df` to the shared folder, release the shuffles behind it, and read it back.
+def stored(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Write `df` to `path` or a scratch table, release the shuffles behind it, and read it back.
 
     The result has no lineage, outlives any executor and has a known size for planning joins.
     """
     release = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     with settings(df.sparkSession, release):
-        return measured(df)
+        return measured(df, path)
 
 
 @cache
