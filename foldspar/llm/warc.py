@@ -6,6 +6,8 @@ import gzip
 import io
 import re
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from foldspar.llm.tasks import Batches, map_batches
 
 _GZIP_MAGIC = b"\x1f\x8b"
+_RECORD_START = b"WARC/"
 _BLOCK_LENGTH = re.compile(rb"^content-length:\s*(\d+)", re.IGNORECASE | re.MULTILINE)
 _BYTES_AT_ONCE = 4 << 20
 _FOLD = r"\r?\n[ \t]+"
@@ -55,17 +58,49 @@ def _in_portions(records: Iterable[bytes]) -> Iterator[list[bytes]]:
         yield waiting
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The bytes of each `record` in plain or gzipped WARC files. A damaged file fails the job."""
+class _Rejoined(io.RawIOBase):
+    """A file as a stream, from the pieces that lie between its occurrences of `_RECORD_START`."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._current = pieces, io.BytesIO(next(pieces))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        size = self._current.readinto(buffer)
+        if size or (piece := next(self._pieces, None)) is None:
+            return size
+        self._current = io.BytesIO(_RECORD_START + piece)
+        return self._current.readinto(buffer)
+
+
+def _from_pieces(batches: Batches) -> Iterator[list]:
+    """A payload may hold `_RECORD_START` too, so only the declared lengths part the records."""
+    rows = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["piece"]))
+    for _, own in groupby(rows, itemgetter(0)):
+        stream = io.BufferedReader(_Rejoined(piece.as_py() for _, piece in own))
+        yield from ([records] for records in _in_portions(_split_records(stream)))
 
-    def split(batches: Batches) -> Iterator[list]:
-        for batch in batches:
-            for file in batch["content"]:
-                for records in _in_portions(_split_records(_opened(file.as_buffer()))):
-                    yield [records]
 
-    files = spark.read.format("binaryFile").load(path).select("content")
-    return map_batches(files, split, "record binary")
+def _from_whole_files(batches: Batches) -> Iterator[list]:
+    for batch in batches:
+        for file in batch["content"]:
+            stream = _opened(file.as_buffer())
+            yield from ([records] for records in _in_portions(_split_records(stream)))
+
+
+def read_warc(spark: SparkSession, path: str) -> DataFrame:
+    """The bytes of each `record` in plain or gzipped WARC files. A damaged file fails the job.
+
+    A file named `*.gz` streams through its task, and may have any size. Any other is read whole.
+    """
+    is_zipped = F.col("_metadata.file_name").endswith(".gz")
+    pieces = spark.read.text(path, lineSep=_RECORD_START.decode()).where(is_zipped)
+    pieces = pieces.selectExpr("_metadata.file_path AS file", "binary(value) AS piece")
+    files = spark.read.format("binaryFile").load(path).where(~is_zipped).select("content")
+    ddl = "record binary"
+    return map_batches(pieces, _from_pieces, ddl).union(map_batches(files, _from_whole_files, ddl))
 
 
 def _head_size(content: Column, protocol: str) -> Column:

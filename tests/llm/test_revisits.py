@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from foldspar.llm.jobs import crawl_revisits
 from foldspar.llm.revisits import latest_earlier, resolve_revisits
 from foldspar.llm.warc import canonical_url, parse_records, read_warc
+from foldspar.runtime import settings
 from tests.helpers import assert_same_rows
 
 DIGEST = "WARC-Payload-Digest: sha1:"
@@ -124,6 +125,23 @@ def test_files_are_split_into_records(spark, tmp_path):
         read_warc(spark, str(tmp_path / "c.warc")).collect()
 
 
+def test_zipped_files_are_never_read_whole(spark, tmp_path):
+    generator = random.Random(2)
+    inner = response("inner", "http://example.org/", "01") + b"\r\n\r\n"
+    bodies = [generator.randbytes(20_000) + inner * (n % 3) + b"WARC/"[: n % 6] for n in range(60)]
+    records = [record("resource", f"r{n}", None, "01", [], body) for n, body in enumerate(bodies)]
+    for part in range(3):
+        members = [gzip.compress(r + b"\r\n\r\n") for r in records[part::3]]
+        (tmp_path / f"{part}.warc.gz").write_bytes(b"".join(members))
+    (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
+    conf = {"spark.sql.sources.binaryFile.maxLength": "10", "spark.sql.files.minPartitionNum": "1"}
+    with settings(spark, conf):
+        assert_same_rows(read_warc(spark, str(tmp_path)), zip(records))
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(records[0][:-1]))
+    with pytest.raises(PythonException, match="middle of a record"):
+        read_warc(spark, str(tmp_path)).collect()
+
+
 def test_a_revisit_finds_its_original_in_another_file(spark, tmp_path):
     url, tag, body = "http://example.org/", 'ETag: "1"', b"x" * (5 << 20)
     crawl = [record("response", "r", url, "01", ["HTTP/1.1 200 OK", tag], body)]
