@@ -19,7 +19,7 @@ from foldspar.llm.packing import pack_documents
 from foldspar.llm.personal_data import KINDS
 from foldspar.llm.repeats import remove_repeats
 from foldspar.llm.revisits import resolve_revisits
-from foldspar.llm.sanitisation import sanitise
+from foldspar.llm.sanitisation import DisclosurePolicy, sanitise
 from foldspar.llm.simhash import near_duplicate_classes
 from foldspar.llm.token_files import read_token_files, write_token_files
 from foldspar.llm.toxicity import ToxicityModel, fit_toxicity
@@ -69,8 +69,13 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's identifiers by kind, and where they and the terms that disclose them are."""
+def personal_data_spans(
+    spark: SparkSession, data_dir: str, protected: Sequence[str] = ()
+) -> DataFrame:
+    """Each document's identifiers by kind, and where they and the terms that disclose them are.
+
+    The `protected` names are hidden in the same way as the identifiers.
+    """
 
     def of_kinds(kinds: Sequence[str]) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -79,7 +84,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(each, ",")
 
-    return sanitise(read_input(spark, data_dir)).select(
+    return sanitise(read_input(spark, data_dir), DisclosurePolicy(protected=protected)).select(
         "doc_id",
         *[F.size(of_kinds([kind])).cast("bigint").alias(f"n_{kind}") for kind in KINDS],
         F.sha2(listed(of_kinds(list(KINDS))), 256).alias("base_sha256"),

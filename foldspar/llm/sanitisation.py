@@ -1,14 +1,16 @@
 """Information-theoretic sanitisation (after Sánchez and Batet, 2016), in DataFrame operations.
 
 Masking an identifier is not enough where the words around it give it away. Every identifier in the
-corpus is a protected entity `c`, with the information content `IC(c) = -log p(c)`. A term `t`
-discloses `PMI(c; t) / IC(c)` of it: 0 if they are independent, 1 if the term never occurs without
-the entity. The probabilities are shares of all documents. Where a term discloses too much of an
-entity in its document, it is replaced by a generalisation that does not, or else removed.
+corpus, and every name that the policy lists, is a protected entity `c`, with the information
+content `IC(c) = -log p(c)`. A term `t` discloses `PMI(c; t) / IC(c)` of it: 0 if they are
+independent, 1 if the term never occurs without the entity. The probabilities are shares of all
+documents. Where a term discloses too much of an entity in its document, it is replaced by a
+generalisation that does not, or else removed.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -27,10 +29,13 @@ from foldspar.llm.personal_data import (
 from foldspar.llm.tasks import stored
 from foldspar.operators.joins import lookup
 
-TERM_KIND = "term"
+NAME_KIND, TERM_KIND = "name", "term"
 REMOVED = "[REDACTED]"
 
 _TERM = r"[\p{L}\p{M}]+"
+_IN_WORD = r"[\p{L}\p{M}\p{N}]"
+# A text with more entities than this is a list, such as a directory. No result depends on it.
+_LIST_ENTITIES = 16
 
 
 def leading_letters(term: Column) -> Column:
@@ -44,11 +49,26 @@ class DisclosurePolicy:
 
     Co-occurrence counts as evidence once it is seen in `min_texts` different texts. `generalise`
     maps a lower-cased term to a broader one, for instance through a taxonomy, or to null.
+    `protected` names further entities, such as people or diagnoses, as whole words in any case.
     """
 
     max_disclosure: float = 0.9
     min_texts: int = 2
     generalise: Callable[[Column], Column] = leading_letters
+    protected: Sequence[str] = ()
+
+    def __post_init__(self):
+        if isinstance(self.protected, str) or not all(name.strip() for name in self.protected):
+            raise ValueError("`protected` must be a list of names, none of them blank.")
+
+    def entity_spans(self, text: Column) -> Column:
+        """Where a text has identifiers and protected names, in order."""
+        if not self.protected:
+            return identifier_spans(text)
+        names = "|".join(map(re.escape, sorted(self.protected, key=len, reverse=True)))
+        pattern = f"(?iu)(?<!{_IN_WORD})(?:{names})(?!{_IN_WORD})"
+        named = find_spans(F.nvl(text, F.lit("")), pattern, NAME_KIND, lambda _: F.lit(REMOVED))
+        return in_text_order(identifier_spans(text), named)
 
     def terms(self, text: Column) -> Column:
         """The distinct terms of a text and their generalisations."""
@@ -64,18 +84,37 @@ class DisclosurePolicy:
 def _mentions(texts: DataFrame, min_texts: int) -> DataFrame:
     """Which texts mention which of the entities that are in enough of them.
 
-    Entities that occur in exactly the same texts have the same statistics, and count as one. That
-    keeps a long list of addresses from multiplying the terms beside it.
+    An `entity` is known by the set of its texts, and its `lists` by those of them that are lists.
+    Within a list, all entities with the same `lists` count as one: the rarest, which any term
+    discloses soonest. That keeps a directory from pairing each address with each of its terms.
     """
-    named = texts.select("text_key", "copies", F.explode("identifiers").alias("identifier"))
-    entities = named.groupBy("identifier").agg(
-        F.bit_xor(F.xxhash64("text_key")).alias("entity"),
+    is_list = (F.size("identifiers") > _LIST_ENTITIES).alias("is_list")
+    named = texts.select("text_key", "copies", is_list, F.explode("identifiers").alias("name"))
+    entities = named.groupBy("name").agg(
+        F.expr("bit_xor(xxhash64(text_key)) AS entity"),
+        F.expr("bit_xor(if(is_list, xxhash64(text_key), NULL)) AS lists"),
         F.sum("copies").alias("with_entity"),
         F.count("*").alias("texts"),
     )
     supported = stored(entities.where(F.col("texts") >= min_texts).drop("texts"))
-    mentions = lookup(named, supported, ["identifier"], "inner")
-    return stored(mentions.select("text_key", "entity", "with_entity").distinct())
+    mentions = lookup(named, supported, ["name"], "inner")
+    merged = mentions.groupBy("text_key", F.expr("if(is_list, lists, entity) AS entity"), "lists")
+    return stored(merged.agg(F.min("with_entity").alias("with_entity")))
+
+
+def _joint_counts(pairs: DataFrame, min_texts: int) -> DataFrame:
+    """The documents `with_both` an entity and a term, where enough texts have the two."""
+    counts = pairs.groupBy("entity", "lists", "with_entity", "term").agg(
+        F.sum("copies").alias("with_both"), F.count("*").alias("texts")
+    )
+    enough = F.col("texts") >= min_texts
+    counts = stored(counts.where(enough | F.isnotnull("lists")))
+    listed = F.struct("with_both", "texts").alias("listed")
+    in_lists = counts.where("entity = lists").select("lists", "term", listed)
+    sums = {name: F.expr(f"{name} + coalesce(listed.{name}, 0)") for name in ("with_both", "texts")}
+    mixed = lookup(counts.where("entity != lists"), in_lists, ["lists", "term"]).withColumns(sums)
+    unmixed = counts.where("lists IS NULL OR entity = lists")
+    return stored(unmixed.unionByName(mixed.drop("listed")).where(enough))
 
 
 def _replacements(docs: DataFrame, flagged: DataFrame, policy: DisclosurePolicy) -> DataFrame:
@@ -89,17 +128,15 @@ def _replacements(docs: DataFrame, flagged: DataFrame, policy: DisclosurePolicy)
     texts = stored(texts)
     each_term = F.explode(policy.terms(F.col("text"))).alias("term")
     pairs = texts.join(_mentions(texts, policy.min_texts), "text_key")
-    pairs = stored(pairs.select("text_key", "entity", "with_entity", "copies", each_term))
-    joint = pairs.groupBy("entity", "with_entity", "term").agg(
-        F.sum("copies").alias("with_both"), F.count("*").alias("texts")
-    )
-    joint = stored(joint.where(F.col("texts") >= policy.min_texts))
+    pairs = stored(pairs.select("text_key", "entity", "lists", "with_entity", "copies", each_term))
+    joint = _joint_counts(pairs, policy.min_texts)
     term_counts = docs.select(each_term).groupBy("term").agg(F.count("*").alias("with_term"))
 
     content = F.log(docs.count() / F.col("with_entity"))
     mutual = content + F.log(F.col("with_both") / F.col("with_term"))
     risky = lookup(joint, term_counts, ["term"], "inner")
-    risky = risky.where(mutual > policy.max_disclosure * content).select("entity", "term")
+    risky = risky.where(mutual > policy.max_disclosure * content)
+    risky = risky.selectExpr("explode(array(entity, lists)) AS entity", "term").dropna().distinct()
     found = lookup(pairs.select("text_key", *risky.columns), stored(risky), risky.columns, "inner")
 
     def replacement(term: Column) -> Column:
@@ -133,10 +170,10 @@ def sanitise(
     policy: DisclosurePolicy = DisclosurePolicy(),
     carry: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """Mask identifiers, and generalise or remove the terms that would disclose them.
+    """Mask protected entities, and generalise or remove the terms that would disclose them.
 
     Returns the `carry` columns, all `spans` as `personal_data` defines them, and `sanitised_text`.
-    Documents without an identifier are counted, but neither changed nor shuffled.
+    Documents without an entity are counted, but neither changed nor shuffled.
 
     A null text has no spans and stays null. Only texts decide: ids may be null or repeat, and
     every copy of a text counts as a document and gets the same result. An entity that all
@@ -144,7 +181,7 @@ def sanitise(
     """
     row = F.struct(*carried(carry, ["spans", "sanitised_text"])).alias("row")
     text, spans = F.col("text"), F.col("spans")
-    scanned = docs.select(row, "text", identifier_spans(text).alias("spans"))
+    scanned = docs.select(row, "text", policy.entity_spans(text).alias("spans"))
     text_key = F.unhex(F.sha2(text, 256))
     flagged = stored(scanned.where(F.size(spans) > 0).withColumn("text_key", text_key))
     known = lookup(flagged, _replacements(docs, flagged, policy), ["text_key"])

@@ -6,9 +6,11 @@ import random
 import re
 from collections import Counter
 
+import pytest
 import regex
 from pyspark.sql import functions as F
 
+from foldspar.llm import sanitisation
 from foldspar.llm.jobs import personal_data_spans
 from foldspar.llm.personal_data import identifier_spans, rewrite
 from foldspar.llm.sanitisation import DisclosurePolicy, sanitise
@@ -122,6 +124,45 @@ def test_the_sample_documents_and_edited_copies(spark, medium_dir, documents, tm
     assert not any(word in physical_plan(found) for word in ("Python", "Arrow", "Pandas"))
 
 
+def person(number):
+    name = "".join(chr(ord("a") + int(digit)) for digit in f"{number:05}")
+    return f"Van{name} p{number}@example.org"
+
+
+def test_overlapping_directories_equal_plain_counting(documents, large_plans):
+    generator = random.Random(3)
+
+    def page(seed, people):
+        entries = [person(n) for n in generator.sample(range(70), people)]
+        bare_names = [person(n).split()[0] for n in generator.sample(range(70), 2)]
+        return " ".join([*entries, *bare_names, prose(seed, 10 + 10 * people)])
+
+    texts = [page(seed, size) for seed, size in enumerate([40, 30, 20, 17, 16, *[2, 1, 0] * 25])]
+    texts += texts[1:12:2]
+    expected = [[span[:3] for span in spans] for spans in plain_spans(texts)]
+    found = sorted(sanitise(documents(enumerate(texts))).select("doc_id", "spans").collect())
+    assert [[span[:3] for span in spans] for _, spans in found] == expected
+    assert all(any(span[2] == "term" for span in spans) for spans in expected[:5])
+
+
+def test_directories_beside_personal_pages_take_linear_work(documents, monkeypatch):
+    sizes, store = [], sanitisation.stored
+
+    def counting(df):
+        table = store(df)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(sanitisation, "stored", counting)
+    pages = [person(n) for n in range(3000)]
+    texts = [" ".join(pages), " ".join(pages[::2]), *pages]
+    found = dict(sanitise(documents(enumerate(texts))).drop("spans").collect())
+    assert found[0] == " ".join(["van* [EMAIL]"] * len(pages))
+    assert found[2] == "van* [EMAIL]"
+    # A page has 8 terms, and a name is paired 2.5 times in the directories.
+    assert max(sizes) < 11 * len(pages)
+
+
 def telling_rows():
     return [
         (100, "The Harpist of Zzyzx: ann@example.org"),
@@ -149,5 +190,24 @@ def test_a_taxonomy_can_generalise(documents):
     assert found.first().sanitised_text == "The thing of [REDACTED]: [EMAIL]"
 
 
+def test_listed_names_are_protected_like_identifiers(documents):
+    # The illness and its remedy are made up for the test.
+    changed = {
+        "Blue Féver of the harbour needs Zzyzx.": "[REDACTED] of the harbour needs [REDACTED].",
+        "Zzyzx cures BLUE FÉVER, see a@b.org": "[REDACTED] cures [REDACTED], see [EMAIL]",
+        "Only blue féver (a+) is rarer": "Only [REDACTED] is rarer",
+    }
+    texts = [*changed, "The blue févers", None, *[text for _, text in telling_rows()[3:]]]
+    policy = DisclosurePolicy(protected=["blue féver", "blue féver (a+)"])
+    found = sanitise(documents(enumerate(texts)), policy).drop("spans")
+    assert_same_rows(found, enumerate(changed.get(text, text) for text in texts))
+
+
+@pytest.mark.parametrize("protected", ["one name", ["a", " "]])
+def test_protected_names_are_validated(protected):
+    with pytest.raises(ValueError, match="list of names"):
+        DisclosurePolicy(protected=protected)
+
+
 def test_an_empty_table(documents):
     assert sanitise(documents([])).collect() == []
