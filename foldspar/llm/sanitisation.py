@@ -5,7 +5,8 @@ corpus, and every name that the policy lists, is a protected entity `c`, with th
 content `IC(c) = -log p(c)`. A term `t` discloses `PMI(c; t) / IC(c)` of it: 0 if they are
 independent, 1 if the term never occurs without the entity. The probabilities are shares of all
 documents. Where a term discloses too much of an entity in its document, it is replaced by a
-generalisation that does not, or else removed.
+generalisation that does not, or else removed. Most personal data stands in a single text, so one
+text is evidence enough: a rare word is hidden there even if it only happens to share the text.
 """
 
 from __future__ import annotations
@@ -47,13 +48,11 @@ def leading_letters(term: Column) -> Column:
 class DisclosurePolicy:
     """How much a term may disclose, and what replaces it.
 
-    Co-occurrence counts as evidence once it is seen in `min_texts` different texts. `generalise`
-    maps a lower-cased term to a broader one, for instance through a taxonomy, or to null.
+    `generalise` maps a lower-cased term to a broader one, say through a taxonomy, or to null.
     `protected` names further entities, such as people or diagnoses, as whole words in any case.
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 2
     generalise: Callable[[Column], Column] = leading_letters
     protected: Sequence[str] = ()
 
@@ -81,8 +80,8 @@ class DisclosurePolicy:
         return let(F.array_distinct(words), with_broader)
 
 
-def _mentions(texts: DataFrame, min_texts: int) -> DataFrame:
-    """Which texts mention which of the entities that are in enough of them.
+def _mentions(texts: DataFrame) -> DataFrame:
+    """Which texts mention which entities.
 
     An `entity` is known by the set of its texts, and its `lists` by those of them that are lists.
     Within a list, all entities with the same `lists` count as one: the rarest, which any term
@@ -94,27 +93,21 @@ def _mentions(texts: DataFrame, min_texts: int) -> DataFrame:
         F.expr("bit_xor(xxhash64(text_key)) AS entity"),
         F.expr("bit_xor(if(is_list, xxhash64(text_key), NULL)) AS lists"),
         F.sum("copies").alias("with_entity"),
-        F.count("*").alias("texts"),
     )
-    supported = stored(entities.where(F.col("texts") >= min_texts).drop("texts"))
-    mentions = lookup(named, supported, ["name"], "inner")
+    mentions = lookup(named, stored(entities), ["name"], "inner")
     merged = mentions.groupBy("text_key", F.expr("if(is_list, lists, entity) AS entity"), "lists")
     return stored(merged.agg(F.min("with_entity").alias("with_entity")))
 
 
-def _joint_counts(pairs: DataFrame, min_texts: int) -> DataFrame:
-    """The documents `with_both` an entity and a term, where enough texts have the two."""
-    counts = pairs.groupBy("entity", "lists", "with_entity", "term").agg(
-        F.sum("copies").alias("with_both"), F.count("*").alias("texts")
-    )
-    enough = F.col("texts") >= min_texts
-    counts = stored(counts.where(enough | F.isnotnull("lists")))
-    listed = F.struct("with_both", "texts").alias("listed")
-    in_lists = counts.where("entity = lists").select("lists", "term", listed)
-    sums = {name: F.expr(f"{name} + coalesce(listed.{name}, 0)") for name in ("with_both", "texts")}
-    mixed = lookup(counts.where("entity != lists"), in_lists, ["lists", "term"]).withColumns(sums)
+def _joint_counts(pairs: DataFrame) -> DataFrame:
+    """The documents `with_both` an entity and a term."""
+    groups = pairs.groupBy("entity", "lists", "with_entity", "term")
+    counts = stored(groups.agg(F.sum("copies").alias("with_both")))
+    in_lists = counts.where("entity = lists").selectExpr("lists", "term", "with_both AS listed")
+    mixed = lookup(counts.where("entity != lists"), in_lists, ["lists", "term"])
+    mixed = mixed.withColumn("with_both", F.expr("with_both + coalesce(listed, 0)"))
     unmixed = counts.where("lists IS NULL OR entity = lists")
-    return stored(unmixed.unionByName(mixed.drop("listed")).where(enough))
+    return stored(unmixed.unionByName(mixed.drop("listed")))
 
 
 def _replacements(docs: DataFrame, flagged: DataFrame, policy: DisclosurePolicy) -> DataFrame:
@@ -127,9 +120,9 @@ def _replacements(docs: DataFrame, flagged: DataFrame, policy: DisclosurePolicy)
     )
     texts = stored(texts)
     each_term = F.explode(policy.terms(F.col("text"))).alias("term")
-    pairs = texts.join(_mentions(texts, policy.min_texts), "text_key")
+    pairs = texts.join(_mentions(texts), "text_key")
     pairs = stored(pairs.select("text_key", "entity", "lists", "with_entity", "copies", each_term))
-    joint = _joint_counts(pairs, policy.min_texts)
+    joint = _joint_counts(pairs)
     term_counts = docs.select(each_term).groupBy("term").agg(F.count("*").alias("with_term"))
 
     content = F.log(docs.count() / F.col("with_entity"))

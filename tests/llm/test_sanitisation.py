@@ -45,26 +45,46 @@ def plain_identifiers(text):
     return sorted(found, key=lambda span: span[0])
 
 
-def plain_spans(texts):
+def broader(term):
+    return term[: min(len(term) - 1, 3)] + "*"
+
+
+def plain_disclosures(texts):
     """Each text's identifiers and the terms that disclose them, by counting in all texts."""
     terms = [set(regex.findall(r"[\p{L}\p{M}]+", (text or "").lower())) for text in texts]
+    terms = [own | set(map(broader, own)) for own in terms]
     identifiers = [plain_identifiers(text) for text in texts]
     entities = [{span[3].lower() for span in spans} for spans in identifiers]
     with_term = Counter(term for own in terms for term in own)
-    for text, spans, own in zip(texts, identifiers, entities):
+    for spans, own in zip(identifiers, entities):
         risky = set()
         for entity in own:
             mentions = [n for n, others in enumerate(entities) if entity in others]
             content = math.log(len(texts) / len(mentions))
             for term, both in Counter(term for n in mentions for term in terms[n]).items():
-                supported = len({texts[n] for n in mentions if term in terms[n]}) > 1
-                if supported and content + math.log(both / with_term[term]) > 0.9 * content:
+                if content + math.log(both / with_term[term]) > 0.9 * content:
                     risky.add(term)
+        yield spans, risky
+
+
+def plain_spans(texts):
+    for text, (spans, risky) in zip(texts, plain_disclosures(texts)):
         words = [m for m in regex.finditer(r"[\p{L}\p{M}]+", text or "") if m[0].lower() in risky]
         free = [m for m in words if not any(s[0] < m.end() and m.start() < s[1] for s in spans)]
         yield sorted(spans + [(*m.span(), "term", m[0]) for m in free], key=lambda span: span[0])
 
 
+def plain_sanitised(texts):
+    for text, spans, (_, risky) in zip(texts, plain_spans(texts), plain_disclosures(texts)):
+        at, parts = 0, []
+        for start, end, kind, value in spans:
+            mark = broader(value.lower()) if kind == "term" else f"[{kind.upper()}]"
+            if start >= at:
+                parts += [text[at:start], "[REDACTED]" if mark in risky else mark]
+            at = max(at, end)
+        yield text and "".join(parts) + text[at:]
+
+
 def test_identifiers_equal_the_plain_patterns(table):
     generator = random.Random(1)
     pieces = [*"ab@@..-+ ()é😀0129", "4111111111111111", "10.0.0.255", "256", "+44 20 7946", "x.org"]
@@ -124,6 +144,26 @@ def test_the_sample_documents_and_edited_copies(spark, medium_dir, documents, tm
     assert not any(word in physical_plan(found) for word in ("Python", "Arrow", "Pandas"))
 
 
+def test_the_default_policy_hides_terms_in_the_sample_documents(spark, medium_dir):
+    ids, texts = zip(*sample_documents(medium_dir))
+    found = personal_data_spans(spark, medium_dir).collect()
+    assert any("term" in row.spans for row in found)
+    expected = dict(zip(ids, plain_sanitised(texts)))
+    assert {row.doc_id: row.sanitised_text for row in found} == expected
+
+
+def test_a_surname_beside_an_identifier_of_one_text(documents):
+    # The surnames are made up for the test.
+    changed = {
+        "The card of Harzzyx: 4111 1111 1111 1111": "The card of har*: [CARD]",
+        "The card of Qxqx: q@example.org": "The card of [REDACTED]: [EMAIL]",
+    }
+    single, copied = changed
+    texts = [single, *[copied] * 3, *[f"The harbour card of {prose(n, 10)}" for n in range(40)]]
+    found = sanitise(documents(enumerate(texts))).drop("spans")
+    assert_same_rows(found, enumerate(changed.get(text, text) for text in texts))
+
+
 def person(number):
     name = "".join(chr(ord("a") + int(digit)) for digit in f"{number:05}")
     return f"Van{name} p{number}@example.org"
@@ -177,8 +217,8 @@ def test_telling_terms_are_generalised_or_removed(documents, large_plans):
     docs = documents(rows)
     changed = {
         100: "The har* of [REDACTED]: [EMAIL]",
-        101: "Write to [EMAIL], the har* of [REDACTED].",
-        102: "Call [PHONE] alone",
+        101: "[REDACTED] [REDACTED] [EMAIL], the har* of [REDACTED].",
+        102: "[REDACTED] [PHONE] [REDACTED]",
     }
     found = sanitise(docs, carry=docs.columns).select("doc_id", "row", "sanitised_text")
     assert_same_rows(found, [(doc_id, "x", changed.get(doc_id, text)) for doc_id, text in rows])
@@ -193,10 +233,11 @@ def test_a_taxonomy_can_generalise(documents):
 def test_listed_names_are_protected_like_identifiers(documents):
     # The illness and its remedy are made up for the test.
     changed = {
-        "Blue Féver of the harbour needs Zzyzx.": "[REDACTED] of the harbour needs [REDACTED].",
-        "Zzyzx cures BLUE FÉVER, see a@b.org": "[REDACTED] cures [REDACTED], see [EMAIL]",
-        "Only blue féver (a+) is rarer": "Only [REDACTED] is rarer",
+        "Blue Féver of the harbour needs Zzyzx.": "# of the harbour # #.",
+        "Zzyzx cures BLUE FÉVER, see a@b.org": "# # #, # [EMAIL]",
+        "Only blue féver (a+) is rarer": "# # # #",
     }
+    changed = {text: masked.replace("#", "[REDACTED]") for text, masked in changed.items()}
     texts = [*changed, "The blue févers", None, *[text for _, text in telling_rows()[3:]]]
     policy = DisclosurePolicy(protected=["blue féver", "blue féver (a+)"])
     found = sanitise(documents(enumerate(texts)), policy).drop("spans")
