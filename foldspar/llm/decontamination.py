@@ -2,7 +2,8 @@
 
 Every passage of every document is projected into a latent space and held against the items'
 passages by cosine. Candidates are then checked on their words: by the longest common subsequence
-with the item, and by whether its answer stands nearby. The corpus is never shuffled.
+with the item, and by whether its answer stands nearby. Rewording can take the cosine to nothing,
+so exact searches add every other place where that check can succeed. The corpus is never shuffled.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldspar.llm.anchors import Phrases, RareWords
 from foldspar.llm.expressions import carried
 from foldspar.llm.latent import (
     PASSAGE_WORDS,
@@ -32,13 +34,17 @@ MATCHES = """array<struct<item_id: bigint, start: int, end: int, cosine: double,
 
 _ITEM_PASSAGE_WORDS = 2 * PASSAGE_WORDS
 _QUERIES_AT_ONCE = 1024
+_STRIDE = PASSAGE_WORDS // 2
+# An answer is looked for by so many of its first words, and then checked in full.
+_ANSWER_KEY_WORDS = 3
 
 
 @dataclass(frozen=True)
 class MatchRules:
     """What makes a passage a candidate, and a candidate a match.
 
-    `min_cosine` is lowered for an item that is too short to fill a passage. The overlap is the
+    `min_cosine` is lowered for an item that is too short to fill a passage. It picks the passages
+    that are checked first, and does not decide whether a text matches. The overlap is the
     share of the item's words in its longest common subsequence with the text around the passage.
     A match needs `copy_overlap`, or else `paraphrase_overlap` and the item's answer. Where there
     is no answer, the item's last `closing_words` stand for it, as in a completion task.
@@ -94,6 +100,20 @@ class BenchmarkIndex:
         self.queries = self.space.fold_in(terms)
         fill = self.space.weights.norms(terms) / self.space.weights.typical_norm
         self.floors = (rules.min_cosine * np.minimum(fill, 1)).astype(np.float32)
+        lengths = [2 * len(own) + len(answer) for own, answer in zip(self.item_words, self.answers)]
+        self.widths = PASSAGE_WORDS + np.array(lengths)
+        self.searches = list(self._exact_searches())
+
+    def _exact_searches(self) -> Iterator[Phrases | RareWords]:
+        """A search for each way in which the rules can be met."""
+        openings = [answer[:_ANSWER_KEY_WORDS] for answer in self.answers]
+        sizes = np.array([len(opening) for opening in openings])
+        for size in np.unique(sizes):
+            items = np.flatnonzero(sizes == size)
+            yield Phrases([openings[item] for item in items], items, size)
+        items = np.arange(len(self.item_words))
+        patterns = [self.space.weights.rarest_first(own) for own in self.item_words]
+        yield RareWords(patterns, items, self.widths[items], self.rules.copy_overlap)
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
         """(text, first word, query, cosine) wherever the cosine reaches the query's floor."""
@@ -106,28 +126,71 @@ class BenchmarkIndex:
             columns = passages.text[row], passages.first[row], start + query, cosines.take(found)
             yield from zip(*(column.tolist() for column in columns))
 
-    def _check(self, item: int, nearby: np.ndarray) -> tuple[float, bool] | None:
+    def _stretches(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """(text, item, first word, last word) of each cluster of what the exact searches find."""
+        items, places = map(np.concatenate, zip(*(each.find(hashes) for each in self.searches)))
+        items, places = np.divmod(np.sort(items << 32 | places), 1 << 32)
+        texts = bounds.searchsorted(places, "right") - 1
+        places -= bounds[texts]
+        opens = np.ones(len(places), bool)
+        is_far = np.diff(places) > self.widths[items[1:]]
+        opens[1:] = (np.diff(items) != 0) | (np.diff(texts) != 0) | is_far
+        columns = texts[opens], items[opens], places[opens], places[np.roll(opens, -1)]
+        return zip(*(column.tolist() for column in columns))
+
+    def _check(self, query: int, nearby: np.ndarray) -> tuple[float, bool] | None:
         """The overlap and whether the answer is there, if that makes a match."""
+        item = self.item_of[query]
         own = self.item_words[item]
         overlap = common_subsequence_length(own.tolist(), nearby.tolist()) / len(own)
         has_answer = self.answers[item].tobytes() in nearby.tobytes()
         needed = self.rules.paraphrase_overlap if has_answer else self.rules.copy_overlap
         return (overlap, has_answer) if overlap >= needed else None
 
+    def _match(
+        self, text: np.ndarray, first: int, query: int, cosine: float | None = None
+    ) -> tuple | None:
+        """The verdict, cosine, and first and last word of a match around the passage at `first`."""
+        item, offset = self.item_of[query], self.offsets[query]
+        size, answer = len(self.item_words[item]), len(self.answers[item])
+        start = max(first - min(size, offset + _ITEM_PASSAGE_WORDS), 0)
+        stop = min(first + PASSAGE_WORDS + size - offset + answer, len(text))
+        if not (verdict := self._check(query, text[start:stop])):
+            return None
+        if cosine is None:
+            own = text[first : first + PASSAGE_WORDS]
+            (passage,) = cut_passages(own, np.array([0, len(own)]), PASSAGE_WORDS)
+            cosine = float(self.space.project(passage.terms)[0] @ self.queries[query])
+        return *verdict, cosine, start, stop - 1
+
+    def _match_near(self, text: np.ndarray, item: int, low: int, high: int) -> tuple | None:
+        """A match with the item at any cosine, if there is one with a word from `low` to `high`."""
+        start, stop = max(low - self.widths[item], 0), high + self.widths[item]
+        firsts = range(start - start % _STRIDE, min(stop, max(len(text) - _STRIDE, 1)), _STRIDE)
+        for query in range(*self.item_of.searchsorted([item, item + 1])):
+            # What the whole stretch fails, every part of it fails.
+            if self._check(query, text[start:stop]):
+                found = [match for first in firsts if (match := self._match(text, first, query))]
+                if found:
+                    return max(found)
+        return None
+
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
-        """For each text, its best match with every item that it matches."""
+        """For each text, the best match found with every item that it matches."""
         words = Words.of(texts)
         hashes, bounds = words.hashes(), words.bounds.tolist()
+        text_words = np.split(hashes, bounds[1:-1])
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
         for passages in cut_passages(hashes, words.bounds, PASSAGE_WORDS):
             for text, first, query, cosine in self._candidates(passages):
-                item, offset = self.item_of[query], self.offsets[query]
-                size, answer = len(self.item_words[item]), len(self.answers[item])
-                start = max(first - min(size, offset + _ITEM_PASSAGE_WORDS), bounds[text])
-                stop = min(first + PASSAGE_WORDS + size - offset + answer, bounds[text + 1])
-                if verdict := self._check(item, hashes[start:stop]):
-                    found = *verdict, cosine, start - bounds[text], stop - 1 - bounds[text]
+                if found := self._match(text_words[text], first - bounds[text], query, cosine):
+                    item = self.item_of[query]
                     best[text][item] = max(found, best[text].get(item, found))
+        for text, item, low, high in self._stretches(hashes, words.bounds):
+            if item in best[text]:
+                continue
+            if found := self._match_near(text_words[text], item, low, high):
+                best[text][item] = found
         return [self._report(own, words, text) if own else [] for text, own in enumerate(best)]
 
     def _report(self, found: dict[int, tuple], words: Words, text: int) -> list[tuple]:
