@@ -48,12 +48,16 @@ class MatchRules:
     share of the item's words in its longest common subsequence with the text around the passage.
     A match needs `copy_overlap`, or else `paraphrase_overlap` and the item's answer. Where there
     is no answer, the item's last `closing_words` stand for it, as in a completion task.
+
+    An excerpt matches too, whatever its overlap: `run_words` consecutive words of the item (13 as
+    in Brown et al., 2020), or `copy_overlap` of one of the item's passages.
     """
 
     min_cosine: float = 0.35
     copy_overlap: float = 0.75
     paraphrase_overlap: float = 0.5
     closing_words: int = 3
+    run_words: int = 13
 
 
 def common_subsequence_length(pattern: Sequence[int], text: Sequence[int]) -> int:
@@ -112,9 +116,17 @@ class BenchmarkIndex:
             items = np.flatnonzero(sizes == size)
             yield Phrases([openings[item] for item in items], items, size)
         items = np.arange(len(self.item_words))
-        patterns = [self.space.weights.rarest_first(own) for own in self.item_words]
+        yield Phrases(self.item_words, items, self.rules.run_words)
+        parts = np.flatnonzero(np.bincount(self.item_of)[self.item_of] > 1)
+        items = np.append(items, self.item_of[parts])
+        copied = [*self.item_words, *map(self._query_words, parts)]
+        patterns = [self.space.weights.rarest_first(own) for own in copied]
         yield RareWords(patterns, items, self.widths[items], self.rules.copy_overlap)
 
+    def _query_words(self, query: int) -> np.ndarray:
+        offset = self.offsets[query]
+        return self.item_words[self.item_of[query]][offset : offset + _ITEM_PASSAGE_WORDS]
+
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
         """(text, first word, query, cosine) wherever the cosine reaches the query's floor."""
         vectors = self.space.project(passages.terms)
@@ -142,10 +154,24 @@ class BenchmarkIndex:
         """The overlap and whether the answer is there, if that makes a match."""
         item = self.item_of[query]
         own = self.item_words[item]
-        overlap = common_subsequence_length(own.tolist(), nearby.tolist()) / len(own)
+        shared = common_subsequence_length(own.tolist(), nearby.tolist())
+        overlap = shared / len(own)
         has_answer = self.answers[item].tobytes() in nearby.tobytes()
         needed = self.rules.paraphrase_overlap if has_answer else self.rules.copy_overlap
-        return (overlap, has_answer) if overlap >= needed else None
+        is_match = overlap >= needed or self._has_excerpt(query, nearby, shared)
+        return (overlap, has_answer) if is_match else None
+
+    def _has_excerpt(self, query: int, nearby: np.ndarray, shared: int) -> bool:
+        """Whether a text with `shared` words of the item has a run of it, or the query's words."""
+        own, part = self.item_words[self.item_of[query]], self._query_words(query)
+        size, needed = self.rules.run_words, self.rules.copy_overlap * len(part)
+        if shared >= size:
+            text = nearby.tobytes()
+            if any(own[n : n + size].tobytes() in text for n in range(len(own) - size + 1)):
+                return True
+        if shared < needed:
+            return False
+        return common_subsequence_length(part.tolist(), nearby.tolist()) >= needed
 
     def _match(
         self, text: np.ndarray, first: int, query: int, cosine: float | None = None
