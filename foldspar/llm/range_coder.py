@@ -17,12 +17,17 @@ import numpy as np
 
 from foldspar.llm.arrays import bounds_of
 
-_MAGIC = b"FRC1"
+_MAGIC = b"FRC2"
 _HEADER = struct.Struct("<4sQIII")
 _LANE_IDS = 500
 # The model learns after this many ids of every lane.
 _LESSON_STEPS = 4
-_RECOUNT_LESSONS = (1, 4, 12, 36)
+# After which lessons orders 0 and 1 are counted anew. A block's magic names its schedule, so that
+# files of the first format stay readable.
+_RECOUNT_LESSONS = {
+    b"FRC1": (1, 4, 12, 36),
+    _MAGIC: (1, 4, 12, *range(24, _LANE_IDS // _LESSON_STEPS, 24)),
+}
 
 _ID_BITS, _SLOT_BITS, _LEVEL_BITS = 19, 18, 4
 _ID_MASK, _TOP_LEVEL = (1 << _ID_BITS) - 1, (1 << _LEVEL_BITS) - 1
@@ -56,8 +61,9 @@ class _Model:
     weights are how often each order has been right at those levels.
     """
 
-    def __init__(self, alphabet: int):
+    def __init__(self, alphabet: int, magic: bytes):
         self.alphabet = alphabet
+        self.recount_lessons = _RECOUNT_LESSONS[magic]
         self.order2 = np.zeros(1 << _SLOT_BITS, np.int32)
         self.outcomes = np.tile([[8], [1], [1]], 2 << 2 * _LEVEL_BITS)
         self._predictions: list[tuple[np.ndarray, ...]] = []
@@ -137,8 +143,8 @@ class _Model:
         self.order2[slots] = 0
         np.maximum.at(self.order2, slots, lots | level << _ID_BITS | guess)
 
-        # Counts settle as they grow, so they are summed up again at ever longer intervals.
-        if (len(history) - 2) // _LESSON_STEPS in _RECOUNT_LESSONS:
+        # Counts settle as they grow, so they are summed up often at first, then at even intervals.
+        if (len(history) - 2) // _LESSON_STEPS in self.recount_lessons:
             self._recount(history)
 
 
@@ -217,7 +223,7 @@ def encode_block(ids: np.ndarray) -> bytes:
     steps = -(-len(ids) // lanes)
     history = np.zeros((steps + 2, lanes), np.int32)
     history[2:] = np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps).T
-    model, coders = _Model(alphabet), _Encoders(lanes, steps)
+    model, coders = _Model(alphabet, _MAGIC), _Encoders(lanes, steps)
     for step in range(0, steps, _LESSON_STEPS):
         if step:
             model.learn(history[: step + 2])
@@ -232,13 +238,13 @@ def encode_block(ids: np.ndarray) -> bytes:
 
 def decode_block(block: bytes) -> np.ndarray:
     """The ids of a block. Raises ValueError if its bytes or the decoded ids fail their checksum."""
-    body = memoryview(block)[:-4]
-    if not block.startswith(_MAGIC) or zlib.crc32(body).to_bytes(4, "little") != block[-4:]:
+    magic, body = bytes(block[:4]), memoryview(block)[:-4]
+    if magic not in _RECOUNT_LESSONS or zlib.crc32(body).to_bytes(4, "little") != block[-4:]:
         raise ValueError("A block of token ids is damaged: its checksum does not match.")
     _, count, alphabet, lanes, checksum = _HEADER.unpack_from(body)
     steps = -(-count // lanes)
     history = np.zeros((steps + 2, lanes), np.int32)
-    model, coders = _Model(alphabet), _Decoders(lanes, body[_HEADER.size :])
+    model, coders = _Model(alphabet, magic), _Decoders(lanes, body[_HEADER.size :])
     for step in range(steps):
         if step and step % _LESSON_STEPS == 0:
             model.learn(history[: step + 2])

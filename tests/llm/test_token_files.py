@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from foldspar.llm import tokens
+from foldspar.llm import range_coder, tokens
 from foldspar.llm.jobs import token_file_contents
 from foldspar.llm.range_coder import decode_block, encode_block
 from foldspar.llm.token_files import read_token_files, write_token_files
@@ -65,6 +65,24 @@ def test_each_order_of_context_saves_bits():
     assert bits_per_id(np.column_stack([first, 64 + second, 128 + (first ^ second)]).ravel()) < 5.8
 
 
+@pytest.mark.parametrize("change", [150, 300])
+def test_ids_that_first_occur_late_in_a_block_are_learned(change):
+    lanes = np.random.default_rng(1).integers(0, 256, (200, 500))
+    lanes[:, change:] += 256
+    block = encode_block(lanes.ravel())
+    assert np.array_equal(decode_block(block), lanes.ravel())
+    # An id that has been counted takes about 9 bits, and any other 20.
+    assert 8 * len(block) / lanes.size < 11.5
+
+
+def test_blocks_of_the_first_format_stay_readable(monkeypatch):
+    ids = np.random.default_rng(1).integers(0, 256, 5000)
+    with monkeypatch.context() as patch:
+        patch.setattr(range_coder, "_MAGIC", b"FRC1")
+        block = encode_block(ids)
+    assert block.startswith(b"FRC1") and np.array_equal(decode_block(block), ids)
+
+
 @pytest.mark.parametrize("place", [0, 9, 40, -1])
 def test_a_damaged_block_is_refused(place):
     # The damage is made up for the test.
