@@ -1,11 +1,14 @@
 """How much work the tree learners ask of Spark."""
 
+from threading import Barrier
 from unittest.mock import Mock
 
 import pytest
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from foldspar.ml import learners
-from foldspar.ml.learners import BoostedTrees
+from foldspar.ml.folds import cross_fit
+from foldspar.ml.learners import BoostedTrees, Forest
 from foldspar.ml.preprocessing import TreeInput
 from foldspar.ml.training_set import pin, training_set
 
@@ -28,3 +31,20 @@ def test_a_steadily_improving_booster_is_grown_again_only_once(rows, monkeypatch
     _, losses = BoostedTrees(patience=100).grow(rows, rows)
     assert len(losses) == 1000
     assert [call.args[0] for call in booster.setMaxIter.call_args_list] == [116, 1000]
+
+
+@pytest.mark.parametrize(
+    "learner, solver",
+    [(Forest(2, 2), RandomForestRegressor), (BoostedTrees(2, 2), GBTRegressor)],
+)
+def test_folds_are_fitted_side_by_side_in_few_tasks(rows, monkeypatch, learner, solver):
+    fit, all_started, seen = solver._fit, Barrier(5, timeout=60), []
+
+    def record(self, df):
+        all_started.wait()
+        seen.append(df.rdd.getNumPartitions())
+        return fit(self, df)
+
+    monkeypatch.setattr(solver, "_fit", record)
+    cross_fit(rows, {"output": learner})
+    assert seen == [1] * 5
