@@ -6,11 +6,11 @@ from unittest.mock import Mock
 import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
-from foldspar.ml import learners
+from foldspar.ml import learners, search
 from foldspar.ml.folds import cross_fit
 from foldspar.ml.learners import BoostedTrees, Forest
 from foldspar.ml.preprocessing import TreeInput
-from foldspar.ml.training_set import pin, training_set
+from foldspar.ml.training_set import concurrent_fits, pin, training_set
 
 
 @pytest.fixture(scope="module")
@@ -48,3 +48,8 @@ def test_folds_are_fitted_side_by_side_in_few_tasks(rows, monkeypatch, learner,
     monkeypatch.setattr(solver, "_fit", record)
     cross_fit(rows, {"output": learner})
     assert seen == [1] * 5
+
+
+def test_trials_share_the_room_for_fits(spark, rows):
+    trials = search.run_trials(spark, [{}] * 3, lambda _: (0, concurrent_fits(rows)), parallelism=3)
+    assert 3 < sum(trial.result for trial in trials) <= concurrent_fits(rows)
