@@ -3,14 +3,16 @@
 from threading import Barrier
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from foldspar.ml import learners, search
+from foldspar.ml.base import ChainModel
 from foldspar.ml.folds import cross_fit
-from foldspar.ml.learners import BoostedTrees, Forest
+from foldspar.ml.learners import BoostedTrees, Forest, with_output
 from foldspar.ml.preprocessing import TreeInput
-from foldspar.ml.training_set import concurrent_fits, pin, training_set
+from foldspar.ml.training_set import class_label, concurrent_fits, pin, training_set
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +55,27 @@ def test_folds_are_fitted_side_by_side_in_few_tasks(rows, monkeypatch, learner,
 def test_trials_share_the_room_for_fits(spark, rows):
     trials = search.run_trials(spark, [{}] * 3, lambda _: (0, concurrent_fits(rows)), parallelism=3)
     assert 3 < sum(trial.result for trial in trials) <= concurrent_fits(rows)
+
+
+@pytest.mark.parametrize("classify", [False, True])
+def test_groups_of_trees_make_one_forest(rows, monkeypatch, out_dir, classify):
+    if classify:
+        sides = rows.selectExpr("id", "features", "if(y + id % 3 < 6, 'low', 'top') AS side")
+        rows = sides.select("*", class_label("side", ["low", "top"]))
+    merge = Mock(side_effect=learners._one_forest)
+    monkeypatch.setattr(learners, "_one_forest", merge)
+    monkeypatch.setattr(learners, "own_cores", lambda _: 3)
+    forest = Forest(trees=31, depth=2).fit(rows)
+    (parts,) = merge.call_args.args
+    assert forest.getNumTrees == len(forest.trees) == 31
+    assert forest.featureImportances[0] > 0.9
+
+    def outputs(model):
+        scored = with_output(rows, model, "output").orderBy("id").select("output")
+        return np.array([row.output for row in scored.collect()])
+
+    ChainModel([forest]).save(out_dir)
+    each = [outputs(part) for part in parts]
+    assert not np.array_equal(each[0], each[1])
+    expected = np.average(each, axis=0, weights=[11, 10, 10])
+    np.testing.assert_allclose(outputs(ChainModel.load(out_dir)), expected)
