@@ -79,3 +79,18 @@ def test_groups_of_trees_make_one_forest(rows, monkeypatch, out_dir, classify):
     assert not np.array_equal(each[0], each[1])
     expected = np.average(each, axis=0, weights=[11, 10, 10])
     np.testing.assert_allclose(outputs(ChainModel.load(out_dir)), expected)
+
+
+def test_a_column_of_ids_keeps_every_value_and_adds_no_bins(spark, table, out_dir):
+    df = spark.range(15_000).selectExpr(
+        "id", "concat('w', id % 12000) AS worker", "double(id % 12000 < 3000) AS y"
+    )
+    data = training_set(df, ["id"], "y", TreeInput(["worker"]))
+    assert data.encoder.feature_names == ["worker"]
+    assert data.rows.count() == 15_000 and data.rows.select("features").distinct().count() == 12_000
+    forest = Forest(trees=2).fit(data.rows)
+    assert forest.getMaxBins() == 32
+    ChainModel([data.encoder, forest]).save(out_dir)
+    new = table("worker string", [("w2000",), ("w5000",), ("unseen",), (None,)])
+    scored = ChainModel.load(out_dir).transform(new).select("worker", "prediction")
+    assert dict(scored.collect()) == {"w2000": 1, "w5000": 0, "unseen": 0, None: 0}
