@@ -3,6 +3,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from foldspar import runtime
 from foldspar.operators import joins
 from foldspar.plans.cleaning import prepare_rides
 from foldspar.runtime import settings
@@ -63,3 +64,15 @@ def test_a_combined_table_splits_back_with_its_targets(table):
     train_part, test_part = joins.separate_splits(features, targets=["y"])
     assert [row.asDict() for row in train_part.collect()] == [{"id": 1, "x": 1, "y": 9, "z": 10}]
     assert [row.asDict() for row in test_part.collect()] == [{"id": 2, "x": 2, "z": 20}]
+
+
+@pytest.mark.parametrize("heap, is_copied", [(1 << 30, True), (1 << 18, False)])
+def test_a_far_smaller_dimension_is_copied_if_it_fits(spark, monkeypatch, heap, is_copied):
+    facts = runtime.measured(spark.range(100_000).selectExpr("id % 1100 AS key", "xxhash64(id) x"))
+    names = runtime.measured(spark.range(0, 1000, 1, 1).selectExpr("id AS key", "string(id) name"))
+    monkeypatch.setattr(runtime, "_heap_bytes", lambda _: heap)
+    threshold = str(runtime.estimated_bytes(names) // 2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        joined = joins.enrich(facts, [(names, "key")])
+        assert ("hashpartitioning" not in physical_plan(joined)) == is_copied
+        assert joined.where("name <=> if(key < 1000, string(key), NULL)").count() == 100_000
