@@ -157,3 +157,10 @@ def test_the_approximate_summary_is_within_its_bounds(spark, request, folder):
         for share, estimate in [(0.25, row.p25), (0.5, row.p50), (0.75, row.p75)]:
             assert estimate >= values.quantile(share - 0.001, "lower")
             assert estimate <= values.quantile(share + 0.001, "higher")
+
+
+def test_means_come_from_all_rows_but_only_for_wanted_groups(table):
+    rows = [("u", "m1", "t", None), ("u", "m2", "t", 4.0), ("u", "m3", "t", 2.0)]
+    rides = table("user string, model string, kind string, x double", [*rows, ("v", "m", "t", 9.0)])
+    means = impute.group_means(rides, LEVELS, {"mean": "x"}, wanted="x IS NULL")
+    assert_same_rows(means, [("u", "m1", "t", 3.0)])
