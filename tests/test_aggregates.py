@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from foldspar.operators import impute
+from foldspar.operators import aggregate, impute
 from foldspar.operators.aggregate import FUNCTIONS, column_stats, summarize
 from foldspar.operators.deep_features import Relationship, synthesize_features
 from foldspar.operators.ordering import cumulative_counts
@@ -164,3 +164,12 @@ def test_means_come_from_all_rows_but_only_for_wanted_groups(table):
     rides = table("user string, model string, kind string, x double", [*rows, ("v", "m", "t", 9.0)])
     means = impute.group_means(rides, LEVELS, {"mean": "x"}, wanted="x IS NULL")
     assert_same_rows(means, [("u", "m1", "t", 3.0)])
+
+
+@pytest.mark.parametrize("size", [3_000, 6_000])
+def test_more_rows_are_gathered_by_more_tasks(spark, large_plans, monkeypatch, size):
+    monkeypatch.setattr(aggregate, "_TASK_CELLS", 1_000)
+    rows = spark.range(size).selectExpr("id div 3 AS key", "id AS x")
+    medians = summarize(rows, ["key"], column_stats(["x"], ["median"]))
+    assert medians.rdd.getNumPartitions() == size // 500
+    assert_same_rows(medians, [(key, 3.0 * key + 1) for key in range(size // 3)])
