@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from foldspar.functions.names import clean_name, quote
 from foldspar.operators.aggregate import Stat, summarize
-from foldspar.operators.joins import attach_features, lookup
+from foldspar.operators.joins import attach_features, enrich
 
 DATE_PARTS = ("day", "month", "weekday", "year")
 
@@ -104,7 +104,7 @@ def _with_parent(table: _Expanded, parent: _Expanded, link: Relationship) -> _Ex
         *[f"{quote(column)} AS {quote(name)}" for column, name in names.items()],
     )
     kinds = {name: parent.kinds[column] for column, name in names.items()}
-    return _Expanded(lookup(table.rows, columns, [link.foreign_key]), table.kinds | kinds)
+    return _Expanded(enrich(table.rows, [(columns, link.foreign_key)]), table.kinds | kinds)
 
 
 def _with_child(table: _Expanded, child: _Expanded, link: Relationship) -> _Expanded:

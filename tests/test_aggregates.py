@@ -11,8 +11,9 @@ from foldspar.operators.ordering import cumulative_counts
 from foldspar.operators.quantiles import exact_quantiles
 from foldspar.plans.exploration import approx_column_summary
 from foldspar.plans.features import approx_car_medians, deep_features
+from foldspar.runtime import estimated_bytes, measured, settings
 from foldspar.sources.tables import RIDE_MEASURES
-from tests.helpers import assert_same_rows, read_frame, rows_of
+from tests.helpers import assert_same_rows, physical_plan, read_frame, rows_of
 
 
 @pytest.mark.parametrize("group_row_limit", [1_000, 20, 0], ids=["memory", "mixed", "spread"])
@@ -173,3 +174,14 @@ def test_more_rows_are_gathered_by_more_tasks(spark, large_plans, monkeypatch, s
     medians = summarize(rows, ["key"], column_stats(["x"], ["median"]))
     assert medians.rdd.getNumPartitions() == size // 500
     assert_same_rows(medians, [(key, 3.0 * key + 1) for key in range(size // 3)])
+
+
+def test_children_are_not_shuffled_to_meet_a_far_smaller_parent(spark):
+    items = measured(spark.range(100_000).selectExpr("id % 1000 AS of", "xxhash64(id) AS code"))
+    orders = measured(spark.range(0, 1000, 1, 1).selectExpr("id", "2 * id AS total"))
+    tables, link = {"items": items, "orders": orders}, Relationship("orders", "id", "items", "of")
+    threshold = str(estimated_bytes(orders) // 2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        features = synthesize_features(tables, [link], "items", depth=1)
+        assert "hashpartitioning" not in physical_plan(features)
+        assert features.where("orders_total = 2 * of").count() == 100_000
