@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from foldspar import DEFAULT_SEED
 from foldspar.llm.arrays import owners, ranges
-from foldspar.llm.tasks import Batches, map_batches, stored, sum_vectors, text_slices
+from foldspar.llm.tasks import Batches, sum_vectors, text_slices
 from foldspar.llm.words import Words
 
 PASSAGE_WORDS = 32
@@ -23,9 +22,8 @@ _TERM_BITS = 18
 _BLANK = 1 << _TERM_BITS
 _SLICE_BYTES = 1 << 20
 _PASSAGES_AT_ONCE = 4096
-_ROWS_IN_CACHE = 32
-_PASSAGES_PER_TASK = 1 << 14
-_SAMPLE = "terms array<int>, weight double"
+_VECTORS_IN_CACHE = 1024
+_STARTING_STEPS = 2
 
 
 class Passages(NamedTuple):
@@ -36,8 +34,13 @@ class Passages(NamedTuple):
     terms: np.ndarray
 
 
-def cut_passages(hashes: np.ndarray, bounds: np.ndarray, size: int) -> Iterator[Passages]:
-    """Cover every text with windows of `size` words that overlap by half, some at a time."""
+def cut_passages(
+    hashes: np.ndarray, bounds: np.ndarray, size: int, sort: bool = True
+) -> Iterator[Passages]:
+    """Cover every text with windows of `size` words that overlap by half, some at a time.
+
+    Without `sort`, a passage's terms stay in the order of its words.
+    """
     stride, lengths = size // 2, np.diff(bounds)
     counts = np.maximum(-(-lengths // stride) - 1, lengths > 0)
     texts = owners(counts)
@@ -48,13 +51,13 @@ def cut_passages(hashes: np.ndarray, bounds: np.ndarray, size: int) -> Iterator[
         text, first = (values[start : start + _PASSAGES_AT_ONCE] for values in (texts, firsts))
         rows = windows[first]
         rows[np.arange(size) >= (bounds[text + 1] - first)[:, None]] = _BLANK
-        yield Passages(text, first, np.sort(rows))
+        yield Passages(text, first, np.sort(rows) if sort else rows)
 
 
-def _passages_of(batches: Batches) -> Iterator[np.ndarray]:
+def _passages_of(batches: Batches, sort: bool = True) -> Iterator[np.ndarray]:
     for _, texts in text_slices(batches, _SLICE_BYTES):
         words = Words.of(texts)
-        for passages in cut_passages(words.hashes(), words.bounds, PASSAGE_WORDS):
+        for passages in cut_passages(words.hashes(), words.bounds, PASSAGE_WORDS, sort):
             yield passages.terms
 
 
@@ -65,6 +68,16 @@ def _distinct(terms: np.ndarray) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
+def _sums_of(vectors: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """For each row of `members`, the sum of the vectors that it lists."""
+    ones, step = np.ones(members.shape[1], np.float32), -(-_VECTORS_IN_CACHE // members.shape[1])
+    sums = np.empty((len(members), vectors.shape[1]), np.float32)
+    for start in range(0, len(members), step):
+        rows = slice(start, start + step)
+        np.matmul(ones, vectors.take(members[rows], axis=0), out=sums[rows])
+    return sums
+
+
 @dataclass(frozen=True)
 class TermWeights:
     """Every term's IDF, and its column in the TF-IDF matrix; the last column stands for none."""
@@ -96,12 +109,8 @@ class LatentSpace:
 
     def project(self, terms: np.ndarray) -> np.ndarray:
         """The passages' TF-IDF vectors, scaled to length 1, in the basis of singular vectors."""
-        columns, ones = self.weights.columns.take(terms), np.ones(terms.shape[1], np.float32)
-        sums = [
-            ones @ self.term_vectors.take(columns[start : start + _ROWS_IN_CACHE], axis=0)
-            for start in range(0, len(terms), _ROWS_IN_CACHE)
-        ]
-        return np.concatenate(sums) / self.weights.norms(terms).astype(np.float32)[:, None]
+        sums = _sums_of(self.term_vectors, self.weights.columns.take(terms))
+        return sums / self.weights.norms(terms).astype(np.float32)[:, None]
 
     def fold_in(self, terms: np.ndarray) -> np.ndarray:
         """Query vectors whose product with a projected passage estimates their cosine.
@@ -139,61 +148,77 @@ def _term_weights(counts: np.ndarray, query_terms: np.ndarray, corpus_terms: int
     return TermWeights(np.append(idf, 0).astype(np.float32), columns, len(chosen) + 1, typical)
 
 
-def _term_lists(terms: np.ndarray) -> pa.ListArray:
-    bounds = np.arange(0, terms.size + 1, terms.shape[1], dtype=np.int32)
-    return pa.ListArray.from_arrays(bounds, terms.ravel())
-
-
-def _training_passages(sample: DataFrame, queries: np.ndarray, query_weight: float) -> DataFrame:
-    """The passages of the sampled texts with weight 1, and the queries with theirs."""
-
-    def cut(batches: Batches) -> Iterator[list]:
-        spare = queries.shape[1] - PASSAGE_WORDS
-        for terms in _passages_of(batches):
-            padded = np.pad(terms, ((0, 0), (0, spare)), constant_values=_BLANK)
-            yield [_term_lists(padded), np.ones(len(terms))]
-
-    own = pa.table({"terms": _term_lists(queries), "weight": np.full(len(queries), query_weight)})
-    own = sample.sparkSession.createDataFrame(own, _SAMPLE).coalesce(1)
-    return stored(map_batches(sample, cut, _SAMPLE).union(own))
-
-
-def _times_gram(passages: DataFrame, weights: TermWeights, basis: np.ndarray) -> np.ndarray:
-    """`A' A basis` for the weighted, normalised TF-IDF rows `A`, in one pass over them."""
-    shared = passages.sparkSession.sparkContext.broadcast((weights, basis.T.astype("f4", "C")))
+def _add_to_columns(totals: np.ndarray, columns: np.ndarray, vectors: np.ndarray) -> None:
+    """Add each passage's vector to the total of each of its `columns` but the last."""
+    places = np.flatnonzero(columns < len(totals) - 1)
+    found = columns.take(places)
+    uses = np.bincount(found)
+    # Columns that are used equally often lie together, and are summed as one matrix.
+    by_use = np.argsort(uses, kind="stable")
+    ranks = np.argsort(by_use).astype(np.min_scalar_type(len(totals)))
+    passages = places[np.argsort(ranks[found], kind="stable")] // columns.shape[1]
+    for size, count in zip(*np.unique(uses, return_counts=True)):
+        if size:
+            members = passages[: size * count].reshape(count, size)
+            totals[by_use[:count]] += _sums_of(vectors, members)
+        by_use, passages = by_use[count:], passages[size * count :]
+
+
+def _gram_product(
+    passages: Iterable[np.ndarray], weights: TermWeights, vectors: np.ndarray
+) -> np.ndarray:
+    """`C' C vectors` for the passages' term counts `C`, each row divided by its TF-IDF norm.
+
+    A half that a passage shares with the next one is multiplied once for both.
+    """
+    product = np.zeros_like(vectors)
+    for terms in passages:
+        heads, tails = np.hsplit(weights.columns.take(terms), 2)
+        count, is_own = len(terms), np.append((tails[:-1] != heads[1:]).any(axis=1), True)
+        halves = np.concatenate([heads, tails[is_own]])
+        tail_at = np.where(is_own, count - 1 + np.cumsum(is_own), np.arange(1, count + 1))
+        sums = _sums_of(vectors, halves)
+        projected = sums[:count] + sums[tail_at]
+        projected /= (weights.norms(np.sort(terms)) ** 2).astype(np.float32)[:, None]
+        sums[:count], sums[count:] = projected, 0
+        sums[tail_at] += projected
+        _add_to_columns(product, halves, sums)
+    return product
+
+
+def _expected_gram_product(
+    counts: np.ndarray, weights: TermWeights, vectors: np.ndarray
+) -> np.ndarray:
+    """About the `_gram_product` of a corpus with these `counts` whose terms are independent."""
+    found = np.append(counts[weights.columns < weights.width - 1], 0)
+    shares = found[:, None] / max(counts[-1], 1)
+    product = shares * (found @ vectors) + found[:, None] * (1 - shares) * vectors
+    return product / weights.typical_norm**2
+
+
+def _corpus_gram_product(texts: DataFrame, weights: TermWeights, vectors: np.ndarray) -> np.ndarray:
+    """The `_gram_product` of every passage of the texts, in one pass over them."""
+    shared = texts.sparkSession.sparkContext.broadcast((weights, vectors))
 
     def multiply(batches: Batches) -> Iterator[np.ndarray]:
-        weights, vectors = shared.value
-        for batch in batches:
-            terms = batch["terms"].flatten().to_numpy().reshape(batch.num_rows, -1)
-            scales = np.sqrt(batch["weight"].to_numpy()) / weights.norms(terms)
-            rows, places = np.nonzero(weights.columns[terms] < weights.width - 1)
-            columns = weights.columns[terms[rows, places]].astype(np.intp)
-            values = weights.idf[terms[rows, places]] * scales[rows]
-            heads, sizes = np.unique(rows, return_index=True, return_counts=True)[1:]
-            product = np.zeros(vectors.shape)
-            for index, vector in enumerate(vectors):
-                projected = np.repeat(np.add.reduceat(values * vector[columns], heads), sizes)
-                product[index] = np.bincount(columns, values * projected, weights.width)
-            yield product.ravel()
-
-    product = sum_vectors(passages, multiply, basis.size)
+        yield _gram_product(_passages_of(batches, sort=False), *shared.value).ravel()
+
+    product = sum_vectors(texts, multiply, vectors.size)
     shared.destroy()
-    return product.reshape(basis.T.shape).T
+    return product.reshape(vectors.shape)
 
 
 @dataclass(frozen=True)
 class SvdSettings:
-    """The size of a latent space, and of the sample of passages that it is fitted on.
+    """The size of a latent space. Fitting it reads the corpus once per power iteration.
 
-    The matrix has a column for every term of the queries and for the `corpus_terms` most frequent
-    ones. Document frequencies always come from the whole corpus.
+    The matrix has a row for every passage, and a column for every term of the queries and for the
+    `corpus_terms` most frequent ones.
     """
 
     rank: int = 128
     oversampling: int = 16
     power_iterations: int = 1
-    sample_passages: int = 50_000
     corpus_terms: int = 8192
     seed: int = DEFAULT_SEED
 
@@ -201,26 +226,28 @@ class SvdSettings:
 def fit_latent_space(
     texts: DataFrame, counts: np.ndarray, queries: np.ndarray, svd: SvdSettings = SvdSettings()
 ) -> LatentSpace:
-    """The leading singular vectors of corpus passages and `queries` (Halko et al., 2011).
+    """The leading singular vectors of all corpus passages and `queries` (Halko et al., 2011).
 
-    `counts` are the corpus's `count_passages`. The queries together weigh as much as the sample.
-    Spark multiplies by the passage matrix; only thin matrices with a row per term are
-    orthogonalised outside it.
+    `counts` are the corpus's `count_passages`. The queries together weigh as much as the corpus.
+    Spark multiplies by the passage matrix, which is never stored; only thin matrices with a row
+    per term are orthogonalised outside it. The iteration starts from the directions that the matrix
+    would have if the corpus's terms occurred independently, which `counts` give without a pass.
     """
     weights = _term_weights(counts, queries, svd.corpus_terms)
-    total = max(int(counts[-1]), 1)
-    size = min(total, svd.sample_passages)
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(total)) < size)
-    query_weight = max(size / len(queries), 1.0)
-    tasks = -(-(size + len(queries)) // _PASSAGES_PER_TASK)
-    passages = _training_passages(sample, queries, query_weight).coalesce(tasks)
+    query_weight = max(float(counts[-1]) / len(queries), 1.0)
+    idf = np.append(weights.idf[weights.columns < weights.width - 1], 0)[:, None]
     shape = weights.width, min(svd.rank + svd.oversampling, weights.width)
-    basis = np.random.default_rng(svd.seed).standard_normal(shape)
-    for _ in range(1 + svd.power_iterations):
-        basis = np.linalg.qr(_times_gram(passages, weights, basis)).Q
-    squares, rotation = np.linalg.eigh(basis.T @ _times_gram(passages, weights, basis))
-    leading = np.flatnonzero(squares > 1e-6 * squares[-1])[::-1][: svd.rank]
-    column_idf = np.append(weights.idf[weights.columns < weights.width - 1], 0)
-    term_vectors = column_idf[:, None] * (basis @ rotation[:, leading])
-    singular_values = np.sqrt(squares[leading])
-    return LatentSpace(weights, term_vectors.astype(np.float32), singular_values, query_weight)
+    product = np.random.default_rng(svd.seed).standard_normal(shape)
+    expected, actual = partial(_expected_gram_product, counts), partial(_corpus_gram_product, texts)
+    for of_corpus in [expected] * _STARTING_STEPS + [actual] * max(svd.power_iterations, 1):
+        basis = np.linalg.qr(product).Q
+        vectors = (idf * basis).astype(np.float32, "C")
+        of_queries = query_weight * _gram_product([queries], weights, vectors)
+        product = idf * (of_corpus(weights, vectors) + of_queries)
+    # The Nystrom form gets the singular values from the last product, without another pass.
+    squares, rotation = np.linalg.eigh(basis.T @ product)
+    kept = squares > 1e-6 * squares[-1]
+    root = product @ (rotation[:, kept] / np.sqrt(squares[kept]))
+    directions, singular_values, _ = np.linalg.svd(root, full_matrices=False)
+    term_vectors = (idf * directions[:, : svd.rank]).astype(np.float32, "C")
+    return LatentSpace(weights, term_vectors, singular_values[: svd.rank], query_weight)

@@ -56,6 +56,15 @@ def test_the_randomised_svd_approaches_the_exact_one(documents):
     assert np.allclose(lengths, np.linalg.norm(matrix @ exact.Vh[:7].T, axis=1), atol=0.01)
 
 
+def test_every_passage_of_a_large_corpus_shapes_the_space(spark):
+    text = "if(id < 20, concat('rare', id), concat('usual', id % 5)) AS text"
+    corpus = spark.range(0, 200_020, 1, 2).selectExpr(text)
+    words = Words.of(pa.array(["asked"]))
+    (query,) = cut_passages(words.hashes(), words.bounds, 32)
+    space = fit_latent_space(corpus, count_passages(corpus), query.terms)
+    assert np.allclose(space.singular_values**2, [200_020] + [40_000] * 5 + [1] * 20, rtol=0.02)
+
+
 def test_the_sample_documents(spark, medium_dir):
     def plain(text):
         return " ".join(["", *re.findall(r"[^\W_]+", text.lower()), ""])
