@@ -25,14 +25,24 @@ def rows(spark):
     return pin(data.rows, ["id"], 2 * spark.sparkContext.defaultParallelism)
 
 
-def test_a_steadily_improving_booster_is_grown_again_only_once(rows, monkeypatch):
+@pytest.mark.parametrize(
+    "patience, loss, attempts, length",
+    [
+        (100, lambda i: 0.999**i, [116, 1000], 1000),
+        (100, lambda i: 0.9 ** min(i, 30), [116, 232], 131),
+        (10, lambda i: 0.99 ** min(i, 30), [26, 52], 41),
+    ],
+)
+def test_a_steadily_improving_booster_is_grown_again_only_once(
+    rows, monkeypatch, patience, loss, attempts, length
+):
     booster = Mock()
     booster.setMaxIter.side_effect = lambda length: Mock(fit=lambda _: length)
     monkeypatch.setattr(BoostedTrees, "_booster", lambda _, df, size: (df, booster))
-    monkeypatch.setattr(learners, "loss_curve", lambda n, _: [(1 + i) ** -0.1 for i in range(n)])
-    _, losses = BoostedTrees(patience=100).grow(rows, rows)
-    assert len(losses) == 1000
-    assert [call.args[0] for call in booster.setMaxIter.call_args_list] == [116, 1000]
+    monkeypatch.setattr(learners, "loss_curve", lambda n, _: [loss(i) for i in range(n)])
+    _, losses = BoostedTrees(patience=patience).grow(rows, rows)
+    assert len(losses) == length
+    assert [call.args[0] for call in booster.setMaxIter.call_args_list] == attempts
 
 
 @pytest.mark.parametrize(
