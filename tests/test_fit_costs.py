@@ -104,3 +104,20 @@ def test_a_column_of_ids_keeps_every_value_and_adds_no_bins(spark, table, out_di
     new = table("worker string", [("w2000",), ("w5000",), ("unseen",), (None,)])
     scored = ChainModel.load(out_dir).transform(new).select("worker", "prediction")
     assert dict(scored.collect()) == {"w2000": 1, "w5000": 0, "unseen": 0, None: 0}
+
+
+@pytest.fixture
+def grown_lengths(monkeypatch):
+    """The length of every attempt of boosters whose gain per tree fades with its square."""
+    lengths, booster = [], Mock()
+    booster.setMaxIter.side_effect = lambda n: Mock(fit=lambda _: lengths.append(n) or n)
+    curve = [float(np.exp(12 / (i + 10))) for i in range(1000)]
+    monkeypatch.setattr(BoostedTrees, "_booster", lambda _, df, size: (df, booster))
+    monkeypatch.setattr(learners, "loss_curve", lambda n, _: curve[:n])
+    return lengths
+
+
+def test_a_tolerance_tells_how_long_to_grow_a_booster_again(rows, grown_lengths):
+    _, losses = BoostedTrees(tolerance=0.01).grow(rows, rows)
+    assert len(losses) == 106
+    assert len(grown_lengths) == 2 and sum(grown_lengths) < 1.75 * len(losses)
