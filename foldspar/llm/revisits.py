@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from foldspar.llm.expressions import let
 from foldspar.llm.tasks import stored
 from foldspar.llm.warc import canonical_url, header, header_fields
-from foldspar.operators.joins import lookup
+from foldspar.operators.joins import lookup, possible_matches
+from foldspar.runtime import scratch_table_path, temporary_scratch
 
 # The fields by which a 304 response describes the stored one (RFC 9110, section 15.4.5).
 UPDATED_HEADERS = (
@@ -49,26 +50,32 @@ def latest_earlier(events: DataFrame) -> DataFrame:
     return joined.selectExpr("id", "coalesce(own, inherited) AS source_id")
 
 
+def _content_id() -> Column:
+    """A hash of a record's headers and payload, since its declared id may be absent or repeat."""
+    return F.unhex(F.md5(F.concat("warc_head", "http_head", F.crc32("payload"))))
+
+
 def _captures(records: DataFrame) -> DataFrame:
-    """The full responses and the not-modified revisits, each with an `id` from all its headers."""
+    """The full responses and the not-modified revisits, each with an `id` and without payload."""
 
     def field(name: str) -> Column:
         return header("warc_head", f"warc-{name}")
 
-    whole = field("truncated").isNull() & field("segment-number").isNull()
-    is_full = (field("type") == "response") & F.col("http_head").rlike(_OK) & whole
-    is_revisit = (field("type") == "revisit") & field("profile").endswith("/server-not-modified")
-    content = F.concat("warc_head", "http_head", F.crc32("payload"))
-    return records.where(is_full | is_revisit).select(
-        F.unhex(F.md5(content)).alias("id"),
-        (field("type") == "response").alias("is_source"),
+    whole = field("(?:truncated|segment-number)").isNull()
+    is_full = (F.col("type") == "response") & F.col("http_head").rlike(_OK) & whole
+    is_revisit = (F.col("type") == "revisit") & field("profile").endswith("/server-not-modified")
+    # No filter passes a generator, so the type is searched for once.
+    known = field("type").alias("type"), _content_id().alias("id"), "warc_head", "http_head"
+    heads = records.select(F.inline(F.array(F.struct(*known))))
+    return heads.where(is_full | is_revisit).select(
+        "id",
+        (F.col("type") == "response").alias("is_source"),
         canonical_url(field("target-uri")).alias("key"),
         field("date").try_cast("timestamp").alias("time"),
         field("record-id").alias("record_id"),
         field("target-uri").alias("url"),
         field("payload-digest").alias("digest"),
         F.col("http_head").alias("headers"),
-        "payload",
     )
 
 
@@ -98,30 +105,16 @@ def _merged_headers(new: Column, old: Column, permitted: Sequence[str]) -> Colum
     )
 
 
-def resolve_revisits(records: DataFrame, permitted: Sequence[str] = UPDATED_HEADERS) -> DataFrame:
-    """One row per not-modified revisit among the records, which come from `parse_records`.
-
-    Its original is the latest earlier full response (status 200, neither truncated nor segmented)
-    with the same canonical URL. The `status` is `no_earlier_response`, `validator_mismatch` or
-    `resolved`. Only a resolved revisit gets the original's `payload` and `http_headers`, in which
-    its own `permitted` fields, unless its Connection field names them, replace the stored ones.
-
-    A record without a URL or a valid date has no original and is none. A response of the same
-    instant is not earlier, and a tie between responses is decided by a hash of their content. A
-    revisit that is there twice is returned twice. An empty table gives no rows.
-    """
-    captures = _captures(records)
-    notes = stored(captures.drop("payload"))
+def _verdicts(notes: DataFrame, permitted: Sequence[str]) -> DataFrame:
+    """All that the headers say about each revisit, and the `payload_id` of a resolved one."""
     originals = latest_earlier(notes.select("key", "time", "is_source", "id").dropna())
     revisits = notes.where("NOT is_source").select("id", F.struct("*").alias("new"))
     linked = stored(lookup(revisits, stored(originals), ["id"]))
-    sources = captures.where("is_source").select(
+    sources = notes.where("is_source").select(
         F.col("id").alias("source_id"),
-        F.struct("record_id", "time", "digest", "headers", "payload").alias("old"),
+        F.struct("record_id", "time", "digest", "headers").alias("old"),
     )
-    found, lost = (linked.where(f"source_id IS {state}") for state in ("NOT NULL", "NULL"))
-    paired = lookup(found, sources.dropDuplicates(["source_id"]), ["source_id"])
-    paired = paired.unionByName(lost, allowMissingColumns=True)
+    paired = _lookup_unless_null(linked, sources.distinct(), "source_id")
 
     new, old = F.col("new"), F.col("old")
     status = (
@@ -140,5 +133,34 @@ def resolve_revisits(records: DataFrame, permitted: Sequence[str] = UPDATED_HEAD
         old["record_id"].alias("original_id"),
         old["time"].alias("original_date"),
         F.when(resolved, headers).alias("http_headers"),
-        F.when(resolved, old["payload"]).alias("payload"),
+        F.when(resolved, F.col("source_id")).alias("payload_id"),
     )
+
+
+def _lookup_unless_null(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    found = lookup(facts.where(F.col(key).isNotNull()), table, [key])
+    return found.unionByName(facts.where(F.col(key).isNull()), allowMissingColumns=True)
+
+
+def resolve_revisits(records: DataFrame, permitted: Sequence[str] = UPDATED_HEADERS) -> DataFrame:
+    """One row per not-modified revisit among the records, which come from `parse_records`.
+
+    Its original is the latest earlier full response (status 200, neither truncated nor segmented)
+    with the same canonical URL. The `status` is `no_earlier_response`, `validator_mismatch` or
+    `resolved`. Only a resolved revisit gets the original's `payload` and `http_headers`, in which
+    its own `permitted` fields, unless its Connection field names them, replace the stored ones.
+
+    A record without a URL or a valid date has no original and is none. A response of the same
+    instant is not earlier, and a tie between responses is decided by a hash of their content. A
+    revisit that is there twice is returned twice. An empty table gives no rows.
+
+    The records are read twice: for their headers, which decide every status, and then for the
+    payloads that resolved revisits need. Hardly any other payload is shuffled.
+    """
+    spark = records.sparkSession
+    path = scratch_table_path(spark)
+    with temporary_scratch(spark):
+        verdicts = stored(_verdicts(stored(_captures(records)), permitted), path)
+    payloads = records.select(_content_id().alias("payload_id"), "payload")
+    needed = possible_matches(payloads, verdicts, "payload_id").dropDuplicates(["payload_id"])
+    return _lookup_unless_null(verdicts, needed, "payload_id").drop("payload_id")

@@ -6,7 +6,7 @@ import gzip
 import io
 import re
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import BinaryIO
 
@@ -19,6 +19,7 @@ from foldspar.llm.tasks import Batches, map_batches
 _GZIP_MAGIC = b"\x1f\x8b"
 _RECORD_START = b"WARC/"
 _BLOCK_LENGTH = re.compile(rb"^content-length:\s*(\d+)", re.IGNORECASE | re.MULTILINE)
+_BLANK_LINE = re.compile(rb"\n[ \t\r\f\v]*\n")
 _BYTES_AT_ONCE = 4 << 20
 _FOLD = r"\r?\n[ \t]+"
 _URL = r"(?is)\A\s*<?(?:https?://)?(?:[^/?#@]*@)?([^/?#>]*)/?([^?#>]*)\??([^#>]*)"
@@ -75,12 +76,35 @@ class _Rejoined(io.RawIOBase):
         return self._current.readinto(buffer)
 
 
+def _only_record(content: bytes) -> bytes | None:
+    """The record that `content` opens, if it holds all of it and then nothing but line breaks."""
+    blank = _BLANK_LINE.search(content)
+    if not blank or not (length := _BLOCK_LENGTH.search(content, 0, blank.end())):
+        return None
+    end = blank.end() + int(length[1])
+    return content[:end] if end <= len(content) and not content[end:].strip(b"\r\n") else None
+
+
+def _records_of(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """A piece is mostly one record. From the first that is not, the file is read as a stream."""
+    content = next(pieces)
+    if not content:
+        for piece in pieces:
+            content = _RECORD_START + piece
+            if (record := _only_record(content)) is None:
+                break
+            yield record
+        else:
+            return
+    yield from _split_records(io.BufferedReader(_Rejoined(chain([content], pieces))))
+
+
 def _from_pieces(batches: Batches) -> Iterator[list]:
     """A payload may hold `_RECORD_START` too, so only the declared lengths part the records."""
-    rows = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["piece"]))
+    columns = ([batch[name].to_numpy(False) for name in ("file", "piece")] for batch in batches)
+    rows = (row for files, pieces in columns for row in zip(files, pieces))
     for _, own in groupby(rows, itemgetter(0)):
-        stream = io.BufferedReader(_Rejoined(piece.as_py() for _, piece in own))
-        yield from ([records] for records in _in_portions(_split_records(stream)))
+        yield from ([records] for records in _in_portions(_records_of(map(itemgetter(1), own))))
 
 
 def _from_whole_files(batches: Batches) -> Iterator[list]:
@@ -97,7 +121,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """
     is_zipped = F.col("_metadata.file_name").endswith(".gz")
     pieces = spark.read.text(path, lineSep=_RECORD_START.decode()).where(is_zipped)
-    pieces = pieces.selectExpr("_metadata.file_path AS file", "binary(value) AS piece")
+    pieces = pieces.selectExpr("xxhash64(_metadata.file_path) AS file", "binary(value) AS piece")
     files = spark.read.format("binaryFile").load(path).where(~is_zipped).select("content")
     ddl = "record binary"
     return map_batches(pieces, _from_pieces, ddl).union(map_batches(files, _from_whole_files, ddl))
@@ -114,8 +138,9 @@ def _head_size(content: Column, protocol: str) -> Column:
 
 def header(head: Column | str, name: str) -> Column:
     """The value of a head's first field with this name, in any case; null if absent or empty."""
-    value = F.get(F.regexp_extract_all(head, F.lit(rf"\n(?i:{name}):[ \t]*+([^\r\n]+)")), 0)
-    return F.rtrim(value)
+    value = F.regexp_extract(head, rf"\n(?i:{name}):[ \t]*+([^\r\n]+)", 1)
+    # `nullif` would search twice wherever it stands in a condition.
+    return F.rtrim(F.get(F.array_remove(F.array(value), ""), 0))
 
 
 def header_fields(head: Column) -> Column:
@@ -125,6 +150,11 @@ def header_fields(head: Column) -> Column:
     return F.arrays_zip(names, values).cast("array<struct<name: string, value: string>>")
 
 
+def _unfolded(head: Column) -> Column:
+    is_folded = head.contains("\n ") | head.contains("\n\t")
+    return F.when(is_folded, F.regexp_replace(head, _FOLD, " ")).otherwise(head)
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Each `record` as its warc_head and http_head, with folded lines joined, and its payload.
 
@@ -137,8 +167,8 @@ def parse_records(records: DataFrame) -> DataFrame:
     size = F.coalesce(header("warc", "content-length").try_cast("int"), F.length(record))
     rows = rows.select("warc", F.substring(record, start + 1, size).alias("block"))
     rows = rows.withColumn("start", _head_size(block, "HTTP"))
-    heads = {"warc_head": "warc", "http_head": F.decode(F.substring(block, 1, start), "ISO-8859-1")}
-    parts = [F.regexp_replace(head, _FOLD, " ").alias(name) for name, head in heads.items()]
+    rows = rows.withColumn("http", F.decode(F.substring(block, 1, start), "ISO-8859-1"))
+    parts = [_unfolded(F.col(name)).alias(f"{name}_head") for name in ("warc", "http")]
     # No filter passes a generator, so none makes Spark split a record a second time.
     payload = F.substr(block, start + 1).alias("payload")
     return rows.select(F.inline(F.array(F.struct(*parts, payload))))

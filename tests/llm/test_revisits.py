@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from foldspar.llm import revisits
 from foldspar.llm.jobs import crawl_revisits
 from foldspar.llm.revisits import latest_earlier, resolve_revisits
 from foldspar.llm.warc import canonical_url, parse_records, read_warc
@@ -114,6 +115,31 @@ def test_only_permitted_headers_are_merged(resolve):
     assert found.payload == b"\xff\r\n\r\nr"
 
 
+def test_only_payloads_that_a_revisit_gets_are_shuffled(resolve, monkeypatch):
+    tables, join = [], revisits.lookup
+
+    def recording(facts, table, *arguments, **options):
+        tables.append(table)
+        return join(facts, table, *arguments, **options)
+
+    monkeypatch.setattr(revisits, "lookup", recording)
+    urls = [f"http://example.org/{n}" for n in range(40)]
+    records = [response(f"r{n}", url, "01", 'ETag: "0"') for n, url in enumerate(urls)]
+    records += [revisit(f"v{n}", url, "02", f'ETag: "{n}"') for n, url in enumerate(urls[:20])]
+    assert resolve(records).where("payload IS NOT NULL").count() == tables[-1].count() == 1
+
+
+@pytest.mark.parametrize("lead, gap", [(b"", b"\r\n\r\n"), (b"", b""), (b"\n", b" \n")])
+def test_zipped_records_end_where_their_length_says(spark, tmp_path, lead, gap):
+    bodies = [b"a\r\n", b"", b"\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", b"b"]
+    records = [record("resource", "r", None, "01", [], body) for body in bodies]
+    (tmp_path / "a.gz").write_bytes(gzip.compress(lead + gap.join(records)))
+    assert_same_rows(read_warc(spark, str(tmp_path)), zip(records))
+    (tmp_path / "b.gz").write_bytes(gzip.compress(lead + records[0][:-1]))
+    with pytest.raises(PythonException, match="middle of a record"):
+        read_warc(spark, str(tmp_path / "b.gz")).collect()
+
+
 def test_files_are_split_into_records(spark, tmp_path):
     records = [response(f"r{n}", "http://example.org/", "01") for n in range(100)]
     records.append(record("resource", "big", None, "01", [], b"WARC/1.1\r\n\r\n" * 100_000))

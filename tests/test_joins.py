@@ -76,3 +76,11 @@ def test_a_far_smaller_dimension_is_copied_if_it_fits(spark, monkeypatch, heap,
         joined = joins.enrich(facts, [(names, "key")])
         assert ("hashpartitioning" not in physical_plan(joined)) == is_copied
         assert joined.where("name <=> if(key < 1000, string(key), NULL)").count() == 100_000
+
+
+def test_possible_matches_keep_every_wanted_row_and_few_others(spark, large_plans):
+    rows = spark.range(30_000)
+    wanted = spark.range(0, 30_000, 10).selectExpr("nullif(id, 0) AS id")
+    kept = {n for (n,) in joins.possible_matches(rows, wanted, "id").collect()}
+    assert kept >= set(range(10, 30_000, 10)) and len(kept) < 4_000
+    assert joins.possible_matches(rows, wanted.limit(0), "id").isEmpty()
