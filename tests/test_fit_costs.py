@@ -121,3 +121,12 @@ def test_a_tolerance_tells_how_long_to_grow_a_booster_again(rows, grown_lengths)
     _, losses = BoostedTrees(tolerance=0.01).grow(rows, rows)
     assert len(losses) == 106
     assert len(grown_lengths) == 2 and sum(grown_lengths) < 1.75 * len(losses)
+
+
+def test_all_classes_share_one_choice_of_watched_rows(rows, monkeypatch):
+    kinds = rows.selectExpr("features", "string(int(y / 4)) AS kind")
+    kinds = kinds.select("*", class_label("kind", ["0", "1", "2"]))
+    first, draws = type(rows).first, []
+    monkeypatch.setattr(type(rows), "first", lambda df: draws.append(df) or first(df))
+    model = BoostedTrees(trees=2, depth=2, patience=1).fit(kinds)
+    assert len(model.models) == 3 and len(draws) == 1
