@@ -130,3 +130,11 @@ def test_all_classes_share_one_choice_of_watched_rows(rows, monkeypatch):
     monkeypatch.setattr(type(rows), "first", lambda df: draws.append(df) or first(df))
     model = BoostedTrees(trees=2, depth=2, patience=1).fit(kinds)
     assert len(model.models) == 3 and len(draws) == 1
+
+
+def test_later_fits_of_a_booster_are_grown_only_once(rows, grown_lengths):
+    learner = BoostedTrees(tolerance=0.01)
+    _, losses = learner.grow(rows, rows)
+    grown_lengths.clear()
+    assert learner.copy().grow(rows, rows)[1] == losses
+    assert len(grown_lengths) == 1 and grown_lengths[0] < 1.3 * len(losses)
