@@ -138,3 +138,11 @@ def test_later_fits_of_a_booster_are_grown_only_once(rows, grown_lengths):
     grown_lengths.clear()
     assert learner.copy().grow(rows, rows)[1] == losses
     assert len(grown_lengths) == 1 and grown_lengths[0] < 1.3 * len(losses)
+
+
+def test_fits_that_wait_for_room_follow_one_of_every_learner(rows, monkeypatch):
+    monkeypatch.setattr("foldspar.ml.training_set.concurrent_fits", lambda _: 1)
+    started = []
+    monkeypatch.setattr(BoostedTrees, "_fit", lambda self, _: started.append(self.depth))
+    cross_fit(rows, {"deep": BoostedTrees(depth=5), "flat": BoostedTrees(depth=3)}, 2, "refit")
+    assert started == [5, 3] * 3
