@@ -146,3 +146,12 @@ def test_fits_that_wait_for_room_follow_one_of_every_learner(rows, monkeypatch):
     monkeypatch.setattr(BoostedTrees, "_fit", lambda self, _: started.append(self.depth))
     cross_fit(rows, {"deep": BoostedTrees(depth=5), "flat": BoostedTrees(depth=3)}, 2, "refit")
     assert started == [5, 3] * 3
+
+
+def test_a_forest_caches_nodes_only_where_there_is_room_and_stays_the_same(rows, monkeypatch):
+    cached = Forest(trees=3, depth=3).fit(rows)
+    monkeypatch.setattr("foldspar.ml.training_set._CORE_CELLS", 1)
+    walked = Forest(trees=3, depth=3).fit(rows)
+    assert cached.getCacheNodeIds() and not walked.getCacheNodeIds()
+    both = with_output(with_output(rows, cached, "cached"), walked, "walked")
+    assert both.where("cached != walked").isEmpty()
