@@ -13,6 +13,7 @@ from foldspar.ml.folds import cross_fit
 from foldspar.ml.learners import BoostedTrees, Forest, with_output
 from foldspar.ml.preprocessing import TreeInput
 from foldspar.ml.training_set import class_label, concurrent_fits, pin, training_set
+from foldspar.plans.starter_classifiers import compare_feature_sets
 
 
 @pytest.fixture(scope="module")
@@ -155,3 +156,16 @@ def test_a_forest_caches_nodes_only_where_there_is_room_and_stays_the_same(rows,
     assert cached.getCacheNodeIds() and not walked.getCacheNodeIds()
     both = with_output(with_output(rows, cached, "cached"), walked, "walked")
     assert both.where("cached != walked").isEmpty()
+
+
+def test_feature_sets_share_the_room_for_fits(spark, rows, awkward_dir, out_dir, monkeypatch):
+    rooms = []
+
+    def stop(_, df):
+        rooms.append(concurrent_fits(df))
+        raise InterruptedError
+
+    monkeypatch.setattr(BoostedTrees, "_fit", stop)
+    with pytest.raises(InterruptedError):
+        compare_feature_sets(spark, awkward_dir, out_dir)
+    assert len(rooms) == 3 and sum(rooms) <= concurrent_fits(rows)
