@@ -12,8 +12,16 @@ from foldspar.ml.base import ChainModel
 from foldspar.ml.folds import cross_fit
 from foldspar.ml.learners import BoostedTrees, Forest, with_output
 from foldspar.ml.preprocessing import TreeInput
-from foldspar.ml.training_set import class_label, concurrent_fits, pin, training_set
+from foldspar.ml.training_set import (
+    TrainingSet,
+    attach_pinned,
+    class_label,
+    concurrent_fits,
+    pin,
+    training_set,
+)
 from foldspar.plans.starter_classifiers import compare_feature_sets
+from tests.helpers import as_if_large
 
 
 @pytest.fixture(scope="module")
@@ -169,3 +177,18 @@ def test_feature_sets_share_the_room_for_fits(spark, rows, awkward_dir, out_dir,
     with pytest.raises(InterruptedError):
         compare_feature_sets(spark, awkward_dir, out_dir)
     assert len(rooms) == 3 and sum(rooms) <= concurrent_fits(rows)
+
+
+def test_new_labels_reach_pinned_rows_without_moving_them(spark, rows, stored_plans):
+    data = TrainingSet(rows, None, [], rows.rdd.getNumPartitions())
+    labels = spark.range(0, 3000, 2).selectExpr("id", "-id AS guess")
+
+    def placed():
+        joined = attach_pinned(data, labels, ["id"])
+        return joined.selectExpr("spark_partition_id()", "id", "guess").collect()
+
+    copied = placed()
+    assert not any("hashpartitioning" in plan for plan in stored_plans)
+    with as_if_large(spark):
+        assert placed() == copied
+    assert "hashpartitioning" in stored_plans[-1]
