@@ -1,13 +1,15 @@
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from foldspar import runtime
 from foldspar.operators import joins
-from foldspar.plans.cleaning import prepare_rides
+from foldspar.operators.impute import by_mean, by_mean_or_ratio
+from foldspar.plans.cleaning import enrich_rides, prepare_rides
 from foldspar.runtime import settings
-from tests.helpers import assert_same_rows, physical_plan
+from tests.helpers import as_if_large, assert_same_rows, physical_plan
 
 
 def largest_partition_share(df):
@@ -84,3 +86,28 @@ def test_possible_matches_keep_every_wanted_row_and_few_others(spark, large_plan
     kept = {n for (n,) in joins.possible_matches(rows, wanted, "id").collect()}
     assert kept >= set(range(10, 30_000, 10)) and len(kept) < 4_000
     assert joins.possible_matches(rows, wanted.limit(0), "id").isEmpty()
+
+
+@pytest.mark.parametrize("user, stored", [("id % 400", []), ("if(id < 900, 7, id % 400)", [{7}])])
+def test_only_a_hot_users_rides_are_stored_to_fill_their_gaps(spark, monkeypatch, user, stored):
+    rides = spark.range(0, 3_000, 1, 4).selectExpr(
+        "id",
+        f"nullif({user}, 0) AS user_id",
+        "nullif(pmod(xxhash64(id), 60), 0) AS car_id",
+        "'2020-1-2' AS ride_date",
+        "if(id % 7 < 3, NULL, double(id % 13)) AS quality",
+        "if(id % 11 < 2 OR id % 400 = 5, NULL, double(id % 17)) AS top",
+        "id % 9 AS usual",
+    )
+    cars = spark.range(50).selectExpr("id car_id", "nullif(id % 9, 0) model", "id % 2 car_type")
+    users = spark.range(390).selectExpr("id user_id", "'' first_ride_date", "1D user_time_accident")
+    fills = [by_mean("quality"), by_mean_or_ratio("top", "usual")]
+    expected = enrich_rides(rides, cars, users, fills).collect()
+    store = Mock(side_effect=runtime.measured)
+    monkeypatch.setattr("foldspar.plans.cleaning.measured", store)
+    monkeypatch.setattr(joins, "_TASK_CELLS", 5_500)
+    with as_if_large(spark):
+        filled = enrich_rides(rides, cars, users, fills)
+        assert len(re.findall(r"partitioning\(user_id#\d+L, 6\)", physical_plan(filled))) == 1
+        assert_same_rows(filled, expected)
+    assert [{r.user_id for r in call.args[0].collect()} for call in store.call_args_list] == stored
