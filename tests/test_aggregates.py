@@ -185,3 +185,34 @@ def test_children_are_not_shuffled_to_meet_a_far_smaller_parent(spark):
         features = synthesize_features(tables, [link], "items", depth=1)
         assert "hashpartitioning" not in physical_plan(features)
         assert features.where("orders_total = 2 * of").count() == 100_000
+
+
+def test_many_rows_get_the_same_statistics_from_sorted_columns(spark, large_plans, monkeypatch):
+    rows = spark.range(4_000).selectExpr(
+        "nullif(string(int(sqrt(id))), '9') AS key",
+        "id % 3 = 0 AS side",
+        "if(id % 7 = 0 OR id < 9, NULL, 1e6 + pmod(xxhash64(id), 50) / 10) AS x",
+        "if(id % 97 = 0 OR id < 16, double('NaN'), if(id = 999, double('inf'), id div 300)) AS odd",
+        "int(xxhash64(id % 11) % 2147483647) AS n",
+        "array('b', 'я', '', 'B', NULL)[int(pmod(xxhash64(id), 5))] AS word",
+        "int(NULL) AS nothing",
+    )
+    stats = [
+        *column_stats(["n", "nothing"], FUNCTIONS),
+        *column_stats(["x", "odd"], [f for f in FUNCTIONS if f not in ("nunique", "mode")]),
+        *column_stats(["word"], ["count", "min", "max", "nunique", "mode"]),
+    ]
+    gathered = summarize(rows, ["key", "side"], stats)
+    monkeypatch.setattr(aggregate, "_TASK_CELLS", 10_000)
+    result = summarize(rows, ["key", "side"], stats)
+    assert "collect_list" in physical_plan(gathered) and "collect_list" not in physical_plan(result)
+    assert result.schema == gathered.schema
+    assert_same_rows(result.replace(np.nan, -1.0), gathered.replace(np.nan, -1.0))
+
+
+def test_pivoted_values_are_made_after_the_shuffle(spark, large_plans):
+    rows = measured(spark.range(60).selectExpr("id % 2 AS key", "id % 5 AS x"))
+    conditions = {f"is{n}": f"x = {n}" for n in range(5)}
+    result = summarize(rows, ["key"], aggregate.pivoted(column_stats(["x"], ["mode"]), conditions))
+    assert "_v0" not in physical_plan(result).split("Exchange")[-1]
+    assert_same_rows(result, [(0, *range(5)), (1, *range(5))])
