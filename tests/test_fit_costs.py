@@ -20,6 +20,7 @@ from foldspar.ml.training_set import (
     pin,
     training_set,
 )
+from foldspar.plans.lifetime_models import meta_model
 from foldspar.plans.starter_classifiers import compare_feature_sets
 from tests.helpers import as_if_large
 
@@ -192,3 +193,15 @@ def test_new_labels_reach_pinned_rows_without_moving_them(spark, rows, stored_pl
     with as_if_large(spark):
         assert placed() == copied
     assert "hashpartitioning" in stored_plans[-1]
+
+
+def test_a_meta_model_with_little_to_learn_grows_few_spare_trees(rows, grown_lengths):
+    _, losses = BoostedTrees(tolerance=0.5).grow(rows, rows)
+    learner = meta_model(BoostedTrees(tolerance=0.5)).learner
+    assert learner.grow(rows, rows)[1] == learner.copy().grow(rows, rows)[1] == losses
+    assert len(losses) == 11 and grown_lengths == [26, 12, 14]
+
+
+def test_a_meta_model_with_more_to_learn_is_still_boosted_in_full(rows, grown_lengths):
+    booster = BoostedTrees(tolerance=0.01)
+    assert meta_model(booster).learner.grow(rows, rows)[1] == booster.grow(rows, rows)[1]
