@@ -23,3 +23,9 @@ def test_folds_are_copied_to_the_cars(cars):
     assigned = experiment.assign(cars, cars.selectExpr("car_id", "car_id % 5 AS fold"))
     assert "hashpartitioning" not in physical_plan(assigned)
     assert assigned.where("fold <=> if(split = 'train', car_id % 5, NULL)").count() == 4_000
+
+
+def test_predicted_classes_are_copied_to_the_cars(cars):
+    known = experiment.with_test_classes(cars, cars.selectExpr("car_id", "'b' AS target_class"))
+    assert "hashpartitioning" not in physical_plan(known)
+    assert known.where("target_class = if(split = 'train', 'a', 'b')").count() == 4_000
