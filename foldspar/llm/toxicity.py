@@ -21,14 +21,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldspar.llm.arrays import mix, owners
+from foldspar.llm.arrays import ODD_MULTIPLIER, bounds_of, mix, owners
 from foldspar.llm.tasks import Batches, annotate, map_batches, stored, text_slices
 from foldspar.llm.words import Words
+from foldspar.operators.joins import lookup, possible_matches
 from foldspar.runtime import collect_bounded
 
 _STEM_BYTES = (4, 5, 6, 7, 8)
 # A word whose odds are this many times the least telling ones is no evidence for its stems.
 _STANDS_ALONE = 2
+# Copies have this share of all their four-word runs in common: half of each, if equally long.
+_COPY_RESEMBLANCE = 1 / 3
+_SKETCH_SIZE = 32
+_BUCKETS_PER_TEXT = 4
+_ROW = ["doc_id", "digest"]
 _SLICE_BYTES = 2 << 20
 _SEGMENTS = "n_tokens bigint, passages array<struct<start: int, end: int, score: double>>"
 
@@ -187,25 +193,52 @@ class ToxicityModel:
         return found.withColumns({"score": score, "passages": significant})
 
 
-def _family(texts: pa.Array) -> list:
-    """The least hash of each text's four-word runs, which its edited copies mostly share."""
+def _sketches(texts: pa.Array) -> list:
+    """Each text's least four-word run in several hashed orders. Edited copies share many."""
     words = Words.of(texts)
     hashes = np.split(words.hashes(), words.bounds[1:-1])
     for width in (1, 2):
         hashes = [mix(h[:-width]) + h[width:] if len(h) > width else h for h in hashes]
-    return [np.array([h.min() if len(h) else 0 for h in hashes], np.uint64).view(np.int64)]
+    hashes = [h if len(h) else np.zeros(1, np.uint64) for h in hashes]
+    runs, firsts = np.concatenate(hashes), bounds_of(np.array([len(h) for h in hashes]))[:-1]
+    sketches = np.empty((len(hashes), _SKETCH_SIZE), np.uint32)
+    for column in sketches.T:
+        column[:] = np.minimum.reduceat(runs, firsts)
+        runs *= ODD_MULTIPLIER
+    return [list(sketches.view(np.int32))]
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+def _families(sketched: DataFrame) -> DataFrame:
+    """Each labelled row's `family`, which its exact copies and most edited ones share.
+
+    Texts with the same least run meet in buckets. One run may be a stock phrase, so a text joins
+    its bucket's head only if their sketches are alike. Finer buckets find copies among the rest.
+    """
+    keys = ", ".join(f"xxhash64(toxic, sketch[0], sketch[{n}])" for n in range(_BUCKETS_PER_TEXT))
+    placed = sketched.selectExpr("*", f"explode(array({keys})) AS bucket")
+    heads = placed.groupBy("bucket").agg(F.min("sketch").alias("head"), F.count("*").alias("size"))
+    met = lookup(placed, stored(heads.where("size > 1").drop("size")), ["bucket"])
+    shared = F.expr("size(filter(sketch, (run, n) -> run = head[n]))")
+    like = F.when(shared >= _COPY_RESEMBLANCE * _SKETCH_SIZE, F.col("head"))
+    family = F.xxhash64(F.min(F.coalesce(like, "sketch")))
+    return met.groupBy(*_ROW, "toxic").agg(family.alias("family"))
+
+
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Labelled texts, one per family and label, so that copies are not taken for evidence."""
-    known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL")
-    # Thinning first keeps what the limit brings together small, however many labels there are.
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1)))
-    thinned = known.where(draw < 2 * max_rows).groupBy("doc_id")
-    sample = thinned.agg(F.expr("int(max(toxic)) AS toxic")).orderBy(draw, "doc_id").limit(max_rows)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(stored(sample)), "doc_id")
-    families = annotate(labelled, _family, "family bigint", ["toxic", "text"])
-    return stored(families.groupBy("family", "toxic").agg(F.min("text").alias("text")))
+    # Equal ids hash alike only if they have one type.
+    id_type = docs.select("doc_id").union(labels.select("doc_id")).schema[0].dataType
+    doc_id = F.col("doc_id").cast(id_type).alias("doc_id")
+    known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select(doc_id, "toxic")
+    verdicts = known.groupBy("doc_id").agg(F.expr("int(max(toxic)) AS toxic"))
+    texts = possible_matches(docs.select(doc_id, "text"), known, "doc_id").selectExpr(
+        "doc_id", "xxhash64(text) AS digest", "make_valid_utf8(text) AS text"
+    )
+    sketched = annotate(texts, _sketches, "sketch array<int>", _ROW).join(verdicts, "doc_id")
+    families = stored(_families(stored(sketched)))
+    # The families grow with the corpus, and a hash join with them spares sorting the texts by id.
+    members = texts.join(families.hint("shuffle_hash"), _ROW)
+    return stored(members.groupBy("family", "toxic").agg(F.min("text").alias("text")))
 
 
 def _sightings(batches: Batches, alone: np.ndarray | None) -> Iterator[list]:
@@ -297,12 +330,12 @@ def _fit_link(scanned: DataFrame, chance: ChanceSegments) -> tuple[float, float]
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    max_rows: int = 50_000,
+    *,
     max_lexicon: int = 100_000,
     prior_count: float = 5.0,
     min_log_odds: float = 1.6,
 ) -> ToxicityModel:
-    """Learn from up to `max_rows` labelled documents, chosen by a hash of their ids.
+    """Learn from all labelled documents. Those found to be copies count once per label.
 
     `labels` has doc_id and `toxic`, 0 or 1. The `max_lexicon` most telling words are kept, and as
     many stems. Calibration scores each training text with its own counts left out.
@@ -310,7 +343,7 @@ def fit_toxicity(
     Labels with a null id or value are ignored, and of conflicting ones 1 wins. Without any toxic
     example, as for empty tables, the model scores every text 0.
     """
-    examples = _examples(docs, labels, max_rows)
+    examples = _examples(docs, labels)
     lexicon = _fit_lexicon(examples, prior_count, min_log_odds, max_lexicon)
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 

@@ -27,6 +27,11 @@ def by_definition(scores, low, high):
     return [*before, (first, last), *after]
 
 
+def toxic_sightings(model, word):
+    (feature,) = Words.of(pa.array([word])).hashes().view("int64")
+    return model.lexicon.toxic[model.lexicon.features == feature].tolist()
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     def text(n):
@@ -70,6 +75,39 @@ def test_a_stem_is_learned_from_few_texts_that_vary_it(documents, table):
     assert [segment[:2] for segment in varied] == [(3, 12)] and not repeated
 
 
+def test_every_label_of_a_large_table_is_learned_from(spark):
+    text = "concat(id, if(id % 10 = 0, ' zorgle', ' fine')) AS text"
+    docs = spark.range(0, 120_000, 1, 4).selectExpr("id AS doc_id", text)
+    labels = docs.selectExpr("doc_id", "int(doc_id % 10 = 0) AS toxic")
+    assert toxic_sightings(fit_toxicity(docs, labels), "zorgle") == [12_000]
+
+
+def test_texts_with_one_stock_phrase_all_count_but_their_copies_do_not(documents):
+    def text(n):
+        return f"{prose(-1 - n // 10, 16)} {prose(n, 100)} {'zorgle' if n < 400 else 'fine'}"
+
+    # The edited copies are made up for the test.
+    copies = [copy for n in range(0, 400, 7) for copy in (text(n), f"{text(n).upper()} again")]
+    docs = documents(enumerate([*map(text, range(4000)), *copies]))
+    labels = docs.selectExpr("doc_id", "int(text ILIKE '%zorgle%') AS toxic")
+    # One of the 58 edits changes its text's least run, so that copy counts as a text of its own.
+    assert toxic_sightings(fit_toxicity(docs, labels), "zorgle") == [400 + 1]
+
+
+def test_large_labels_are_not_broadcast(documents, table, large_plans, stored_plans):
+    docs = documents([(n, prose(n)) for n in range(20)])
+    fit_toxicity(docs, table(LABELS, [(n, n % 2) for n in range(20)]))
+    joins = [line for plan in stored_plans for line in plan.splitlines() if "Join [doc_id" in line]
+    assert joins and not any("Broadcast" in join for join in joins)
+
+
+@pytest.mark.parametrize("id_type", ["int", "string"])
+def test_labels_may_have_ids_of_another_type(documents, id_type):
+    docs = documents([(n, f"{n} fine" if n % 10 else f"{n} zorgle") for n in range(200)])
+    labels = docs.selectExpr(f"{id_type}(doc_id) AS doc_id", "int(doc_id % 10 = 0) AS toxic")
+    assert toxic_sightings(fit_toxicity(docs, labels), "zorgle") == [20]
+
+
 def test_odd_documents_are_clean(model, documents):
     docs = documents(odd_documents())
     found = model.score(docs, carry=docs.columns)
