@@ -36,6 +36,17 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, medium_dir, documents
     assert pieces.where("piece = 0").count() == docs.count()
 
 
+def test_insults_that_few_of_many_labels_show_are_all_dropped(spark, tmp_path):
+    # The insults are made up for the test. Each stands in eight texts.
+    text = "concat(id, if(id < 1600, concat(' z', md5(string(id % 200))), ' fine')) AS text"
+    docs = spark.range(0, 160_000, 1, 4).selectExpr("id AS doc_id", text)
+    labels = docs.selectExpr("doc_id", "int(doc_id < 1600) AS toxic")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert kept.selectExpr("min(doc_id)", "count(*)").first() == (1600, 158_400)
+
+
 @pytest.mark.parametrize("rows", [0, 200])
 def test_the_whole_run(spark, small_dir, tmp_path, rows):
     for name in ("labels", "benchmark"):
